@@ -212,3 +212,10 @@ def accounting_snapshot_load(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = AccountingTables.load(spark, source)
     return snapshot_counts({f.name: getattr(tables, f.name) for f in fields(tables)})
+
+
+# ------------------------------------------------------------- DuckDB SQL
+ACCOUNTING_SNAPSHOT_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name}) AS row_count, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_row_count"
+    for name in ACCOUNTING_TABLES)
