@@ -48,14 +48,15 @@ def _row_hash(columns: Sequence[str | Column]) -> Column:
 
 def left_lookup(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]], *,
                 how: str = "left",
-                broadcast_rows: int | None = None,
+                broadcast_rows: int | bool | None = None,
                 hot_key_buckets: int = 0,
                 spread_buckets: int = SPREAD_BUCKETS,
                 row_hash: Sequence[str | Column] = ()) -> DataFrame:
     """Join ``right`` to ``left`` on ``(left_column, right_column)`` equalities.
 
     Column names of the two sides must not overlap.  ``broadcast_rows``
-    broadcasts ``right`` when a bounded count shows at most that many rows.
+    broadcasts ``right`` when a bounded count shows at most that many rows
+    (``True``: the caller has already checked; ``False``/``None``: no hint).
     Otherwise a shuffle join runs in which NULL left keys are spread over
     ``spread_buckets`` tasks and, with ``hot_key_buckets``, every key is split
     over that many tasks (the right side is replicated that many times).
@@ -66,7 +67,8 @@ def left_lookup(left: DataFrame, right: DataFrame, on: Sequence[tuple[str, str]]
     if overlap:
         raise ValueError(f"left_lookup: overlapping column names {sorted(overlap)}")
     cond = [F.col(lc) == F.col(rc) for lc, rc in on]
-    if broadcast_rows is not None and fits_broadcast(right, broadcast_rows):
+    if broadcast_rows is True or (isinstance(broadcast_rows, int) and not isinstance(broadcast_rows, bool)
+                                  and fits_broadcast(right, broadcast_rows)):
         return left.join(F.broadcast(right), _and(cond), how)
 
     hashed = _row_hash(list(row_hash) or [lc for lc, _ in on])

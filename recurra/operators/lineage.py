@@ -176,9 +176,15 @@ def attach_recognition_links(ledger: DataFrame, links: DataFrame,
 
 
 def arrangement_elements(arrangements: DataFrame, elements: DataFrame) -> DataFrame:
-    """Each arrangement line with its element (element ids are unique)."""
-    return left_lookup(arrangement_frame(arrangements), element_frame(elements),
-                       [("arrangement_element_id", "element_id")],
+    """Each arrangement line with its element (element ids are unique).
+
+    The element's converted sales amount and term days are computed here, once
+    per element, for the recognition measures.
+    """
+    el = element_frame(elements).withColumns({
+        "element_sales_amount": F.col("sales_amount") * F.col("exchange_rate"),
+        "element_term_in_days": (F.datediff("element_end_date", "element_start_date") + 1).cast("long")})
+    return left_lookup(arrangement_frame(arrangements), el, [("arrangement_element_id", "element_id")],
                        row_hash=("arrangement_id", "arrangement_line_id"))
 
 
@@ -200,7 +206,7 @@ def attach_actual_plan(df: DataFrame, plans: DataFrame, row_hash=LEDGER_KEY_HASH
 
 
 def attach_import_overrides(df: DataFrame, imports: DataFrame, row_hash=LEDGER_KEY_HASH,
-                            broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+                            broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Imports matching arrangement, exact deferred amount, customer and plan number."""
     return left_lookup(df, imports,
                        [("arrangement_id", "import_arrangement_id"),
@@ -210,7 +216,7 @@ def attach_import_overrides(df: DataFrame, imports: DataFrame, row_hash=LEDGER_K
                        broadcast_rows=broadcast_rows, row_hash=row_hash)
 
 
-def renewal_items(items: DataFrame, broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def renewal_items(items: DataFrame, broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Each catalog item (``transaction_item_*``) with the item it renews as (``item_*``).
 
     The renewal item is ``renew_with_id`` when set, else the item itself;
@@ -224,7 +230,7 @@ def renewal_items(items: DataFrame, broadcast_rows: int | None = BROADCAST_ROW_L
 
 
 def resolve_items(df: DataFrame, item_side: DataFrame, key: str = "transaction_item_key",
-                  broadcast_rows: int | None = BROADCAST_ROW_LIMIT, row_hash=LEDGER_KEY_HASH) -> DataFrame:
+                  broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT, row_hash=LEDGER_KEY_HASH) -> DataFrame:
     """Look up the sold item (and its renewal item) by ``key``."""
     return left_lookup(df, item_side, [(key, "transaction_item_id")], broadcast_rows=broadcast_rows,
                        row_hash=row_hash)
@@ -232,7 +238,7 @@ def resolve_items(df: DataFrame, item_side: DataFrame, key: str = "transaction_i
 
 def attach_successor_customer(df: DataFrame, customers: DataFrame, customer_key: str = "arrangement_customer_id",
                               row_hash: Sequence[str] = ("arrangement_id", "arrangement_line_id"),
-                              broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+                              broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Customer records succeeding the line's customer (reverse pointer, one hop).
 
     Keyed by customer, so the hot-customer skew is salted when no broadcast is possible.
@@ -243,7 +249,7 @@ def attach_successor_customer(df: DataFrame, customers: DataFrame, customer_key:
 
 
 def lookup_customer(df: DataFrame, customers: DataFrame, key: str, prefix: str,
-                    row_hash: Sequence[str], broadcast_rows: int | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    row_hash: Sequence[str], broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Look up a customer record by the (possibly hot) id in ``key``."""
     return left_lookup(df, customer_frame(customers, prefix), [(key, f"{prefix}id")],
                        broadcast_rows=broadcast_rows, hot_key_buckets=HOT_KEY_BUCKETS, row_hash=row_hash)
@@ -270,12 +276,12 @@ def attach_renewal_order(df: DataFrame, ledger: DataFrame, key: str = "renewal_t
 
 
 def resolve_subsidiary(df: DataFrame, subsidiaries: DataFrame, key: str = "subsidiary_key",
-                       broadcast_rows: int | None = BROADCAST_ROW_LIMIT, row_hash=LEDGER_KEY_HASH) -> DataFrame:
+                       broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT, row_hash=LEDGER_KEY_HASH) -> DataFrame:
     return left_lookup(df, subsidiary_frame(subsidiaries), [(key, "resolved_subsidiary_id")],
                        broadcast_rows=broadcast_rows, row_hash=row_hash)
 
 
 def attach_planned_period(df: DataFrame, periods: DataFrame, key: str = "planned_period_id",
-                          broadcast_rows: int | None = BROADCAST_ROW_LIMIT, row_hash=LEDGER_KEY_HASH) -> DataFrame:
+                          broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT, row_hash=LEDGER_KEY_HASH) -> DataFrame:
     return left_lookup(df, period_frame(periods), [(key, "planned_period_key")],
                        broadcast_rows=broadcast_rows, row_hash=row_hash).drop("planned_period_key")

@@ -112,7 +112,7 @@ def proration_month_days() -> Column:
 
 
 def plan_amount_differs() -> Column:
-    return _c("plan_amount") != element_sales_amount()
+    return _c("plan_amount") != _c("element_sales_amount")
 
 
 def plan_mismatch() -> Column:
@@ -120,11 +120,32 @@ def plan_mismatch() -> Column:
     return plan_amount_differs() | (month_start(_c("element_start_date")) != month_start(_c("rev_rec_start_date")))
 
 
+def element_values(df: DataFrame) -> DataFrame:
+    """Add the per-element inputs of the measures (converted sales, term days).
+
+    Applied at element or arrangement grain, before the ledger joins, so each
+    element is computed once rather than once per ledger line.
+    """
+    return df.withColumns({"element_sales_amount": element_sales_amount(),
+                           "element_term_in_days": element_term_days()})
+
+
+def with_measure_inputs(df: DataFrame) -> DataFrame:
+    """Add the shared inputs every measure reads, each computed once per row.
+
+    Expects :func:`element_values` columns (adds them when missing).
+    """
+    if "element_sales_amount" not in df.columns:
+        df = element_values(df)
+    return df.withColumns({"number_of_days": proration_month_days(), "plan_mismatch": plan_mismatch(),
+                           "rev_rec_term_in_days": plan_term_days(),
+                           "_basis": F.when(plan_amount_differs(), _c("element_sales_amount"))
+                           .otherwise(_c("plan_amount")).cast("double")})
+
+
 def _prorated(gate: Column) -> Column:
-    basis = F.when(plan_amount_differs(), element_sales_amount()).otherwise(_c("plan_amount"))
-    term = F.nullif(element_term_days(), F.lit(0))
-    value = basis.cast("double") / term * proration_month_days()
-    return F.when(plan_mismatch() & started() & gate, value)
+    value = _c("_basis") / F.nullif(_c("element_term_in_days"), F.lit(0)) * _c("number_of_days")
+    return F.when(_c("plan_mismatch") & started() & gate, value)
 
 
 def adjusted_mrr_amount() -> Column:
@@ -149,6 +170,8 @@ def contract_rejected(status: str = "contract_status",
     return F.coalesce(_c(status).isin(*statuses), F.lit(False))
 
 
+# Measures by output name.  Those read from precomputed inputs need
+# :func:`with_measure_inputs` applied to the frame first.
 MEASURES = {
     "non_rev_rec_amount": unlinked_amount,
     "signed_link_amount": signed_link_amount,
@@ -156,11 +179,11 @@ MEASURES = {
     "revenue_amount": in_period_revenue,
     "catch_amount": catch_up_amount,
     "pre_rec_amount": pre_recognition_amount,
-    "element_sales_amount": element_sales_amount,
-    "element_term_in_days": element_term_days,
-    "rev_rec_term_in_days": plan_term_days,
-    "number_of_days": proration_month_days,
-    "plan_mismatch": plan_mismatch,
+    "element_sales_amount": lambda: _c("element_sales_amount"),
+    "element_term_in_days": lambda: _c("element_term_in_days"),
+    "rev_rec_term_in_days": lambda: _c("rev_rec_term_in_days"),
+    "number_of_days": lambda: _c("number_of_days"),
+    "plan_mismatch": lambda: _c("plan_mismatch"),
     "adjusted_mrr_amount": adjusted_mrr_amount,
     "adjusted_catch_up_amount": adjusted_catch_up_amount,
 }
@@ -168,6 +191,7 @@ MEASURES = {
 
 def with_measures(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named measures to a traced frame."""
+    df = with_measure_inputs(df)
     return df.withColumns({n: MEASURES[n]() for n in names})
 
 

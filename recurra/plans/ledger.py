@@ -24,13 +24,22 @@ REPORTABLE_COLUMNS = ("internal_id", "line_id", "period_start_date", "subsidiary
                       "account_num", "amount", "fxsubamount")
 
 
-def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK) -> DataFrame:
+def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
+                     partitioned: bool = False) -> DataFrame:
     """Posted income lines on recurring accounts, held in the primary book on the same date.
 
     One row per ledger row and matching book row (repeated book rows repeat
     the line).  All ledger columns and the book's id and name are kept.
+
+    ``partitioned`` hash-partitions the filtered lines on the line key before
+    the book join.  The book and link joins are keyed the same way, so on a
+    large ledger this is the one shuffle those joins need anyway; on a ledger
+    stored in few row groups it also spreads the per-line work over every core.
     """
-    return restrict_to_book(filter_recurring_accounts(filter_posted_income(ledger)), books, book_id)
+    kept = filter_recurring_accounts(filter_posted_income(ledger))
+    if partitioned:
+        kept = kept.repartition("internal_id", "line_id")
+    return restrict_to_book(kept, books, book_id)
 
 
 def _tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from recurra.operators.filters import filter_posted_income
 from recurra.operators.lineage import (REVALUATION, arrangement_elements, attach_actual_plan,
                                        attach_arrangement, attach_recognition_links)
-from recurra.operators.recognition import MEASURES
+from recurra.operators.recognition import MEASURES, with_measure_inputs
 from recurra.sources.tables import AccountingTables, load_table
 
 CHAIN_COLUMNS = ("internal_id", "line_id", "period_id", "period_start_date", "period_end_date", "amount",
@@ -32,7 +32,8 @@ CHAIN_COLUMNS = ("internal_id", "line_id", "period_id", "period_start_date", "pe
 def trace_chain(ledger_lines: DataFrame, links: DataFrame, arrangements: DataFrame, elements: DataFrame,
                 plans: DataFrame) -> DataFrame:
     """Ledger lines -> links -> arrangement and element -> Actual plan rows (all left joins)."""
-    linked = attach_recognition_links(ledger_lines, links)
+    # Partitioned on the line key, which the link join reuses (see reportable_lines).
+    linked = attach_recognition_links(ledger_lines.repartition("internal_id", "line_id"), links)
     traced = attach_arrangement(linked, arrangement_elements(arrangements, elements))
     return attach_actual_plan(traced, plans)
 
@@ -41,7 +42,7 @@ def chain_frame(spark: SparkSession, source: str) -> DataFrame:
     """The traced frame of all posted income lines, every column kept."""
     names = ("gl_lines", "txn_links", "rev_arrangements", "rev_elements", "rev_plans")
     gl, links, arr, el, plans = [load_table(spark, source, n) for n in names]
-    return trace_chain(filter_posted_income(gl), links, arr, el, plans)
+    return with_measure_inputs(trace_chain(filter_posted_income(gl), links, arr, el, plans))
 
 
 def recognition_chain(spark: SparkSession, source: str) -> DataFrame:
@@ -158,8 +159,8 @@ def plan_fanout_check(spark: SparkSession, source: str) -> DataFrame:
 
 def chain_tables(tables: AccountingTables) -> DataFrame:
     """The traced frame from already loaded tables."""
-    return trace_chain(filter_posted_income(tables.gl_lines), tables.txn_links, tables.rev_arrangements,
-                       tables.rev_elements, tables.rev_plans)
+    return with_measure_inputs(trace_chain(filter_posted_income(tables.gl_lines), tables.txn_links,
+                                           tables.rev_arrangements, tables.rev_elements, tables.rev_plans))
 
 
 # ------------------------------------------------------------- DuckDB SQL

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from recurra.operators.filters import filter_posted_income, filter_recurring_accounts
 from recurra.operators.lineage import PRIMARY_BOOK, restrict_to_book
-from recurra.plans.detail import detail_columns, trace_detail
+from recurra.plans.detail import detail_rows, trace_detail
 from recurra.sources.state import job_folder
 from recurra.sources.tables import AccountingTables, conform, is_folder, load_table, table_location
 
@@ -122,8 +122,7 @@ def recurring_revenue_stream(spark: SparkSession, source: str, state_dir: str |
     """The recurring-revenue detail produced as ledger lines arrive; dimensions are static lookups."""
     folder = job_folder(spark, "recurring_revenue_stream", source, state_dir)
     tables = AccountingTables.load(spark, source)
-    traced = trace_detail(tables, ledger=read_ledger_stream(spark, source))
-    rows = traced.select(*[expr.alias(name) for name, expr in detail_columns()])
+    rows = detail_rows(trace_detail(tables, ledger=read_ledger_stream(spark, source)))
     query = (rows.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/table")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     _run_to_end(query)
