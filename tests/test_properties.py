@@ -149,9 +149,7 @@ def test_mrr_bridge_balances(spark, tiny):
 
 
 def test_bridge_feeds_churn_summary(spark, tiny):
-    from recurra.plans.churn import churn_summary
-    bridge = mrr.bridge_from_movements(mrr.customer_mrr_movements(spark, tiny))
-    out = churn_summary(bridge, "20240101", "20250630").collect()
+    out = mrr.recurring_revenue_churn_summary(spark, tiny).collect()
     assert out and {r.category for r in out} <= {
         "01-Begining", "02-Churn", "03-Downsell", "04-Upsell", "05-Net Retention in Month",
         "06-New Customer Revenue", "07-Ending MRR", "08-Percentage_Net_Retention_In_Month",
