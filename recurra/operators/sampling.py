@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recurra.operators.joins import BROADCAST_ROW_LIMIT, left_lookup
+from recurra.operators.joins import HOT_KEY_BUCKETS, left_lookup
 
 SAMPLE_BUCKETS = 1 << 20
 
@@ -50,8 +50,9 @@ def stratified_sample(df: DataFrame, stratum: str, columns: Sequence[str], fract
                         F.col("_bucket").alias("_b_bucket"),
                         (F.col("_k") - (F.col("_upto") - F.col("_in_bucket"))).alias("_need")))
 
+    # One boundary row per stratum; salted so a stratum holding most rows is split over tasks.
     marked = left_lookup(rows, boundary, [("_skey", "_b_skey"), ("_snull", "_b_snull")], how="inner",
-                         broadcast_rows=BROADCAST_ROW_LIMIT, row_hash=("_tie",))
+                         hot_key_buckets=HOT_KEY_BUCKETS, row_hash=("_tie",))
     whole = marked.where(F.col("_bucket") < F.col("_b_bucket")).select(*[stratum, *cols], F.col("_copies").alias("_take"))
     edge = marked.where(F.col("_bucket") == F.col("_b_bucket"))
     order = Window.partitionBy("_skey", "_snull").orderBy("_tie", *cols).rowsBetween(Window.unboundedPreceding, -1)

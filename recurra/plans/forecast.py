@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -134,13 +135,14 @@ def risk_model() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=25, tol=1e-5),
     ])
 
 
 def renewal_risk_scores(spark: SparkSession, source: str) -> DataFrame:
     """Probability of rejection or cancellation for every open contract."""
-    feats = contract_features(spark, source)
+    # One row per contract: persisted so the scaler and every optimizer pass reuse it.
+    feats = contract_features(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
     model = risk_model().fit(feats.where(F.col("label").isNotNull()))
     scored = model.transform(feats.where(F.col("status").isin(*OPEN)))
     return scored.select("contract_id", "contract_number", "customer_id", "status",

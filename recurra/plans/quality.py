@@ -70,26 +70,45 @@ REFERENCES = (
 
 
 def dangling_reference_report(spark: SparkSession, source: str) -> DataFrame:
-    """Per referring column: non-NULL references, those naming no target row, and their distinct values."""
-    parts = []
-    for name, table, column, target, where in REFERENCES:
-        values = (load_table(spark, source, table).where(F.col(column).isNotNull())
-                  .groupBy(F.col(column).alias("ref_value")).agg(F.count(F.lit(1)).alias("ref_rows")))
+    """Per referring column: non-NULL references, those naming no target row, and their distinct values.
+
+    Each referring table is scanned once (its reference columns unpivoted into
+    ``(reference, target, value)`` rows), references are counted per value
+    before any join, and all targets are matched in a single join.
+    """
+    by_table: dict[str, list[tuple[str, str, str]]] = {}
+    for name, table, column, target, _ in REFERENCES:
+        by_table.setdefault(table, []).append((name, column, target))
+    refs = None
+    for table, items in by_table.items():
+        df = load_table(spark, source, table)
+        pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("reference"), F.lit(t).alias("target"),
+                                             F.col(c).cast("long").alias("value")) for n, c, t in items]))
+        part = df.select(pairs.alias("r")).select("r.*").where(F.col("value").isNotNull())
+        refs = part if refs is None else refs.unionByName(part)
+    counted = refs.groupBy("reference", "target", "value").agg(F.count(F.lit(1)).alias("ref_rows"))
+
+    targets = None
+    for target in sorted({t for _, _, _, t, _ in REFERENCES}):
         tgt = load_table(spark, source, target)
-        if where:
-            tgt = tgt.where(where)
-        ids = tgt.select(F.col("internal_id").alias("target_id")).distinct()
-        flagged = values.join(ids, F.col("ref_value") == F.col("target_id"), "left")
-        parts.append(flagged.agg(
-            F.lit(name).alias("reference"),
-            F.coalesce(F.sum("ref_rows"), F.lit(0)).cast("long").alias("non_null_rows"),
-            F.coalesce(F.sum(F.when(F.col("target_id").isNull(), F.col("ref_rows"))), F.lit(0))
-            .cast("long").alias("dangling_rows"),
-            F.count(F.when(F.col("target_id").isNull(), F.lit(1))).cast("long").alias("dangling_values")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        wheres = {w for _, _, _, t, w in REFERENCES if t == target and w}
+        for w in wheres:
+            tgt = tgt.where(w)
+        part = tgt.select(F.lit(target).alias("t_target"), F.col("internal_id").alias("t_id"))
+        targets = part if targets is None else targets.unionByName(part)
+    targets = targets.distinct()
+
+    flagged = counted.join(targets, (F.col("target") == F.col("t_target")) & (F.col("value") == F.col("t_id")),
+                           "left")
+    per_ref = flagged.groupBy("reference").agg(
+        F.sum("ref_rows").cast("long").alias("non_null_rows"),
+        F.sum(F.when(F.col("t_id").isNull(), F.col("ref_rows"))).cast("long").alias("dangling_rows"),
+        F.count(F.when(F.col("t_id").isNull(), F.lit(1))).cast("long").alias("dangling_values"))
+    names = spark.createDataFrame([(n,) for n, *_ in REFERENCES], "ref_name string")
+    out = names.join(per_ref, F.col("ref_name") == F.col("reference"), "left")
+    return out.select(F.col("ref_name").alias("reference"),
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                        for c in ("non_null_rows", "dangling_rows", "dangling_values")])
 
 
 def ledger_repeat_report(spark: SparkSession, source: str) -> DataFrame:
