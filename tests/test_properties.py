@@ -223,3 +223,21 @@ def test_refresh_recomputes_only_changed_periods(spark, tiny, tmp_path):
     second = refresh.recurring_revenue_detail_refresh(spark, str(changed), target).collect()
     assert_same_rows(second, duck(str(changed)).execute(detail.RECURRING_REVENUE_DETAIL_SQL).fetchall(),
                      "second refresh")
+
+
+def test_strict_detail_fails_on_reached_bad_reference(spark, tiny, tmp_path):
+    src = tmp_path / "src"
+    reached = detail.recurring_revenue_detail(spark, tiny).where(F.col("element_id").isNotNull()) \
+        .select("element_id").first()[0]
+    for name in AccountingTables.__dataclass_fields__:
+        df = spark.read.parquet(f"{tiny}/{name}.parquet")
+        if name == "rev_elements":
+            # A made-up reference naming two orders, which captures no integer id.
+            df = df.withColumn("reference_id", F.when(F.col("internal_id") == reached, F.lit("SalesOrd_1,SalesOrd_2"))
+                               .otherwise(F.col("reference_id")))
+        df.write.parquet(str(src / f"{name}.parquet"))
+    tables = AccountingTables.load(spark, str(src))
+    with pytest.raises(Exception, match=f"revenue element {reached}"):
+        detail.recurring_revenue_detail_frame(tables).collect()
+    lenient = detail.recurring_revenue_detail_frame(tables, strict=False)
+    assert lenient.where(F.col("element_id") == reached).where(F.col("original_transaction_id").isNotNull()).count() == 0
