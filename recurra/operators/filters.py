@@ -57,6 +57,6 @@ def filter_recurring_accounts(ledger: DataFrame,
     return ledger.where(keep)
 
 
-def ledger_headers(ledger: DataFrame) -> DataFrame:
-    """Document header rows (``line_id`` 0): the ledger read as sales orders."""
-    return ledger.where(F.col("line_id") == 0)
+def transaction_headers(transactions: DataFrame) -> DataFrame:
+    """Document header rows (``line_id`` 0): the ledger read in its second role, as sales orders."""
+    return transactions.where(F.col("line_id") == 0)

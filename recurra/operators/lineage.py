@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recurra.functions.references import source_order_id
+from recurra.operators.filters import transaction_headers
 from recurra.operators.joins import BROADCAST_ROW_LIMIT, HOT_KEY_BUCKETS, left_lookup, renamed
 
 # Link types that carry revenue recognition, and the revaluation type among them.
@@ -126,7 +127,7 @@ def customer_frame(customers: DataFrame, prefix: str) -> DataFrame:
 
 def header_frame(ledger: DataFrame, prefix: str) -> DataFrame:
     """Ledger header rows (line 0) as ``<prefix>*`` columns."""
-    heads = ledger.where(F.col("line_id") == 0)
+    heads = transaction_headers(ledger)
     return renamed(heads, {c: f"{prefix}{c}" for c in (
         "internal_id", "line_id", "document_number", "trandate", "type", "status", "end_user_id",
         "from_contract_id", "contract_2_id", "contract_start_date", "contract_end_date", "is_declined")})
@@ -181,8 +182,9 @@ def attach_recognition_links(ledger: DataFrame, links: DataFrame,
     return joined.drop("link_applying_id", "link_applying_line_id")
 
 
-def arrangement_elements(arrangements: DataFrame, elements: DataFrame) -> DataFrame:
-    """Each arrangement line with its element (element ids are unique).
+def attach_element(df: DataFrame, elements: DataFrame, key: str = "arrangement_element_id",
+                   row_hash: Sequence[str] = ("arrangement_id", "arrangement_line_id")) -> DataFrame:
+    """Left join the revenue element named by the arrangement line's ``revenue_element_id``.
 
     The element's converted sales amount and term days are computed here, once
     per element, for the recognition measures.
@@ -190,8 +192,12 @@ def arrangement_elements(arrangements: DataFrame, elements: DataFrame) -> DataFr
     el = element_frame(elements).withColumns({
         "element_sales_amount": F.col("sales_amount") * F.col("exchange_rate"),
         "element_term_in_days": (F.datediff("element_end_date", "element_start_date") + 1).cast("long")})
-    return left_lookup(arrangement_frame(arrangements), el, [("arrangement_element_id", "element_id")],
-                       row_hash=("arrangement_id", "arrangement_line_id"))
+    return left_lookup(df, el, [(key, "element_id")], row_hash=row_hash)
+
+
+def arrangement_elements(arrangements: DataFrame, elements: DataFrame) -> DataFrame:
+    """Each arrangement line with its element (element ids are unique)."""
+    return attach_element(arrangement_frame(arrangements), elements)
 
 
 def attach_arrangement(df: DataFrame, arrangement_side: DataFrame, row_hash=LEDGER_KEY_HASH) -> DataFrame:
@@ -222,7 +228,7 @@ def attach_import_overrides(df: DataFrame, imports: DataFrame, row_hash=LEDGER_K
                        broadcast_rows=broadcast_rows, row_hash=row_hash)
 
 
-def renewal_items(items: DataFrame, broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+def resolve_renewal_item(items: DataFrame, broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Each catalog item (``transaction_item_*``) with the item it renews as (``item_*``).
 
     The renewal item is ``renew_with_id`` when set, else the item itself;
@@ -235,7 +241,7 @@ def renewal_items(items: DataFrame, broadcast_rows: int | bool | None = BROADCAS
                        row_hash=("transaction_item_id",)).drop("renewal_key", "transaction_item_renew_with_id")
 
 
-def resolve_items(df: DataFrame, item_side: DataFrame, key: str = "transaction_item_key",
+def resolve_transaction_item(df: DataFrame, item_side: DataFrame, key: str = "transaction_item_key",
                   broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT, row_hash=LEDGER_KEY_HASH) -> DataFrame:
     """Look up the sold item (and its renewal item) by ``key``."""
     return left_lookup(df, item_side, [(key, "transaction_item_id")], broadcast_rows=broadcast_rows,
@@ -254,14 +260,14 @@ def attach_successor_customer(df: DataFrame, customers: DataFrame, customer_key:
                        row_hash=row_hash).drop("successor_of")
 
 
-def lookup_customer(df: DataFrame, customers: DataFrame, key: str, prefix: str,
+def resolve_customer(df: DataFrame, customers: DataFrame, key: str, prefix: str,
                     row_hash: Sequence[str], broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Look up a customer record by the (possibly hot) id in ``key``."""
     return left_lookup(df, customer_frame(customers, prefix), [(key, f"{prefix}id")],
                        broadcast_rows=broadcast_rows, hot_key_buckets=HOT_KEY_BUCKETS, row_hash=row_hash)
 
 
-def attach_source_order(df: DataFrame, ledger: DataFrame, reference: str = "element_reference_id",
+def resolve_source_transaction(df: DataFrame, ledger: DataFrame, reference: str = "element_reference_id",
                         prefix: str = "original_", row_hash: Sequence[str] = ("element_id",)) -> DataFrame:
     """The header named by the id at the end of the element's reference text."""
     keyed = df.withColumn("source_order_key", source_order_id(F.col(reference)))
@@ -269,6 +275,18 @@ def attach_source_order(df: DataFrame, ledger: DataFrame, reference: str = "elem
                        row_hash=row_hash).drop("source_order_key")
 
 
+def resolve_end_user(df: DataFrame, customers: DataFrame, row_hash: Sequence[str],
+                     broadcast_rows: int | bool | None = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The end user: first non-NULL of the imported end user, the source order's end user,
+    the successor and the arrangement's customer, looked up as ``end_user_*`` columns.
+
+    A key naming no customer gives NULLs; the next candidate is not tried.
+    """
+    keyed = df.withColumn("end_user_key", F.coalesce("ns_customer_internal_id", "original_end_user_id",
+                                                      "successor_id", "arrangement_customer_id"))
+    return resolve_customer(keyed, customers, "end_user_key", "end_user_", row_hash, broadcast_rows)
+
+
 def attach_contract(df: DataFrame, contracts: DataFrame, key: str = "original_contract_2_id",
                     row_hash: Sequence[str] = ("element_id",)) -> DataFrame:
     return left_lookup(df, contract_frame(contracts), [(key, "contract_id")], row_hash=row_hash)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurra.operators.filters import (filter_posted_income, filter_recurring_accounts,
-                                       filter_trailing_months, ledger_headers as header_rows)
+                                       filter_trailing_months, transaction_headers)
 from recurra.operators.joins import BROADCAST_ROW_LIMIT, left_lookup
 from recurra.operators.lineage import (PRIMARY_BOOK, arrangement_frame, attach_recognition_links,
                                        item_frame, restrict_to_book)
@@ -77,7 +77,7 @@ def book_restriction(spark: SparkSession, source: str) -> DataFrame:
 def ledger_headers(spark: SparkSession, source: str) -> DataFrame:
     """Document headers (line 0): the ledger read as sales and renewal orders."""
     (gl,) = _tables(spark, source, "gl_lines")
-    return header_rows(gl).select("internal_id", "type", "document_number", "trandate", "status", "end_user_id",
+    return transaction_headers(gl).select("internal_id", "type", "document_number", "trandate", "status", "end_user_id",
                                   "contract_2_id", "from_contract_id", "contract_start_date",
                                   "contract_end_date", "is_declined")
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.operators.joins import BROADCAST_ROW_LIMIT, left_lookup, renamed
-from recurra.operators.lineage import (ACTUAL_PLAN, arrangement_elements, arrangement_frame,
-                                       attach_contract, attach_recognition_links, attach_renewal_order,
-                                       attach_source_order, attach_successor_customer, contract_frame,
-                                       dedupe_links, element_frame, header_frame, import_frame, item_frame,
-                                       lookup_customer, period_frame, recognition_link_frame, renewal_items,
+from recurra.operators.lineage import (ACTUAL_PLAN, arrangement_elements, arrangement_frame, attach_contract,
+                                       attach_recognition_links, attach_renewal_order, attach_successor_customer,
+                                       contract_frame, dedupe_links, element_frame, header_frame, import_frame,
+                                       item_frame, period_frame, recognition_link_frame, resolve_customer,
+                                       resolve_end_user, resolve_renewal_item, resolve_source_transaction,
                                        subsidiary_frame)
 from recurra.operators.recognition import contract_rejected
 from recurra.sources.tables import load_table
@@ -115,7 +115,7 @@ def transaction_item_resolution(spark: SparkSession, source: str) -> DataFrame:
 def renewal_item_resolution(spark: SparkSession, source: str) -> DataFrame:
     """For each catalog item, the item it renews as (one pointer hop)."""
     (items,) = _load(spark, source, "catalog_items")
-    return renewal_items(items).select(
+    return resolve_renewal_item(items).select(
         F.col("transaction_item_id").alias("item_id"), F.col("item_id").alias("renewal_item_id"),
         F.col("item_name").alias("renewal_item_name"), F.col("item_product_family").alias("renewal_product_family"),
         F.col("item_product_line_id").alias("renewal_product_line_id"),
@@ -140,7 +140,7 @@ def customer_resolution(spark: SparkSession, source: str) -> DataFrame:
     (customers,) = _load(spark, source, "customer_accounts")
     rows = _successor_rows(spark, source).withColumn(
         "billed_key", F.coalesce("successor_id", "arrangement_customer_id"))
-    looked = lookup_customer(rows, customers, "billed_key", "billed_", ARR_HASH)
+    looked = resolve_customer(rows, customers, "billed_key", "billed_", ARR_HASH)
     return looked.select("arrangement_id", "arrangement_line_id", "successor_id",
                          F.col("billed_id").alias("resolved_customer_id"),
                          F.col("billed_name").alias("customer_name"), F.col("billed_sales_rep").alias("sales_rep"),
@@ -182,7 +182,7 @@ ORDER_COLUMNS = (
 
 
 def _element_orders(elements: DataFrame, gl: DataFrame) -> DataFrame:
-    return attach_source_order(element_frame(elements), gl)
+    return resolve_source_transaction(element_frame(elements), gl)
 
 
 def source_order_resolution(spark: SparkSession, source: str) -> DataFrame:
@@ -194,18 +194,11 @@ def source_order_resolution(spark: SparkSession, source: str) -> DataFrame:
 def _end_user_rows(spark: SparkSession, source: str) -> DataFrame:
     el, gl, customers = _load(spark, source, "rev_elements", "gl_lines", "customer_accounts")
     orders = renamed(_element_orders(el, gl), [("element_id", "order_element_id"),
-                                               ("original_end_user_id", "order_end_user_id")])
+                                               ("original_end_user_id", "original_end_user_id")])
     rows = left_lookup(_import_rows(spark, source), orders, [("arrangement_element_id", "order_element_id")],
                        row_hash=ARR_HASH)
-    succ = renamed(attach_successor_customer(arrangement_frame(load_table(spark, source, "rev_arrangements")),
-                                             customers),
-                   {"arrangement_id": "succ_arrangement_id", "arrangement_line_id": "succ_arrangement_line_id",
-                    "successor_id": "successor_id"})
-    rows = left_lookup(rows, succ, [("arrangement_id", "succ_arrangement_id"),
-                                    ("arrangement_line_id", "succ_arrangement_line_id")], row_hash=ARR_HASH)
-    rows = rows.withColumn("end_user_key", F.coalesce("ns_customer_internal_id", "order_end_user_id",
-                                                       "successor_id", "arrangement_customer_id"))
-    return lookup_customer(rows, customers, "end_user_key", "end_user_", ARR_HASH)
+    rows = attach_successor_customer(rows, customers)
+    return resolve_end_user(rows, customers, ARR_HASH)
 
 
 def end_user_resolution(spark: SparkSession, source: str) -> DataFrame:
@@ -220,7 +213,7 @@ def channel_partner(spark: SparkSession, source: str) -> DataFrame:
     (customers,) = _load(spark, source, "customer_accounts")
     rows = _end_user_rows(spark, source).withColumn("billed_key", F.coalesce("successor_id",
                                                                              "arrangement_customer_id"))
-    rows = lookup_customer(rows, customers, "billed_key", "billed_", ARR_HASH)
+    rows = resolve_customer(rows, customers, "billed_key", "billed_", ARR_HASH)
     differs = F.col("billed_id") != F.col("end_user_id")
     return rows.select("arrangement_id", "arrangement_line_id", "plan_number", "end_user_id",
                        F.when(differs, F.col("billed_id")).alias("partner_id"),
