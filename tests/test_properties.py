@@ -241,3 +241,21 @@ def test_strict_detail_fails_on_reached_bad_reference(spark, tiny, tmp_path):
         detail.recurring_revenue_detail_frame(tables).collect()
     lenient = detail.recurring_revenue_detail_frame(tables, strict=False)
     assert lenient.where(F.col("element_id") == reached).where(F.col("original_transaction_id").isNotNull()).count() == 0
+
+
+def test_detail_without_broadcasts_matches_sql(spark, odd, monkeypatch):
+    """The path a large cluster takes: no dimension fits a broadcast, so customer lookups are salted
+    and NULL keys spread; the result must not change."""
+    monkeypatch.setattr(detail, "broadcastable", lambda tables: {n: False for n in detail.DIMENSIONS})
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = detail.recurring_revenue_detail_frame(AccountingTables.load(spark, odd))
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        rows = frame.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert_same_rows(rows, duck(odd).execute(detail.RECURRING_REVENUE_DETAIL_SQL).fetchall(), "no broadcasts")
