@@ -23,8 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) ever broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension (in rows) ever broadcast to every executor: the projections
+# looked up are a few narrow columns, so this stays within tens of megabytes.
+BROADCAST_ROW_LIMIT = 500_000
 # Default number of hash buckets for NULL keys and hot keys.
 SPREAD_BUCKETS = 64
 HOT_KEY_BUCKETS = 32

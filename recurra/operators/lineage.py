@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -158,15 +159,27 @@ def book_frame(books: DataFrame, book_id: int = PRIMARY_BOOK) -> DataFrame:
     })
 
 
+def kept_book_frame(books: DataFrame, book_id: int = PRIMARY_BOOK) -> DataFrame:
+    """The book's rows, read, filtered and projected once and persisted.
+
+    A stream joins the same static book rows in every micro-batch; kept, they
+    are not re-read from storage for each batch.
+    """
+    return book_frame(books, book_id).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 # --------------------------------------------------------------- operators
-def restrict_to_book(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK) -> DataFrame:
+def restrict_to_book(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
+                     prepared: DataFrame | None = None) -> DataFrame:
     """Inner join to the book's rows of the same line and date; repeated book rows repeat the line.
 
     The shuffle is keyed on ``(internal_id, line_id)`` only and the date is
     compared after it, so the link join that follows reuses this partitioning
-    instead of shuffling the ledger again.
+    instead of shuffling the ledger again.  ``prepared`` is a ready
+    :func:`book_frame` (for a stream joining the same static book rows in
+    every micro-batch).
     """
-    b = book_frame(books, book_id)
+    b = book_frame(books, book_id) if prepared is None else prepared
     cond = ((F.col("internal_id") == F.col("book_internal_id"))
             & (F.col("line_id") == F.col("book_line_id"))
             & (F.datediff(F.col("trandate"), F.col("book_trandate")) == 0))

@@ -25,7 +25,7 @@ REPORTABLE_COLUMNS = ("internal_id", "line_id", "period_start_date", "subsidiary
 
 
 def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
-                     partitioned: bool = False) -> DataFrame:
+                     partitioned: bool = False, prepared_books: DataFrame | None = None) -> DataFrame:
     """Posted income lines on recurring accounts, held in the primary book on the same date.
 
     One row per ledger row and matching book row (repeated book rows repeat
@@ -39,7 +39,7 @@ def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY
     kept = filter_recurring_accounts(filter_posted_income(ledger))
     if partitioned:
         kept = kept.repartition("internal_id", "line_id")
-    return restrict_to_book(kept, books, book_id)
+    return restrict_to_book(kept, books, book_id, prepared_books)
 
 
 def _tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.operators.filters import filter_posted_income, filter_recurring_accounts
-from recurra.operators.lineage import PRIMARY_BOOK, restrict_to_book
+from recurra.operators.lineage import PRIMARY_BOOK, kept_book_frame, restrict_to_book
 from recurra.plans.detail import detail_rows, trace_detail
 from recurra.sources.state import job_folder
 from recurra.sources.tables import AccountingTables, conform, is_folder, load_table, table_location
@@ -68,7 +68,8 @@ def _overwrite_each_batch(path: str):
 
 def running_revenue_by_period(ledger_stream: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK) -> DataFrame:
     """Streaming roll-up of reportable lines per period and account (complete-mode aggregate)."""
-    kept = restrict_to_book(filter_recurring_accounts(filter_posted_income(ledger_stream)), books, book_id)
+    kept = restrict_to_book(filter_recurring_accounts(filter_posted_income(ledger_stream)), books, book_id,
+                            kept_book_frame(books, book_id))
     return kept.groupBy("period_start_date", "account_num").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("amount").alias("amount_total"),
         F.sum("fxsubamount").alias("fxsubamount_total"))
@@ -122,7 +123,8 @@ def recurring_revenue_stream(spark: SparkSession, source: str, state_dir: str |
     """The recurring-revenue detail produced as ledger lines arrive; dimensions are static lookups."""
     folder = job_folder(spark, "recurring_revenue_stream", source, state_dir)
     tables = AccountingTables.load(spark, source)
-    rows = detail_rows(trace_detail(tables, ledger=read_ledger_stream(spark, source)))
+    rows = detail_rows(trace_detail(tables, ledger=read_ledger_stream(spark, source),
+                                    prepared_books=kept_book_frame(tables.book_lines)))
     query = (rows.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/table")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     _run_to_end(query)
