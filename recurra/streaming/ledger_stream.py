@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from recurra.operators.filters import filter_posted_income, filter_recurring_accounts
 from recurra.operators.lineage import PRIMARY_BOOK, kept_book_frame, restrict_to_book
-from recurra.plans.detail import detail_rows, trace_detail
+from recurra.plans.detail import detail_columns, detail_rows, trace_detail
 from recurra.sources.state import job_folder
 from recurra.sources.tables import AccountingTables, conform, is_folder, load_table, table_location
 
@@ -121,7 +121,8 @@ def late_entry_monitor(spark: SparkSession, source: str, state_dir: str | None =
 
 def recurring_revenue_stream(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
     """The recurring-revenue detail produced as ledger lines arrive; dimensions are static lookups."""
-    folder = job_folder(spark, "recurring_revenue_stream", source, state_dir)
+    layout = ",".join(name for name, _ in detail_columns())
+    folder = job_folder(spark, "recurring_revenue_stream", source, state_dir, layout)
     tables = AccountingTables.load(spark, source)
     rows = detail_rows(trace_detail(tables, ledger=read_ledger_stream(spark, source),
                                     prepared_books=kept_book_frame(tables.book_lines)))
