@@ -43,6 +43,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def fits_broadcast_each(frames: dict[str, DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, bool]:
+    """:func:`fits_broadcast` for several tables in one Spark job (each counted up to ``max_rows + 1``)."""
+    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("_table")) for name, df in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    counts = {r["_table"]: r["_rows"] for r in union.groupBy("_table").agg(F.count(F.lit(1)).alias("_rows")).collect()}
+    return {name: counts.get(name, 0) <= max_rows for name in frames}
+
+
 def _row_hash(columns: Sequence[str | Column]) -> Column:
     return F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in columns])
 

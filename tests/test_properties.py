@@ -259,3 +259,33 @@ def test_detail_without_broadcasts_matches_sql(spark, odd, monkeypatch):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert_same_rows(rows, duck(odd).execute(detail.RECURRING_REVENUE_DETAIL_SQL).fetchall(), "no broadcasts")
+
+
+def test_repeated_link_rows_do_not_change_the_detail(spark, tiny, tmp_path):
+    src = tmp_path / "src"
+    for name in AccountingTables.__dataclass_fields__:
+        df = spark.read.parquet(f"{tiny}/{name}.parquet")
+        if name == "txn_links":
+            df = df.unionByName(df)
+        df.write.parquet(str(src / f"{name}.parquet"))
+    doubled = detail.recurring_revenue_detail(spark, str(src)).collect()
+    assert normalized(doubled) == normalized(detail.recurring_revenue_detail(spark, tiny).collect())
+
+
+def test_detail_branch_coverage(spark, data_root):
+    """Every measure is non-zero somewhere and every lookup has both matches and misses,
+    so agreement with the SQL statement is not agreement on all-zero or all-NULL columns."""
+    rows = detail.recurring_revenue_detail(spark, os.path.join(data_root, "sf0.01"))
+    measures = ["non_rev_rec_amount", "full_recognized_amount", "revenue_amount", "catch_amount", "pre_rec_amount"]
+    nonzero = rows.select(*[F.sum(F.when(F.col(m) != 0, 1).otherwise(0)).alias(m) for m in measures]).first()
+    assert all(nonzero[m] > 0 for m in measures), nonzero
+    lookups = ["link_amount", "arrangement_id", "element_id", "plan_id", "customer_id", "transaction_item_id",
+               "subsidiary_id", "original_transaction_id", "end_user_id", "contract_id", "is_renewing_so_declined",
+               "planned_period_end_date", "ns_customer_id", "adjusted_mrr_amount", "adjusted_catch_up_amount",
+               "partner_id"]
+    counts = rows.select(*[F.count(c).alias(c) for c in lookups], F.count(F.lit(1)).alias("_all")).first()
+    for c in lookups:
+        assert 0 < counts[c] < counts["_all"], c
+    both = rows.where(F.col("adjusted_mrr_amount").isNotNull() & F.col("adjusted_catch_up_amount").isNotNull())
+    assert both.count() == 0
+    assert rows.where(~F.col("is_contract_rejected").isin(True, False)).count() == 0
