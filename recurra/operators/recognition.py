@@ -55,46 +55,46 @@ def not_started() -> Column:
 
 
 def unlinked_amount() -> Column:
-    """V1 ``non_rev_rec_amount``: the line's subsidiary amount when no link matched, else 0."""
+    """``non_rev_rec_amount``: the line's subsidiary amount when no link matched, else 0."""
     return F.when(_c("link_applied_to_id").isNull(), _c("fxsubamount")).otherwise(F.lit(0)).cast(MONEY)
 
 
 def signed_link_amount() -> Column:
-    """V2: the link amount, negated when the ledger amount is below 0 (0 and NULL keep the sign)."""
+    """Signed link amount: the link amount, negated when the ledger amount is below 0 (0 and NULL keep the sign)."""
     return F.when(_c("amount") < 0, -_c("link_amount")).otherwise(_c("link_amount")).cast(MONEY)
 
 
 def full_recognized_amount() -> Column:
-    """V3: revaluation amount; else the line amount when a plan row matched; else 0."""
+    """``full_recognized_amount``: revaluation amount; else the line amount when a plan row matched; else 0."""
     return (F.when(is_revaluation(), signed_link_amount())
             .when(_c("planned_period_id").isNotNull(), _c("amount_line_level"))
             .otherwise(F.lit(0)).cast(MONEY))
 
 
 def in_period_revenue() -> Column:
-    """V4 ``revenue_amount``: revaluation amount; else the line amount when on time and started; else 0."""
+    """``revenue_amount``: revaluation amount; else the line amount when on time and started; else 0."""
     return (F.when(is_revaluation(), signed_link_amount())
             .when(on_time() & started(), _c("amount_line_level"))
             .otherwise(F.lit(0)).cast(MONEY))
 
 
 def catch_up_amount() -> Column:
-    """V5 ``catch_amount``: the line amount when posted in another period than planned."""
+    """``catch_amount``: the line amount when posted in another period than planned."""
     return F.when(off_period(), _c("amount_line_level")).otherwise(F.lit(0)).cast(MONEY)
 
 
 def pre_recognition_amount() -> Column:
-    """V6 ``pre_rec_amount``: the line amount when on time but before the service start."""
+    """``pre_rec_amount``: the line amount when on time but before the service start."""
     return F.when(not_started() & on_time(), _c("amount_line_level")).otherwise(F.lit(0)).cast(MONEY)
 
 
 def element_sales_amount() -> Column:
-    """V7: sales amount times exchange rate, exact (decimal(31,8))."""
+    """``element_sales_amount``: sales amount times exchange rate, exact (decimal(31,8))."""
     return _c("sales_amount") * _c("exchange_rate")
 
 
 def element_term_days() -> Column:
-    """V8: element service term in days, both ends included."""
+    """``element_term_in_days``: element service term in days, both ends included."""
     return inclusive_days(_c("element_start_date"), _c("element_end_date"))
 
 
@@ -103,7 +103,7 @@ def plan_term_days() -> Column:
 
 
 def proration_month_days() -> Column:
-    """V9 ``number_of_days``: length of the month of the service start if it lies in the
+    """``number_of_days``: length of the month of the service start if it lies in the
     ledger period, else of the service end if that does, else of the period start."""
     start, end = _c("element_start_date"), _c("element_end_date")
     p0, p1 = _c("period_start_date"), _c("period_end_date")
@@ -116,7 +116,7 @@ def plan_amount_differs() -> Column:
 
 
 def plan_mismatch() -> Column:
-    """V10: plan total differs from converted sales, or plan and element start in other months."""
+    """``plan_mismatch``: plan total differs from converted sales, or plan and element start in other months."""
     return plan_amount_differs() | (month_start(_c("element_start_date")) != month_start(_c("rev_rec_start_date")))
 
 
@@ -149,24 +149,24 @@ def _prorated(gate: Column) -> Column:
 
 
 def adjusted_mrr_amount() -> Column:
-    """V11: prorated restatement of on-time lines whose plan disagrees with the element; else NULL."""
+    """``adjusted_mrr_amount``: prorated restatement of on-time lines whose plan disagrees with the element; else NULL."""
     return _prorated(on_time())
 
 
 def adjusted_catch_up_amount() -> Column:
-    """V12: as V11 for lines posted in another period than planned."""
+    """``adjusted_catch_up_amount``: as the adjusted MRR, for lines posted in another period than planned."""
     return _prorated(off_period())
 
 
 def partner(customer_id: str, customer_name: str, end_user_id: str) -> tuple[Column, Column]:
-    """V13: the billed customer's id and name when it differs from the end user, else NULL."""
+    """Channel partner: the billed customer's id and name when it differs from the end user, else NULL."""
     differs = _c(customer_id) != _c(end_user_id)
     return F.when(differs, _c(customer_id)), F.when(differs, _c(customer_name))
 
 
 def contract_rejected(status: str = "contract_status",
                       statuses: Sequence[str] = REJECTED_STATUSES) -> Column:
-    """V14: the contract's status is a rejection; false (never NULL) without a contract."""
+    """``is_contract_rejected``: the contract's status is a rejection; false (never NULL) without a contract."""
     return F.coalesce(_c(status).isin(*statuses), F.lit(False))
 
 
