@@ -49,7 +49,8 @@ def posting_timeliness_summary(spark: SparkSession, source: str) -> DataFrame:
     timing = (F.when(F.col("pl_start") == F.col("po_start"), "on_time")
               .when(F.col("po_start") > F.col("pl_start"), "late").otherwise("early"))
     return (pairs.groupBy("posting_period_id", F.col("po_start").alias("posting_period_start"), timing.alias("timing"))
-            .agg(F.sum("rows").cast("long").alias("plan_rows"), F.sum("amount").alias("amount_total"))
+            .agg(F.sum("rows").cast("long").alias("plan_rows"),
+                 F.sum("amount").cast("decimal(28,2)").alias("amount_total"))
             .select("posting_period_id", "posting_period_start", "timing", "plan_rows", "amount_total"))
 
 

@@ -86,9 +86,13 @@ def revenue_stream_by_period(spark: SparkSession, source: str, state_dir: str |
 
 
 def distinct_ledger_lines(ledger_stream: DataFrame) -> DataFrame:
-    """Each (internal_id, line_id) once; later copies are dropped however late they arrive."""
+    """Each (internal_id, line_id) once; later copies are dropped however late they arrive.
+
+    ``last_modified`` is delivered as a session-time-zone timestamp.
+    """
     return ledger_stream.dropDuplicates(["internal_id", "line_id"]).select(
-        "internal_id", "line_id", "type", "trandate", "period_id", "amount", "last_modified")
+        "internal_id", "line_id", "type", "trandate", "period_id", "amount",
+        F.col("last_modified").cast("timestamp").alias("last_modified"))
 
 
 def ledger_stream_dedup(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
