@@ -289,3 +289,12 @@ def test_detail_branch_coverage(spark, data_root):
     both = rows.where(F.col("adjusted_mrr_amount").isNotNull() & F.col("adjusted_catch_up_amount").isNotNull())
     assert both.count() == 0
     assert rows.where(~F.col("is_contract_rejected").isin(True, False)).count() == 0
+
+
+def test_renewal_product_line_totals_match_detail(spark, tiny):
+    lines = mrr.revenue_by_renewal_product_line(spark, tiny)
+    totals = lines.agg(F.sum("line_count"), F.sum("revenue_total"), F.sum("recognized_total")).first()
+    rows = detail.recurring_revenue_detail(spark, tiny)
+    want = rows.agg(F.count(F.lit(1)), F.sum("revenue_amount"), F.sum("full_recognized_amount")).first()
+    assert tuple(totals) == tuple(want)
+    assert lines.select("product_line_id", "product_line", "period_start_date").distinct().count() == lines.count()
