@@ -95,3 +95,20 @@ def order_by_period(df: DataFrame) -> DataFrame:
 def stack_periods(current: DataFrame, prior: DataFrame) -> DataFrame:
     """``UNION ALL`` by column name; duplicates are kept."""
     return current.unionByName(prior)
+
+
+COPIES = "_copies"
+
+
+def collapse_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per distinct value of ``columns`` with a ``_copies`` count.
+
+    Exact repeats collapse map-side before the shuffle, so a group of copies
+    holding a large share of all rows costs one row in every later join.
+    """
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def expand_copies(df: DataFrame) -> DataFrame:
+    """Undo :func:`collapse_copies`: each row repeated ``_copies`` times (the column is dropped)."""
+    return df.withColumn(COPIES, F.explode(F.sequence(F.lit(1), F.col(COPIES)))).drop(COPIES)

@@ -20,6 +20,7 @@ from recurra.operators.filters import filter_posted_income
 from recurra.operators.lineage import (REVALUATION, arrangement_elements, attach_actual_plan,
                                        attach_arrangement, attach_recognition_links)
 from recurra.operators.recognition import MEASURES, with_measure_inputs
+from recurra.operators.reshape import collapse_copies, expand_copies
 from recurra.sources.tables import AccountingTables, load_table
 
 CHAIN_COLUMNS = ("internal_id", "line_id", "period_id", "period_start_date", "period_end_date", "amount",
@@ -29,13 +30,26 @@ CHAIN_COLUMNS = ("internal_id", "line_id", "period_id", "period_start_date", "pe
                  "amount_line_level", "rev_rec_start_date", "rev_rec_end_date")
 
 
+# Ledger columns the chain reads; exact copies of a line agree on all of them.
+CHAIN_LEDGER_COLUMNS = ("internal_id", "line_id", "period_id", "period_start_date", "period_end_date", "amount",
+                        "fxsubamount")
+
+
 def trace_chain(ledger_lines: DataFrame, links: DataFrame, arrangements: DataFrame, elements: DataFrame,
-                plans: DataFrame) -> DataFrame:
-    """Ledger lines -> links -> arrangement and element -> Actual plan rows (all left joins)."""
-    # Partitioned on the line key, which the link join reuses (see reportable_lines).
-    linked = attach_recognition_links(ledger_lines.repartition("internal_id", "line_id"), links)
-    traced = attach_arrangement(linked, arrangement_elements(arrangements, elements))
-    return attach_actual_plan(traced, plans)
+                plans: DataFrame, collapse: bool = True) -> DataFrame:
+    """Ledger lines -> links -> arrangement and element -> Actual plan rows (all left joins).
+
+    With ``collapse``, exact copies of a ledger line travel through the joins
+    as one row with a count (pre-aggregated before the shuffle) and are
+    expanded after the last join.
+    """
+    if collapse:
+        lines = collapse_copies(ledger_lines, CHAIN_LEDGER_COLUMNS)
+    else:
+        lines = ledger_lines.repartition("internal_id", "line_id")
+    linked = attach_recognition_links(lines, links)
+    traced = attach_actual_plan(attach_arrangement(linked, arrangement_elements(arrangements, elements)), plans)
+    return expand_copies(traced) if collapse else traced
 
 
 def chain_frame(spark: SparkSession, source: str) -> DataFrame:

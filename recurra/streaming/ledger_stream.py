@@ -129,7 +129,7 @@ def recurring_revenue_stream(spark: SparkSession, source: str, state_dir: str |
     folder = job_folder(spark, "recurring_revenue_stream", source, state_dir, layout)
     tables = AccountingTables.load(spark, source)
     rows = detail_rows(trace_detail(tables, ledger=read_ledger_stream(spark, source),
-                                    prepared_books=kept_book_frame(tables.book_lines)))
+                                    prepared_books=kept_book_frame(tables.book_lines), collapse=False))
     query = (rows.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/table")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     _run_to_end(query)
