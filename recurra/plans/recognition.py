@@ -30,7 +30,7 @@ CHAIN_COLUMNS = ("internal_id", "line_id", "period_id", "period_start_date", "pe
                  "amount_line_level", "rev_rec_start_date", "rev_rec_end_date")
 
 
-# Ledger columns the chain reads; exact copies of a line agree on all of them.
+# Ledger columns the chain reads.  Ledger rows sharing (internal_id, line_id) are copies.
 CHAIN_LEDGER_COLUMNS = ("internal_id", "line_id", "period_id", "period_start_date", "period_end_date", "amount",
                         "fxsubamount")
 
@@ -44,7 +44,7 @@ def trace_chain(ledger_lines: DataFrame, links: DataFrame, arrangements: DataFra
     expanded after the last join.
     """
     if collapse:
-        lines = collapse_copies(ledger_lines, CHAIN_LEDGER_COLUMNS)
+        lines = collapse_copies(ledger_lines, ("internal_id", "line_id"), CHAIN_LEDGER_COLUMNS)
     else:
         lines = ledger_lines.repartition("internal_id", "line_id")
     linked = attach_recognition_links(lines, links)
