@@ -49,12 +49,11 @@ def dedupe_links(links: DataFrame) -> DataFrame:
 def recognition_link_frame(links: DataFrame, types: Sequence[str] = RECOGNITION_LINK_TYPES) -> DataFrame:
     """Distinct links of the recognition types, as ``link_*`` columns.
 
-    The links are hash-partitioned on the ledger line they apply from before
-    the deduplication; the deduplication and the join to the ledger then share
-    that one shuffle.
+    Deduplication comes first, so repeated link rows combine map-side before
+    any shuffle (a group of copies stays one row); the type filter is pushed
+    below it into the scan.
     """
-    typed = links.where(F.col("link_type").isin(*types)).repartition("applying_id", "applying_line_id")
-    kept = dedupe_links(typed)
+    kept = dedupe_links(links).where(F.col("link_type").isin(*types))
     return renamed(kept, {
         "applying_id": "link_applying_id", "applying_line_id": "link_applying_line_id",
         "applied_to_id": "link_applied_to_id", "applied_to_line_id": "link_applied_to_line_id",
