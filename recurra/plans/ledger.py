@@ -16,26 +16,57 @@ from pyspark.sql import functions as F
 from recurra.operators.filters import (filter_posted_income, filter_recurring_accounts,
                                        filter_trailing_months, transaction_headers)
 from recurra.operators.joins import BROADCAST_ROW_LIMIT, left_lookup
-from recurra.operators.lineage import (PRIMARY_BOOK, arrangement_frame, attach_recognition_links,
+from recurra.operators.lineage import (PRIMARY_BOOK, arrangement_frame, attach_recognition_links, book_frame,
                                        item_frame, restrict_to_book)
+from recurra.operators.reshape import COPIES, collapse_copies, expand_copies
 from recurra.sources.tables import load_table
 
 REPORTABLE_COLUMNS = ("internal_id", "line_id", "period_start_date", "subsidiary_id", "entity_id",
                       "account_num", "amount", "fxsubamount")
 
 
+# Ledger columns the reports read; the ledger's rows sharing (internal_id, line_id) are copies.
+LEDGER_COLUMNS = ("internal_id", "line_id", "type", "document_number", "trandate", "period_id",
+                  "period_start_date", "period_end_date", "subsidiary_id", "entity_id", "customer_name",
+                  "account", "account_num", "account_type", "class", "department", "status", "currency",
+                  "amount", "fxsubamount", "is_posting")
+
+
+def collapsed_reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
+                               columns: tuple[str, ...] = LEDGER_COLUMNS,
+                               prepared_books: DataFrame | None = None) -> DataFrame:
+    """Reportable lines with a ``_copies`` count instead of repeated rows.
+
+    Exact copies of a ledger line are collapsed on the line key (which is also
+    the shuffle the book join uses) and repeated book rows are collapsed
+    before their shuffle; both combine map-side, so a line or book row
+    delivered a great many times is a single row in the join.  ``_copies`` is
+    the product of the two counts: the number of rows the join would give.
+    """
+    kept = collapse_copies(filter_recurring_accounts(filter_posted_income(ledger)), ("internal_id", "line_id"),
+                           columns)
+    b = book_frame(books, book_id) if prepared_books is None else prepared_books
+    b = b.groupBy(*b.columns).agg(F.count(F.lit(1)).alias("_book_copies"))
+    joined = restrict_to_book(kept, books, book_id, b)
+    return joined.withColumn(COPIES, F.col(COPIES) * F.col("_book_copies")).drop("_book_copies")
+
+
 def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
-                     partitioned: bool = False, prepared_books: DataFrame | None = None) -> DataFrame:
+                     partitioned: bool = False, prepared_books: DataFrame | None = None,
+                     collapse: bool = True) -> DataFrame:
     """Posted income lines on recurring accounts, held in the primary book on the same date.
 
     One row per ledger row and matching book row (repeated book rows repeat
-    the line).  All ledger columns and the book's id and name are kept.
+    the line), with the report's ledger columns and the book's id and name.
+    By default the join runs on collapsed copies
+    (:func:`collapsed_reportable_lines`) and the rows are expanded after it.
 
-    ``partitioned`` hash-partitions the filtered lines on the line key before
-    the book join.  The book and link joins are keyed the same way, so on a
-    large ledger this is the one shuffle those joins need anyway; on a ledger
-    stored in few row groups it also spreads the per-line work over every core.
+    Without ``collapse`` (a stream, where grouping would be stateful) the rows
+    join as they are; ``partitioned`` then hash-partitions the filtered lines
+    on the line key first, the shuffle the book and link joins share.
     """
+    if collapse:
+        return expand_copies(collapsed_reportable_lines(ledger, books, book_id, prepared_books=prepared_books))
     kept = filter_recurring_accounts(filter_posted_income(ledger))
     if partitioned:
         kept = kept.repartition("internal_id", "line_id")

@@ -26,9 +26,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.operators.filters import filter_posted_income, filter_recurring_accounts
-from recurra.operators.lineage import PRIMARY_BOOK, kept_book_frame, restrict_to_book
+from recurra.operators.lineage import PRIMARY_BOOK, kept_book_frame
 from recurra.plans.detail import detail_columns, detail_rows, trace_detail
+from recurra.plans.ledger import reportable_lines
 from recurra.sources.state import job_folder
 from recurra.sources.tables import AccountingTables, conform, is_folder, load_table, table_location
 
@@ -68,8 +68,8 @@ def _overwrite_each_batch(path: str):
 
 def running_revenue_by_period(ledger_stream: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK) -> DataFrame:
     """Streaming roll-up of reportable lines per period and account (complete-mode aggregate)."""
-    kept = restrict_to_book(filter_recurring_accounts(filter_posted_income(ledger_stream)), books, book_id,
-                            kept_book_frame(books, book_id))
+    kept = reportable_lines(ledger_stream, books, book_id, prepared_books=kept_book_frame(books, book_id),
+                            collapse=False)
     return kept.groupBy("period_start_date", "account_num").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("amount").alias("amount_total"),
         F.sum("fxsubamount").alias("fxsubamount_total"))
