@@ -32,6 +32,11 @@ LEDGER_COLUMNS = ("internal_id", "line_id", "type", "document_number", "trandate
                   "amount", "fxsubamount", "is_posting")
 
 
+# Ledger columns the roll-ups, samples and models read from the reportable lines.
+ROLLUP_COLUMNS = ("internal_id", "line_id", "trandate", "period_id", "period_start_date", "subsidiary_id",
+                  "entity_id", "account_num", "amount", "fxsubamount")
+
+
 def collapsed_reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
                                columns: tuple[str, ...] = LEDGER_COLUMNS,
                                prepared_books: DataFrame | None = None) -> DataFrame:
@@ -57,8 +62,9 @@ def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY
     """Posted income lines on recurring accounts, held in the primary book on the same date.
 
     One row per ledger row and matching book row (repeated book rows repeat
-    the line), with the report's ledger columns and the book's id and name.
-    By default the join runs on collapsed copies
+    the line).  By default the rows carry the ledger columns the roll-ups read
+    (:data:`ROLLUP_COLUMNS`) and the book's id and name, and the join runs on
+    collapsed copies
     (:func:`collapsed_reportable_lines`) and the rows are expanded after it.
 
     Without ``collapse`` (a stream, where grouping would be stateful) the rows
@@ -66,7 +72,7 @@ def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY
     on the line key first, the shuffle the book and link joins share.
     """
     if collapse:
-        return expand_copies(collapsed_reportable_lines(ledger, books, book_id, prepared_books=prepared_books))
+        return expand_copies(collapsed_reportable_lines(ledger, books, book_id, ROLLUP_COLUMNS, prepared_books))
     kept = filter_recurring_accounts(filter_posted_income(ledger))
     if partitioned:
         kept = kept.repartition("internal_id", "line_id")
