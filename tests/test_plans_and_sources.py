@@ -88,3 +88,18 @@ def test_snapshot_counts_are_stable(spark, tiny):
     again = {r.table_name: (r.row_count, r.distinct_row_count) for r in accounting_snapshot_load(spark, tiny).collect()}
     assert first == again and len(first) == 12
     assert all(d <= n for n, d in first.values())
+
+
+def test_detail_shuffles_the_ledger_once_on_the_line_key(spark, tiny):
+    """With no automatic broadcasts (the large-input plan), the ledger side is shuffled once, on the
+    line key, by the copy collapse; the book and link joins reuse that partitioning."""
+    import re
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(detail.recurring_revenue_detail_frame(AccountingTables.load(spark, tiny)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    ledger_shuffles = re.findall(r"Exchange hashpartitioning\(internal_id#\d+L, line_id#\d+L, \d+\)", plan)
+    assert len(ledger_shuffles) == 1
+    assert re.search(r"SortMergeJoin \[internal_id#\d+L, line_id#\d+L\], \[book_internal_id", plan)
+    assert re.search(r"SortMergeJoin \[internal_id#\d+L, line_id#\d+L\], \[link_applying_id", plan)
