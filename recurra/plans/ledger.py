@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from recurra.operators.filters import (filter_posted_income, filter_recurring_accounts,
                                        filter_trailing_months, transaction_headers)
 from recurra.operators.joins import BROADCAST_ROW_LIMIT, left_lookup
-from recurra.operators.lineage import (PRIMARY_BOOK, arrangement_frame, attach_recognition_links, book_frame,
+from recurra.operators.lineage import (PRIMARY_BOOK, arrangement_frame, attach_recognition_links,
                                        item_frame, restrict_to_book)
-from recurra.operators.reshape import COPIES, collapse_copies, expand_copies
+from recurra.operators.reshape import collapse_copies, expand_copies
 from recurra.sources.tables import load_table
 
 REPORTABLE_COLUMNS = ("internal_id", "line_id", "period_start_date", "subsidiary_id", "entity_id",
@@ -40,20 +40,18 @@ ROLLUP_COLUMNS = ("internal_id", "line_id", "trandate", "period_id", "period_sta
 def collapsed_reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
                                columns: tuple[str, ...] = LEDGER_COLUMNS,
                                prepared_books: DataFrame | None = None) -> DataFrame:
-    """Reportable lines with a ``_copies`` count instead of repeated rows.
-
-    Exact copies of a ledger line are collapsed on the line key (which is also
-    the shuffle the book join uses) and repeated book rows are collapsed
-    before their shuffle; both combine map-side, so a line or book row
-    delivered a great many times is a single row in the join.  ``_copies`` is
-    the product of the two counts: the number of rows the join would give.
+    """Reportable lines with exact ledger copies collapsed into a ``_copies`` count.
+
+    Copies of a ledger line are collapsed on the line key, combining
+    map-side, and that aggregation is the one shuffle of the ledger: the book
+    join (and the link join after it) reuse its partitioning.  Repeated book
+    rows still give repeated rows.  The book join is an inner join, so a book
+    key repeated a great many times is split by adaptive execution's skew
+    join on either side.
     """
     kept = collapse_copies(filter_recurring_accounts(filter_posted_income(ledger)), ("internal_id", "line_id"),
                            columns)
-    b = book_frame(books, book_id) if prepared_books is None else prepared_books
-    b = b.groupBy(*b.columns).agg(F.count(F.lit(1)).alias("_book_copies"))
-    joined = restrict_to_book(kept, books, book_id, b)
-    return joined.withColumn(COPIES, F.col(COPIES) * F.col("_book_copies")).drop("_book_copies")
+    return restrict_to_book(kept, books, book_id, prepared_books)
 
 
 def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
