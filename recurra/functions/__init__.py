@@ -1,0 +1 @@
+"""Column expressions: report dates, month arithmetic, source-order references."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving ledger files, with checkpointed state."""
