@@ -81,11 +81,17 @@ def recurring_revenue_forecast(spark: SparkSession, source: str, horizon: int =
     scheduled = pending.groupBy("subsidiary_id", F.col("p_start").alias("period_start_date")).agg(
         F.sum("amount_line_level").cast(MONEY_SUM).alias("scheduled_amount"))
 
-    months = run_rate.select("subsidiary_id", "run_rate_amount", F.explode(F.sequence(
-        F.add_months("last_month", 1), F.add_months("last_month", horizon), F.expr("INTERVAL 1 MONTH")))
-        .alias("period_start_date"))
-    grid = months.join(scheduled, ["subsidiary_id", "period_start_date"], "left").withColumn(
-        "scheduled_amount", F.coalesce("scheduled_amount", F.lit(0).cast(MONEY_SUM)))
+    first_month, last_forecast = F.add_months(F.lit(last_month), 1), F.add_months(F.lit(last_month), horizon)
+    # Every subsidiary with recent posted revenue or scheduled revenue in the horizon gets every month.
+    subsidiaries = run_rate.select("subsidiary_id").unionByName(
+        scheduled.where(F.col("period_start_date").between(first_month, last_forecast)).select("subsidiary_id")
+    ).distinct()
+    months = subsidiaries.select("subsidiary_id", F.explode(F.sequence(
+        first_month, last_forecast, F.expr("INTERVAL 1 MONTH"))).alias("period_start_date"))
+    grid = (months.join(run_rate.select("subsidiary_id", "run_rate_amount"), "subsidiary_id", "left")
+            .join(scheduled, ["subsidiary_id", "period_start_date"], "left")
+            .withColumns({"scheduled_amount": F.coalesce("scheduled_amount", F.lit(0).cast(MONEY_SUM)),
+                          "run_rate_amount": F.coalesce("run_rate_amount", F.lit(0).cast(MONEY_SUM))}))
     first = grid.groupBy("subsidiary_id").agg(
         F.min_by("scheduled_amount", "period_start_date").alias("first_scheduled"))
     grid = grid.join(first, "subsidiary_id", "left")
