@@ -103,3 +103,14 @@ def test_detail_shuffles_the_ledger_once_on_the_line_key(spark, tiny):
     assert len(ledger_shuffles) == 1
     assert re.search(r"SortMergeJoin \[internal_id#\d+L, line_id#\d+L\], \[book_internal_id", plan)
     assert re.search(r"SortMergeJoin \[internal_id#\d+L, line_id#\d+L\], \[link_applying_id", plan)
+
+
+def test_snapshot_load_fails_on_mistyped_column(spark, tiny, tmp_path):
+    src = tmp_path / "src"
+    for name in AccountingTables.__dataclass_fields__:
+        df = spark.read.parquet(f"{tiny}/{name}.parquet")
+        if name == "sub_contracts":
+            df = df.withColumn("renewal_transaction_id", F.col("renewal_transaction_id").cast("string"))
+        df.write.parquet(str(src / f"{name}.parquet"))
+    with pytest.raises(SchemaMismatch, match="sub_contracts: column renewal_transaction_id has type string"):
+        accounting_snapshot_load(spark, str(src))
