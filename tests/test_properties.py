@@ -311,3 +311,23 @@ def test_collapse_copies_round_trip_and_guard(spark):
     differing = spark.createDataFrame([(1, 1, 10.0), (1, 1, 11.0)], "internal_id long, line_id long, amount double")
     with pytest.raises(Exception, match="are not copies"):
         collapse_copies(differing, ("internal_id", "line_id"), ["amount"]).collect()
+
+
+def test_stream_updates_reported_periods_with_late_rows(spark, tiny, tmp_path):
+    src = tmp_path / "src"
+    gl = spark.read.parquet(f"{tiny}/gl_lines.parquet")
+    cut = gl.selectExpr("percentile_approx(last_modified, 0.5)").first()[0]
+    for name in AccountingTables.__dataclass_fields__:
+        if name != "gl_lines":
+            spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(str(src / f"{name}.parquet"))
+    gl.where(F.col("last_modified") <= F.lit(cut)).write.parquet(str(src / "gl_lines.parquet"))
+    state = str(tmp_path / "state")
+    first = {(r.period_start_date, r.account_num): r.line_count
+             for r in ledger_stream.revenue_stream_by_period(spark, str(src), state).collect()}
+    # The rest of the ledger arrives later, including lines entered long after their period closed.
+    gl.where(F.col("last_modified") > F.lit(cut)).write.mode("append").parquet(str(src / "gl_lines.parquet"))
+    final = ledger_stream.revenue_stream_by_period(spark, str(src), state).collect()
+    assert_same_rows(final, duck(tiny).execute(ledger.REVENUE_BY_PERIOD_ACCOUNT_SQL).fetchall(), "late rows")
+    updated = {(r.period_start_date, r.account_num) for r in final
+               if (r.period_start_date, r.account_num) in first and r.line_count > first[(r.period_start_date, r.account_num)]}
+    assert updated
