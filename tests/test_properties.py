@@ -331,3 +331,11 @@ def test_stream_updates_reported_periods_with_late_rows(spark, tiny, tmp_path):
     updated = {(r.period_start_date, r.account_num) for r in final
                if (r.period_start_date, r.account_num) in first and r.line_count > first[(r.period_start_date, r.account_num)]}
     assert updated
+
+
+def test_size_checks_count_each_table_up_to_the_limit(spark):
+    from recurra.operators.joins import fits_broadcast, fits_broadcast_each
+    small, large = spark.range(5), spark.range(50)
+    assert fits_broadcast_each({"small": small, "large": large, "empty": spark.range(0)}, max_rows=10) == {
+        "small": True, "large": False, "empty": True}
+    assert fits_broadcast(small, 5) and not fits_broadcast(small, 4)
