@@ -152,3 +152,11 @@ def test_strict_reference_fails_naming_the_element(spark):
     ok = spark.createDataFrame([(8, "SalesOrd_5"), (9, None), (10, "manual")], "element_id long, ref string")
     assert [r[0] for r in ok.select(strict_source_order_id(F.col("ref"), F.col("element_id"))).collect()] == \
         [5, None, None]
+
+
+def test_trailing_months_boundary(spark):
+    from recurra.operators.filters import filter_trailing_months
+    days = [D(2023, 5, 1), D(2023, 5, 30), D(2023, 6, 1), D(2025, 6, 30), D(2025, 7, 1), None]
+    df = spark.createDataFrame([(d,) for d in days], "period_start_date date")
+    kept = sorted(r[0] for r in filter_trailing_months(df, "period_start_date", "20250630", 25).collect())
+    assert kept == [D(2023, 5, 30), D(2023, 6, 1), D(2025, 6, 30)]
