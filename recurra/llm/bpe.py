@@ -10,6 +10,7 @@ pair at a time.  Merged words are kept for the next batches.
 from __future__ import annotations
 
 import base64
+import functools
 import json
 import re
 import unicodedata
@@ -168,7 +169,8 @@ class ByteVocabulary:
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         tokens = sorted(self.ranks, key=self.ranks.__getitem__)
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.ends = np.cumsum([len(t) for t in tokens])
+        self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.ends = np.cumsum(self.lengths)
         self.cache = WordCache()
 
     def _merge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,9 +181,7 @@ class ByteVocabulary:
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that ``ids`` stand for, end to end, and each id's first byte (one more at the end)."""
-        ends = self.ends[ids]
-        starts = np.where(ids > 0, self.ends[np.maximum(ids.astype(np.int64) - 1, 0)], 0)
-        return gather_spans(self.bytes, starts, ends)
+        return gather_spans(self.bytes, self.ends[ids] - self.lengths[ids], self.ends[ids])
 
 
 def _byte_letters() -> list[str]:
@@ -237,3 +237,15 @@ class WordVocabulary:
         pieces = [np.array(library[i], np.uint32) if i in library else ids[first[i]:first[i + 1]]
                   for i in range(len(texts))]
         return np.concatenate(pieces), np.cumsum([0, *map(len, pieces)])
+
+
+@functools.cache
+def byte_vocabulary(path: str) -> ByteVocabulary:
+    """One vocabulary per worker, so that all its tasks share the pieces merged so far."""
+    return ByteVocabulary(path)
+
+
+@functools.cache
+def word_vocabulary(path: str) -> WordVocabulary:
+    """One vocabulary per worker, so that all its tasks share the words merged so far."""
+    return WordVocabulary(path)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from recurra.llm.arrays import BYTE_VALUES, Spans, binary_column, gather_spans, row_chunks, text_buffer, word_spans
-from recurra.llm.tables import keyed_texts, record_batch, shuffle_partitions, slice_bits, text_chunks, whole_partition
+from recurra.llm.tables import keyed_texts, record_batch, schema_with, shuffle_partitions, slice_bits, text_chunks, whole_partition
 
 # Size of the bit map of repeated anchors, as a power of two: 2**27 bits are 16 MB.
 MAP_BITS = 27
@@ -281,7 +281,6 @@ def remove_spans(documents: DataFrame, spans: DataFrame, words: bool) -> DataFra
                 [batch.column(c) for c in names] + [pa.array(np.diff(first)), pa.array(np.diff(total[first])),
                                                     pa.array(np.diff(runs[first])), binary_column(text, kept)], names=names + added)
 
-    schema = documents.schema.add("n_units", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
-    return both.mapInArrow(cut, schema)
+    return both.mapInArrow(cut, schema_with(documents, "n_units long, n_removed long, n_spans long, kept binary"))
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recurra.llm.arrays import CHUNK_BYTES, row_chunks, text_buffer
 
@@ -59,3 +60,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def schema_with(df: DataFrame, added: str) -> StructType:
+    """The schema of ``df`` followed by the fields ``added`` (``name type, ...``)."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
