@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from recurra.llm.arrays import BYTE_VALUES, Spans, binary_column, gather_spans, row_chunks, text_buffer, word_spans
 from recurra.llm.tables import keyed_texts, record_batch, schema_with, shuffle_partitions, slice_bits, text_chunks, whole_partition
@@ -98,38 +98,50 @@ def _runs(units: _Units, spans: Spans, w: Windows) -> _Runs:
                  np.diff(np.r_[new, len(at)]), grams[anchor[new]])
 
 
-def repeated_anchors(documents: DataFrame, w: Windows) -> np.ndarray:
-    """Bit map of the anchors that occur more than once in the whole corpus."""
-    spark = documents.sparkSession
-    bits = min(slice_bits(spark), MAP_BITS - 3)
+def slices(keys: np.ndarray, bits: int) -> tuple[np.ndarray, pa.Array]:
+    """Sorted hashes split by their leading ``bits``: the parts' numbers and contents."""
+    part, first = np.unique((keys >> np.uint64(64 - bits)).astype(np.int32), return_index=True)
+    return part, binary_column(np.ascontiguousarray(keys).view(np.uint8), 8 * np.r_[first, len(keys)])
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_chunks(batches):
-            units = _units(data, offsets, w.words)
-            anchors, counts = np.unique(_runs(units, Spans(units.values), w).anchor, return_counts=True)
-            anchors = np.repeat(anchors, np.minimum(counts, 2))
-            part, first = np.unique((anchors >> np.uint64(64 - bits)).astype(np.int32), return_index=True)
-            if len(part):
-                yield record_batch(slice=part, anchors=binary_column(anchors.view(np.uint8), 8 * np.r_[first, len(anchors)]))
+
+def map_of_repeated(spark: SparkSession, sliced: DataFrame) -> np.ndarray:
+    """Bit map of the hashes that occur more than once in ``sliced`` (``slice``, ``hashes``; see :func:`slices`).
+
+    Its size is fixed, so it is safe to collect and broadcast however many hashes there are.
+    """
+    bits = slice_bits(spark)
 
     def count(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        anchors = np.sort(text_buffer(rows["anchors"])[0].copy().view(np.uint64))
-        bit = np.unique(anchors[1:][anchors[1:] == anchors[:-1]] >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+        hashes = np.sort(text_buffer(rows["hashes"])[0].copy().view(np.uint64))
+        bit = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(64 - MAP_BITS)).astype(np.int64)
         part = bit >> (MAP_BITS - bits)
         for s in np.unique(part):
             own = np.zeros(1 << (MAP_BITS - bits), np.uint8)
             own[bit[part == s] & (len(own) - 1)] = 1
             yield record_batch(slice=np.array([s], np.int32), bits=pa.array([np.packbits(own).tobytes()], pa.binary()))
 
-    found = (documents.select("text").mapInArrow(collect, "slice int, anchors binary")
-             .repartition(shuffle_partitions(spark), "slice").mapInArrow(whole_partition(count), "slice int, bits binary"))
+    found = sliced.repartition(shuffle_partitions(spark), "slice").mapInArrow(whole_partition(count), "slice int, bits binary")
     out = np.zeros((1 << bits, 1 << (MAP_BITS - bits - 3)), np.uint8)
     for row in found.collect():
         out[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
     return out.reshape(-1)
 
 
-def _in_map(anchors: np.ndarray, bit_map: np.ndarray) -> np.ndarray:
+def repeated_anchors(documents: DataFrame, w: Windows) -> np.ndarray:
+    """Bit map of the anchors that occur more than once in the whole corpus."""
+    bits = slice_bits(documents.sparkSession)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in text_chunks(batches):
+            units = _units(data, offsets, w.words)
+            anchors, counts = np.unique(_runs(units, Spans(units.values), w).anchor, return_counts=True)
+            part, hashes = slices(np.repeat(anchors, np.minimum(counts, 2)), bits)
+            yield record_batch(slice=part, hashes=hashes)
+
+    return map_of_repeated(documents.sparkSession, documents.select("text").mapInArrow(collect, "slice int, hashes binary"))
+
+
+def in_map(anchors: np.ndarray, bit_map: np.ndarray) -> np.ndarray:
     bit = (anchors >> np.uint64(64 - MAP_BITS)).astype(np.int64)
     return (bit_map[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
 
@@ -167,7 +179,7 @@ def suffixes(texts: DataFrame, w: Windows, bit_map: np.ndarray) -> DataFrame:
             units = _units(data, offsets, w.words)
             spans = Spans(units.values)
             runs = _runs(units, spans, w)
-            runs = _Runs(*(x[_in_map(runs.anchor, shared.value)] for x in runs))
+            runs = _Runs(*(x[in_map(runs.anchor, shared.value)] for x in runs))
             if not len(runs.row):
                 continue
             doc, key = (np.asarray(batch.column(c)) for c in ("doc_id", "text_key"))

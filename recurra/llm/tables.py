@@ -18,8 +18,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def slice_bits(spark: SparkSession) -> int:
-    """Leading bits of a hash that deal rows out: at least four slices for each shuffle partition."""
-    return max(2, (4 * shuffle_partitions(spark) - 1).bit_length())
+    """Leading bits of a hash that deal rows out: at least four slices for each shuffle partition, up to 2**20."""
+    return min(20, max(2, (4 * shuffle_partitions(spark) - 1).bit_length()))
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
