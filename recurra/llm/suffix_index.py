@@ -137,6 +137,26 @@ def remove_repeated_stretches(documents: DataFrame, length: int = 50, batches: i
     return repeats.remove_spans(documents, repeated_stretches(documents, length, batches), words=False)
 
 
+def with_repeated_stretches_cut(documents: DataFrame, length: int = 50, batches: int = 4) -> DataFrame:
+    """``documents`` with what :func:`remove_repeated_stretches` leaves of each ``text``.
+
+    Characters that a cut runs through go as a whole; a null text stays null.
+    ``n_chars``, if there, counts the remaining characters.
+    """
+    names = documents.columns
+    at = names.index("text")
+
+    def decode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            text = pa.array([None if old is None else new.decode("utf-8", "ignore") for old, new in zip(
+                batch.column("_whole").to_pylist(), batch.column("kept").to_pylist(), strict=True)], pa.string())
+            yield pa.RecordBatch.from_arrays([text if i == at else batch.column(c) for i, c in enumerate(names)], names=names)
+
+    cut = remove_repeated_stretches(documents, length, batches).withColumn("_whole", F.when(F.col("text").isNotNull(), True))
+    out = cut.drop("text", "n_units", "n_removed", "n_spans").mapInArrow(decode, documents.schema)
+    return out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in names else out
+
+
 def documents_without_repeated_stretches(spark: SparkSession, source: str) -> DataFrame:
     """Per document: its bytes, how many of them stand in an earlier document in stretches of 50, and a digest of the rest."""
     documents = load_table(spark, source, "documents").select("doc_id", "text")
