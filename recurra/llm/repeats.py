@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from recurra.llm.arrays import BYTE_VALUES, Spans, binary_column, gather_spans, row_chunks, text_buffer, word_spans
+from recurra.llm.arrays import BYTE_VALUES, Spans, binary_column, gather_spans, mix, row_chunks, text_buffer, word_spans
 from recurra.llm.tables import keyed_texts, record_batch, schema_with, shuffle_partitions, slice_bits, text_chunks, whole_partition
 
 # Size of the bit map of repeated anchors, as a power of two: 2**27 bits are 16 MB.
@@ -95,7 +95,7 @@ def _runs(units: _Units, spans: Spans, w: Windows) -> _Runs:
     new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (np.diff(at) != 1)])[:len(at)]
     start = at[new]
     return _Runs(np.searchsorted(units.first, start, side="right") - 1, start,
-                 np.diff(np.r_[new, len(at)]), grams[anchor[new]])
+                 np.diff(np.r_[new, len(at)]), mix(grams[anchor[new]]))  # the smallest hashes are no even hashes
 
 
 def slices(keys: np.ndarray, bits: int) -> tuple[np.ndarray, pa.Array]:
