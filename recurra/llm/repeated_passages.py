@@ -12,12 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm import repeats
-from recurra.llm.tables import keyed_texts, shuffle_partitions, whole_partition
+from recurra.llm.tables import checkpointed, keyed_texts, shuffle_partitions, unpacked, whole_partition
 from recurra.sources.tables import load_table
 
 
@@ -30,18 +29,18 @@ def repeated_passages(documents: DataFrame, length: int = 20) -> DataFrame:
     w = repeats.Windows(words=True, length=length, gram=max(1, length * 3 // 10), across=False)
     bit_map = repeats.repeated_anchors(documents, w)
 
-    def subtrees(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        settled = pc.is_null(rows["text"])
-        yield repeats.settled_spans(rows.filter(settled))
-        rows = repeats.by_place(rows.filter(pc.invert(settled)))
-        if rows.num_rows:
+    def subtrees(group: pa.Table) -> Iterator[pa.RecordBatch]:
+        yield from repeats.settled_spans(group)
+        rows = unpacked(group["rows"])
+        if rows is not None:
+            rows = repeats.by_place(rows)
             hashes, owner, place = repeats.windows_of(rows, w)
             again = np.flatnonzero(repeats.later_windows(rows, hashes, owner, place, w))
             yield repeats.covered(rows, owner[again], place[again], w)
 
-    return (repeats.suffixes(keyed_texts(documents), w, bit_map)
-            .repartition(shuffle_partitions(documents.sparkSession), "slice")
-            .mapInArrow(whole_partition(subtrees), "doc_id long, text_key long, start int, end int"))
+    return checkpointed(repeats.suffixes(keyed_texts(documents), w, bit_map)
+                        .repartition(shuffle_partitions(documents.sparkSession), "slice")
+                        .mapInArrow(whole_partition(subtrees), repeats.SPANS))
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 20) -> DataFrame:

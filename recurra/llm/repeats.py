@@ -28,12 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.llm.arrays import BYTE_VALUES, Spans, binary_column, gather_spans, mix, row_chunks, text_buffer, word_spans
-from recurra.llm.tables import keyed_texts, record_batch, schema_with, shuffle_partitions, slice_bits, text_chunks, whole_partition
+from recurra.llm.tables import packed, record_batch, schema_with, shuffle_partitions, slice_bits, text_chunks, unpacked, whole_partition
 
 # Size of the bit map of repeated anchors, as a power of two: 2**27 bits are 16 MB.
 MAP_BITS = 27
 
-SUFFIXES = ("slice int, doc_id long, text_key long, start int, count int, text binary, level int")
+SPANS = "doc_id long, text_key long, start int, end int"
+# ``rows`` holds packed rows with doc_id, text_key, start, count and text; ``settled`` packed spans.
+SUFFIXES = "slice int, rows binary, settled binary"
 
 
 class Windows(NamedTuple):
@@ -99,21 +101,26 @@ def _runs(units: _Units, spans: Spans, w: Windows) -> _Runs:
 
 
 def slices(keys: np.ndarray, bits: int) -> tuple[np.ndarray, pa.Array]:
-    """Sorted hashes split by their leading ``bits``: the parts' numbers and contents."""
+    """Sorted hashes split by their leading ``bits``: the parts' numbers, and the next 32 bits of each hash."""
     part, first = np.unique((keys >> np.uint64(64 - bits)).astype(np.int32), return_index=True)
-    return part, binary_column(np.ascontiguousarray(keys).view(np.uint8), 8 * np.r_[first, len(keys)])
+    rest = ((keys << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
+    return part, binary_column(rest.view(np.uint8), 4 * np.r_[first, len(keys)])
 
 
-def map_of_repeated(spark: SparkSession, sliced: DataFrame) -> np.ndarray:
-    """Bit map of the hashes that occur more than once in ``sliced`` (``slice``, ``hashes``; see :func:`slices`).
+def map_of(spark: SparkSession, sliced: DataFrame, least: int = 2) -> np.ndarray:
+    """Bit map of the hashes that occur ``least`` times (1 or 2) or more in ``sliced`` (``slice``, ``hashes``; see :func:`slices`).
 
     Its size is fixed, so it is safe to collect and broadcast however many hashes there are.
     """
     bits = slice_bits(spark)
 
     def count(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        hashes = np.sort(text_buffer(rows["hashes"])[0].copy().view(np.uint64))
-        bit = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+        data, offsets = text_buffer(rows["hashes"])
+        part = np.repeat(np.asarray(rows["slice"]).astype(np.uint64), np.diff(offsets) // 4)
+        hashes = np.sort((part << np.uint64(32)) | data.copy().view(np.uint32))
+        if least == 2:
+            hashes = hashes[1:][hashes[1:] == hashes[:-1]]
+        bit = np.unique(hashes >> np.uint64(32 + bits - MAP_BITS)).astype(np.int64)
         part = bit >> (MAP_BITS - bits)
         for s in np.unique(part):
             own = np.zeros(1 << (MAP_BITS - bits), np.uint8)
@@ -138,7 +145,7 @@ def repeated_anchors(documents: DataFrame, w: Windows) -> np.ndarray:
             part, hashes = slices(np.repeat(anchors, np.minimum(counts, 2)), bits)
             yield record_batch(slice=part, hashes=hashes)
 
-    return map_of_repeated(documents.sparkSession, documents.select("text").mapInArrow(collect, "slice int, hashes binary"))
+    return map_of(documents.sparkSession, documents.select("text").mapInArrow(collect, "slice int, hashes binary"))
 
 
 def in_map(anchors: np.ndarray, bit_map: np.ndarray) -> np.ndarray:
@@ -167,7 +174,7 @@ def _later(same: np.ndarray, doc: np.ndarray, start: np.ndarray, across: bool) -
 
 
 def suffixes(texts: DataFrame, w: Windows, bit_map: np.ndarray) -> DataFrame:
-    """The text around each repeated anchor, with its place; settled repeats come as spans without text.
+    """The text around each repeated anchor, with its place, packed by slice; settled repeats come as spans without text.
 
     ``texts`` has ``doc_id`` (not null), ``text`` and ``text_key``.
     """
@@ -175,30 +182,37 @@ def suffixes(texts: DataFrame, w: Windows, bit_map: np.ndarray) -> DataFrame:
     bits, shared = slice_bits(spark), spark.sparkContext.broadcast(bit_map)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_chunks(batches):
-            units = _units(data, offsets, w.words)
-            spans = Spans(units.values)
-            runs = _runs(units, spans, w)
-            runs = _Runs(*(x[in_map(runs.anchor, shared.value)] for x in runs))
-            if not len(runs.row):
-                continue
-            doc, key = (np.asarray(batch.column(c)) for c in ("doc_id", "text_key"))
-            start, end = runs.start - units.first[runs.row], runs.start + runs.count - 1 + w.length
-            order = np.lexsort((start, doc[runs.row]))
-            settled = np.zeros(len(order), bool)
-            settled[order] = _later(spans.hash(runs.start, end)[order], doc[runs.row][order], start[order], w.across)
-            row, first, last = _merged(runs.row[settled], runs.start[settled], end[settled])
-            if len(row):
-                yield record_batch(slice=((first + doc[row]) % (1 << bits)).astype(np.int32), doc_id=doc[row], text_key=key[row],
-                                   start=(first - units.first[row]).astype(np.int32), count=(last - first).astype(np.int32),
-                                   text=pa.nulls(len(row), pa.binary()), level=np.full(len(row), -1, np.int32))
-            row, first, last = runs.row[~settled], runs.start[~settled], end[~settled]
-            if w.words:
-                first, last = units.starts[first], units.ends[last - 1]
-            yield record_batch(slice=(runs.anchor[~settled] >> np.uint64(64 - bits)).astype(np.int32), doc_id=doc[row],
-                               text_key=key[row], start=start[~settled].astype(np.int32),
-                               count=runs.count[~settled].astype(np.int32),
-                               text=binary_column(*gather_spans(data, first, last)), level=np.full(len(row), -1, np.int32))
+        for whole in batches:
+            parts, slice_of, settled = [], [], []
+            for batch, data, offsets in text_chunks([whole]):
+                units = _units(data, offsets, w.words)
+                spans = Spans(units.values)
+                runs = _runs(units, spans, w)
+                runs = _Runs(*(x[in_map(runs.anchor, shared.value)] for x in runs))
+                doc, key = (np.asarray(batch.column(c)) for c in ("doc_id", "text_key"))
+                start, end = runs.start - units.first[runs.row], runs.start + runs.count - 1 + w.length
+                order = np.lexsort((start, doc[runs.row]))
+                again = np.zeros(len(order), bool)
+                again[order] = _later(spans.hash(runs.start, end)[order], doc[runs.row][order], start[order], w.across)
+                row, first, last = _merged(runs.row[again], runs.start[again], end[again])
+                settled.append(span_batch(doc[row], key[row], first - units.first[row], last - units.first[row]))
+                row, first, last = runs.row[~again], runs.start[~again], end[~again]
+                if w.words:
+                    first, last = units.starts[first], units.ends[last - 1]
+                slice_of.append((runs.anchor[~again] >> np.uint64(64 - bits)).astype(np.int32))
+                parts.append(record_batch(doc_id=doc[row], text_key=key[row], start=start[~again].astype(np.int32),
+                                          count=runs.count[~again].astype(np.int32), text=binary_column(*gather_spans(data, first, last))))
+            if parts:
+                settled = pa.Table.from_batches(settled)
+                yield record_batch(slice=np.array([len(settled) % (1 << bits)], np.int32), rows=pa.nulls(1, pa.binary()),
+                                   settled=pa.array([packed(settled)], pa.binary()))
+                part = np.concatenate(slice_of)
+                order = np.argsort(part, kind="stable")
+                rows = pa.Table.from_batches(parts).take(pa.array(order)).combine_chunks()
+                number, first = np.unique(part[order], return_index=True)
+                if len(number):
+                    yield record_batch(slice=number, rows=pa.array([packed(rows.slice(a, b - a)) for a, b in zip(first, np.r_[first[1:], len(part)], strict=True)], pa.binary()),
+                                       settled=pa.nulls(len(number), pa.binary()))
 
     return texts.where("doc_id is not null").mapInArrow(cut, SUFFIXES)
 
@@ -239,9 +253,10 @@ def span_batch(doc: np.ndarray, key: np.ndarray, start: np.ndarray, end: np.ndar
     return record_batch(doc_id=doc, text_key=key, start=start.astype(np.int32), end=end.astype(np.int32))
 
 
-def settled_spans(rows: pa.Table) -> pa.RecordBatch:
-    start = np.asarray(rows["start"])
-    return span_batch(np.asarray(rows["doc_id"]), np.asarray(rows["text_key"]), start, start + np.asarray(rows["count"]))
+def settled_spans(group: pa.Table) -> Iterator[pa.RecordBatch]:
+    settled = unpacked(group["settled"])
+    if settled is not None:
+        yield from settled.to_batches()
 
 
 def remove_spans(documents: DataFrame, spans: DataFrame, words: bool) -> DataFrame:
@@ -258,7 +273,26 @@ def remove_spans(documents: DataFrame, spans: DataFrame, words: bool) -> DataFra
     documents = documents.drop(*added)
     lists = spans.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(
         F.collect_list(F.struct("start", "end")).alias("_spans"))
-    both = documents.join(lists, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left").drop("_doc", "_key")
+    bits = slice_bits(documents.sparkSession)
+    hashed = lambda doc: mix(np.asarray(doc.fill_null(0)).astype(np.int64).view(np.uint64))
+
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part, hashes = slices(np.unique(hashed(batch.column("doc_id"))), bits)
+            yield record_batch(slice=part, hashes=hashes)
+
+    # Documents without spans are finished where they are read; only the others are shuffled.
+    touched = documents.sparkSession.sparkContext.broadcast(
+        map_of(documents.sparkSession, spans.select("doc_id").mapInArrow(ids, "slice int, hashes binary"), least=1))
+
+    def having(spanned: bool) -> DataFrame:
+        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(in_map(hashed(batch.column("doc_id")), touched.value) == spanned))
+        return documents.mapInArrow(select, documents.schema)
+
+    both = having(True).join(lists, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left").drop("_doc", "_key")
+    both = both.unionByName(having(False).withColumn("_spans", F.lit(None).cast(both.schema["_spans"].dataType)))
     names = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans, binary_column, mix, text_buffer, word_spans
 from recurra.llm.components import components
-from recurra.llm.repeats import in_map, map_of_repeated, slices
+from recurra.llm.repeats import in_map, map_of, slices
 from recurra.llm.tables import checkpointed, record_batch, shuffle_partitions, slice_bits, text_chunks, whole_partition
 from recurra.sources.tables import load_table
 
@@ -174,7 +174,7 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summary = checkpointed(texts.mapInArrow(summarise, "doc_id long, size long, key_a long, key_b long, slice int, hashes binary"))
-    repeated = spark.sparkContext.broadcast(map_of_repeated(spark, summary.where("slice is not null").select("slice", "hashes")))
+    repeated = spark.sparkContext.broadcast(map_of(spark, summary.where("slice is not null").select("slice", "hashes")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The sets of documents with a leading n-gram that occurs elsewhere."""

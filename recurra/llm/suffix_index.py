@@ -1,9 +1,8 @@
 """Removing stretches of bytes that occur in an earlier document, with an index that grows by merging.
 
-The index is a family of sorted arrays of suffixes, each suffix cut to the
-match length and held by its hash.  A new batch of documents gets its own
-array, which is scanned against every existing level as two sorted arrays
-merge, and then joins the family: as long as a level of the same rank exists,
+The index is a family of sorted arrays of suffixes, each cut where no further
+match can start.  A new batch of documents gets its own array, which is scanned
+for long matches against every existing level, and then joins the family: as long as a level of the same rank exists,
 the two merge into one of the next rank.  A family of n batches has at most
 log2(n) + 1 levels, and every suffix is merged as many times at most.
 
@@ -22,11 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm import repeats
-from recurra.llm.arrays import text_buffer
-from recurra.llm.tables import checkpointed, keyed_texts, record_batch, shuffle_partitions, slice_bits, whole_partition
+from recurra.llm.tables import checkpointed, keyed_texts, packed, record_batch, shuffle_partitions, unpacked, whole_partition
 from recurra.sources.tables import load_table
 
-_OUT = "doc_id long, text_key long, start int, end int, slice int, level int, hashes binary"
+_OUT = repeats.SPANS + ", slice int, level int, suffixes binary"
 
 
 def _contains(level: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -53,58 +51,54 @@ class SuffixIndex:
         rank = 0
         while keep and rank in self.levels:
             rank += 1
-        merged = set(range(rank))
 
         def scan(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             for part in pc.unique(rows["slice"]).to_pylist():
                 yield from scan_part(part, rows.filter(pc.equal(rows["slice"], part)))
 
-        def scan_part(part: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            old = rows.filter(pc.greater_equal(rows["level"], 0))
-            levels = {rank: text_buffer(old["text"].slice(i, 1))[0].copy().view(np.uint64)
-                      for i, rank in enumerate(old["level"].to_pylist())}
-            new = rows.filter(pc.less(rows["level"], 0))
-            settled = pc.is_null(new["text"])
-            yield _spans(repeats.settled_spans(new.filter(settled)))
-            new = repeats.by_place(new.filter(pc.invert(settled)))
-            own = np.zeros(0, np.uint64)
-            if new.num_rows:
+        def scan_part(part: int, group: pa.Table) -> Iterator[pa.RecordBatch]:
+            for spans in repeats.settled_spans(group):
+                yield _spans(spans)
+            levels = {level: unpacked(group["suffixes"].slice(i, 1)) for i, level in enumerate(group["level"].to_pylist()) if level is not None}
+            new, fresh = unpacked(group["rows"]), []
+            if new is not None:
+                new = repeats.by_place(new)
                 hashes, owner, place = repeats.windows_of(new, w)
                 again = repeats.later_windows(new, hashes, owner, place, w)
                 for level in levels.values():
-                    again |= _contains(level, hashes)
-                own = hashes[~again]
+                    again |= _contains(np.sort(repeats.windows_of(level, w)[0]), hashes)
+                fresh = [new.select(["text", "count"]).take(pa.array(np.unique(owner[~again])))]
                 again = np.flatnonzero(again)
                 yield _spans(repeats.covered(new, owner[again], place[again], w))
-            if keep:
-                array = np.unique(np.concatenate([own, *(levels[k] for k in levels if k in merged)]))
-                yield _level(part, rank, array)
+            merged = pa.concat_tables([*fresh, *(level for k, level in levels.items() if k < rank)]) if keep and (fresh or levels) else None
+            if merged is not None and merged.num_rows:
+                yield _level(part, rank, merged.group_by(["text", "count"]).aggregate([]).sort_by("text"))
 
-        rows = repeats.suffixes(keyed_texts(documents), w, self._map)
+        rows = repeats.suffixes(keyed_texts(documents), w, self._map).withColumns(
+            {"level": F.lit(None).cast("int"), "suffixes": F.lit(None).cast("binary")})
         for level in self.levels.values():
-            rows = rows.unionByName(level)
+            rows = rows.unionByName(level, allowMissingColumns=True)
         out = checkpointed(rows.repartition(shuffle_partitions(documents.sparkSession), "slice")
                            .mapInArrow(whole_partition(scan), _OUT))
         if keep:
-            self.levels = {k: level for k, level in self.levels.items() if k not in merged}
-            self.levels[rank] = out.where("hashes is not null").select(
-                "slice", "doc_id", "text_key", "start", F.lit(0).alias("count"), F.col("hashes").alias("text"), "level")
-        return out.where("hashes is null").select("doc_id", "text_key", "start", "end")
+            self.levels = {k: level for k, level in self.levels.items() if k > rank}
+            self.levels[rank] = out.where("suffixes is not null").select("slice", "level", "suffixes")
+        return out.where("suffixes is null").select("doc_id", "text_key", "start", "end")
 
 
 def _spans(spans: pa.RecordBatch) -> pa.RecordBatch:
     n = spans.num_rows
     return record_batch(**{c: spans.column(c) for c in spans.schema.names}, slice=pa.nulls(n, pa.int32()),
-                        level=pa.nulls(n, pa.int32()), hashes=pa.nulls(n, pa.binary()))
+                        level=pa.nulls(n, pa.int32()), suffixes=pa.nulls(n, pa.binary()))
 
 
-def _level(part: int, rank: int, hashes: np.ndarray) -> pa.RecordBatch:
-    one = {"doc_id": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "end": pa.int32()}
-    return record_batch(**{c: pa.nulls(1, kind) for c, kind in one.items()}, slice=np.array([part], np.int32),
-                        level=np.array([rank], np.int32), hashes=pa.array([hashes.tobytes()], pa.binary()))
+def _level(part: int, rank: int, suffixes: pa.Table) -> pa.RecordBatch:
+    none = {"doc_id": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "end": pa.int32()}
+    return record_batch(**{c: pa.nulls(1, kind) for c, kind in none.items()}, slice=np.array([part], np.int32),
+                        level=np.array([rank], np.int32), suffixes=pa.array([packed(suffixes)], pa.binary()))
 
 
-def repeated_stretches(documents: DataFrame, length: int = 50, batches: int = 4) -> DataFrame:
+def repeated_stretches(documents: DataFrame, length: int = 50, batches: int = 2) -> DataFrame:
     """Spans of bytes (``doc_id``, ``text_key``, ``start``, ``end``) whose every ``length``-byte window also
     starts in a document with a smaller id.
 
@@ -128,7 +122,7 @@ def repeated_stretches(documents: DataFrame, length: int = 50, batches: int = 4)
     return spans
 
 
-def remove_repeated_stretches(documents: DataFrame, length: int = 50, batches: int = 4) -> DataFrame:
+def remove_repeated_stretches(documents: DataFrame, length: int = 50, batches: int = 2) -> DataFrame:
     """Each document without the bytes that stand in a ``length``-byte stretch of an earlier document.
 
     Texts are taken as UTF-8; a null text is empty, and a row without an id stays
@@ -137,7 +131,7 @@ def remove_repeated_stretches(documents: DataFrame, length: int = 50, batches: i
     return repeats.remove_spans(documents, repeated_stretches(documents, length, batches), words=False)
 
 
-def with_repeated_stretches_cut(documents: DataFrame, length: int = 50, batches: int = 4) -> DataFrame:
+def with_repeated_stretches_cut(documents: DataFrame, length: int = 50, batches: int = 2) -> DataFrame:
     """``documents`` with what :func:`remove_repeated_stretches` leaves of each ``text``.
 
     Characters that a cut runs through go as a whole; a null text stays null.

@@ -70,3 +70,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def schema_with(df: DataFrame, added: str) -> StructType:
     """The schema of ``df`` followed by the fields ``added`` (``name type, ...``)."""
     return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
+
+
+_COMPRESSED = pa.ipc.IpcWriteOptions(compression="zstd")
+
+
+def packed(rows: pa.Table) -> bytes:
+    """``rows`` as one compressed value, which shuffles in a fraction of their size."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=_COMPRESSED) as out:
+        out.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(column: pa.ChunkedArray) -> pa.Table | None:
+    """The rows of all values made by :func:`packed`; none if there is no value."""
+    tables = [pa.ipc.open_stream(value.as_buffer()).read_all() for value in column if value.is_valid]
+    return pa.concat_tables(tables) if tables else None
