@@ -90,6 +90,20 @@ def _prefix(size: np.ndarray, percent: int) -> np.ndarray:
     return size - -(-percent * size // 100) + 1
 
 
+# One more leading n-gram in common is asked of documents for so many n-grams they have.
+_STEP = 20
+
+
+def _longer_prefix(size: np.ndarray, percent: int) -> np.ndarray:
+    """Leading n-grams among which similar sets have several in common, the more the larger they are."""
+    return np.minimum(size, _prefix(size, percent) + size // _STEP)
+
+
+def _shared_in_prefix(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many n-grams of its longer prefix a set shares with that of any similar one, which may be smaller, at least."""
+    return 1 + -(-percent * size // 100) // _STEP
+
+
 def _subtree_pairs(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of documents under each n-gram that may be similar.
 
@@ -162,7 +176,7 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
             # Copies within the chunk count once.
             _, once = np.unique(np.stack(keys, 1), axis=0, return_index=True)
             once = once[size[once] > 0]
-            leading = _prefix(size[once], percent)
+            leading = _longer_prefix(size[once], percent)
             at = np.repeat(sets.first[once], leading) + np.arange(leading.sum()) - np.repeat(np.cumsum(leading) - leading, leading)
             part, hashes = slices(np.sort(mix(sets.grams[at])), bits)
             rows, parts = batch.num_rows, len(part)
@@ -177,14 +191,14 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
     repeated = spark.sparkContext.broadcast(map_of(spark, summary.where("slice is not null").select("slice", "hashes")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sets of documents with a leading n-gram that occurs elsewhere."""
+        """The sets of documents with enough leading n-grams that occur elsewhere."""
         for batch, data, offsets in text_chunks(batches):
             sets = _sets(data, offsets, n, ranks.value)
             size = np.diff(sets.first)
             row = np.repeat(np.arange(len(size)), size)
-            shared = (np.arange(len(row)) - sets.first[row] < _prefix(size, percent)[row])
+            shared = np.arange(len(row)) - sets.first[row] < _longer_prefix(size, percent)[row]
             shared[shared] = in_map(mix(sets.grams[shared]), repeated.value)
-            some = np.unique(row[shared])
+            some = np.flatnonzero((size > 0) & (np.bincount(row[shared], minlength=len(size)) >= _shared_in_prefix(size, percent)))
             if len(some):
                 kept = np.isin(row, some)
                 first = np.r_[0, np.cumsum(size[some])]
