@@ -134,6 +134,33 @@ def map_of(spark: SparkSession, sliced: DataFrame, least: int = 2) -> np.ndarray
     return out.reshape(-1)
 
 
+def _id_hashes(ids: pa.Array) -> np.ndarray:
+    return mix(np.asarray(ids.fill_null(0)).astype(np.int64).view(np.uint64))
+
+
+def map_of_ids(ids: DataFrame) -> np.ndarray:
+    """Bit map of the values in the one column of ``ids``."""
+    bits, name = slice_bits(ids.sparkSession), ids.columns[0]
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part, hashes = slices(np.unique(_id_hashes(batch.column(name))), bits)
+            yield record_batch(slice=part, hashes=hashes)
+
+    return map_of(ids.sparkSession, ids.mapInArrow(collect, "slice int, hashes binary"), least=1)
+
+
+def with_ids(rows: DataFrame, column: str, bit_map: np.ndarray, present: bool = True) -> DataFrame:
+    """The ``rows`` whose ``column`` is in the map of ids (a few others may pass too), or those that surely aren't."""
+    shared = rows.sparkSession.sparkContext.broadcast(bit_map)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_map(_id_hashes(batch.column(column)), shared.value) == present))
+
+    return rows.mapInArrow(select, rows.schema)
+
+
 def repeated_anchors(documents: DataFrame, w: Windows) -> np.ndarray:
     """Bit map of the anchors that occur more than once in the whole corpus."""
     bits = slice_bits(documents.sparkSession)
@@ -273,26 +300,11 @@ def remove_spans(documents: DataFrame, spans: DataFrame, words: bool) -> DataFra
     documents = documents.drop(*added)
     lists = spans.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(
         F.collect_list(F.struct("start", "end")).alias("_spans"))
-    bits = slice_bits(documents.sparkSession)
-    hashed = lambda doc: mix(np.asarray(doc.fill_null(0)).astype(np.int64).view(np.uint64))
-
-    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part, hashes = slices(np.unique(hashed(batch.column("doc_id"))), bits)
-            yield record_batch(slice=part, hashes=hashes)
-
     # Documents without spans are finished where they are read; only the others are shuffled.
-    touched = documents.sparkSession.sparkContext.broadcast(
-        map_of(documents.sparkSession, spans.select("doc_id").mapInArrow(ids, "slice int, hashes binary"), least=1))
-
-    def having(spanned: bool) -> DataFrame:
-        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(in_map(hashed(batch.column("doc_id")), touched.value) == spanned))
-        return documents.mapInArrow(select, documents.schema)
-
-    both = having(True).join(lists, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left").drop("_doc", "_key")
-    both = both.unionByName(having(False).withColumn("_spans", F.lit(None).cast(both.schema["_spans"].dataType)))
+    touched = map_of_ids(spans.select("doc_id"))
+    both = with_ids(documents, "doc_id", touched).join(
+        lists, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_key")), "left").drop("_doc", "_key")
+    both = both.unionByName(with_ids(documents, "doc_id", touched, False).withColumn("_spans", F.lit(None).cast(both.schema["_spans"].dataType)))
     names = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans, binary_column, mix, text_buffer, word_spans
 from recurra.llm.components import components
-from recurra.llm.repeats import in_map, map_of, slices
+from recurra.llm.repeats import in_map, map_of, map_of_ids, slices, with_ids
 from recurra.llm.tables import checkpointed, record_batch, shuffle_partitions, slice_bits, text_chunks, whole_partition
 from recurra.sources.tables import load_table
 
@@ -148,9 +148,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep[i] = 100 * common >= percent * (len(one) + len(other) - common)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    one = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"))
-    other = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(compare, "a long, b long")
+    # Sets are large, so only those that a pair names are shuffled.
+    one = with_ids(sets, "set_id", map_of_ids(pairs.select("a"))).withColumnsRenamed({"set_id": "a", "grams": "grams_a"})
+    other = with_ids(sets, "set_id", map_of_ids(pairs.select("b"))).withColumnsRenamed({"set_id": "b", "grams": "grams_b"})
+    return checkpointed(pairs.join(one, "a").join(other, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(compare, "a long, b long"))
 
 
 def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
@@ -190,6 +191,9 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
     summary = checkpointed(texts.mapInArrow(summarise, "doc_id long, size long, key_a long, key_b long, slice int, hashes binary"))
     repeated = spark.sparkContext.broadcast(map_of(spark, summary.where("slice is not null").select("slice", "hashes")))
 
+    members = summary.where("size > 0 and doc_id is not null").select("doc_id", "key_a", "key_b")
+    named = checkpointed(members.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("b")))
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The sets of documents with enough leading n-grams that occur elsewhere."""
         for batch, data, offsets in text_chunks(batches):
@@ -198,17 +202,13 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
             row = np.repeat(np.arange(len(size)), size)
             shared = np.arange(len(row)) - sets.first[row] < _longer_prefix(size, percent)[row]
             shared[shared] = in_map(mix(sets.grams[shared]), repeated.value)
-            some = np.flatnonzero((size > 0) & (np.bincount(row[shared], minlength=len(size)) >= _shared_in_prefix(size, percent)))
-            if len(some):
-                kept = np.isin(row, some)
-                first = np.r_[0, np.cumsum(size[some])]
-                sums = [np.add.reduceat(mix(sets.grams[kept] ^ np.uint64(salt)), first[:-1]).view(np.int64) for salt in (0, 0x5BD1E995)]
-                yield record_batch(doc_id=batch.column("doc_id").take(pa.array(some)), key_a=sums[0], key_b=sums[1],
-                                   grams=binary_column(sets.grams[kept].view(np.uint8), 8 * first))
-
-    # Equal sets are one node, named by the smallest id that has it.
-    sets = checkpointed(texts.where("doc_id is not null").mapInArrow(collect, "doc_id long, key_a long, key_b long, grams binary")
-                        .groupBy("key_a", "key_b").agg(F.min("doc_id").alias("set_id"), F.first("grams").alias("grams")))
+            some = (size > 0) & (np.bincount(row[shared], minlength=len(size)) >= _shared_in_prefix(size, percent))
+            yield record_batch(set_id=batch.column("doc_id").filter(pa.array(some)),
+                               grams=binary_column(sets.grams[some[row]].view(np.uint8), 8 * np.r_[0, np.cumsum(size[some])]))
+
+    # Of equal sets, the one with the smallest id stands for all.
+    first = with_ids(texts.where("doc_id is not null"), "doc_id", map_of_ids(named.select("b")))
+    sets = checkpointed(first.mapInArrow(collect, "set_id long, grams binary"))
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per set and leading n-gram that occurs elsewhere."""
@@ -226,21 +226,17 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
                 yield record_batch(gram=grams[own].view(np.int64), set_id=np.asarray(batch.column("set_id"))[row[own]], size=size[row[own]],
                                    place=place[own], bins=binary_column(bins[row[own]].reshape(-1), BINS * np.arange(len(own) + 1)))
 
-    branches = sets.select("set_id", "grams").mapInArrow(branch, "gram long, set_id long, size long, place long, bins binary")
+    branches = sets.mapInArrow(branch, "gram long, set_id long, size long, place long, bins binary")
 
     def pairs_of(rows: DataFrame) -> DataFrame:
-        pairs = rows.repartition(shuffle_partitions(spark), "gram").mapInArrow(
+        return rows.repartition(shuffle_partitions(spark), "gram").mapInArrow(
             whole_partition(lambda table: _subtree_pairs(table, percent)), "a long, b long")
-        return checkpointed(_similar(pairs.distinct(), sets, percent))
 
-    links = pairs_of(branches)
-    # Documents tie equal ids and equal sets together as well.
-    members = summary.where("size > 0 and doc_id is not null").select("doc_id", "key_a", "key_b")
-    named = members.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("b"))
+    links = _similar(checkpointed(pairs_of(branches).groupBy("b").agg(F.min("a").alias("a"))), sets, percent)
     copies = members.join(named, ["key_a", "key_b"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     found = components(links)
     rest = branches.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    found = components(links.unionByName(pairs_of(rest)).unionByName(copies))
+    found = components(links.unionByName(_similar(checkpointed(pairs_of(rest).distinct()), sets, percent)).unionByName(copies))
     return summary.where("slice is null").join(found, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
