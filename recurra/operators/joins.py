@@ -37,15 +37,14 @@ _SALT_L, _SALT_R = "__salt_l", "__salt_r"
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    table.  It is meant for dimension tables only.
+    Every task counts its own rows and sends one number, so no rows move.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def fits_broadcast_each(frames: dict[str, DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, bool]:
-    """:func:`fits_broadcast` for several tables in one Spark job (each counted up to ``max_rows + 1``)."""
-    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("_table")) for name, df in frames.items()]
+    """:func:`fits_broadcast` for several tables in one Spark job."""
+    parts = [df.select(F.lit(name).alias("_table")) for name, df in frames.items()]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Labels of the monthly revenue bridge metrics, in report order, with the
@@ -88,8 +88,12 @@ def sum_by_period_category(df: DataFrame, period: str = "period_start_date",
 
 
 def order_by_period(df: DataFrame) -> DataFrame:
-    """Ascending period, then category: an optional last step for display."""
-    return df.orderBy("period_start_date", "category")
+    """Report order, for display: ascending period, then category, with ``position`` from 1 as first column.
+
+    Meant for summaries of a few rows per month, which one task numbers.
+    """
+    place = F.row_number().over(Window.orderBy("period_start_date", "category"))
+    return df.select(place.alias("position"), *df.columns).orderBy("position")
 
 
 def stack_periods(current: DataFrame, prior: DataFrame) -> DataFrame:

@@ -88,14 +88,15 @@ def recurring_revenue_forecast(spark: SparkSession, source: str, horizon: int =
     ).distinct()
     months = subsidiaries.select("subsidiary_id", F.explode(F.sequence(
         first_month, last_forecast, F.expr("INTERVAL 1 MONTH"))).alias("period_start_date"))
-    grid = (months.join(run_rate.select("subsidiary_id", "run_rate_amount"), "subsidiary_id", "left")
-            .join(scheduled, ["subsidiary_id", "period_start_date"], "left")
+    # Revenue without a subsidiary is a group of its own, so NULLs match.
+    rate = run_rate.select(F.col("subsidiary_id").alias("_rate_of"), "run_rate_amount")
+    due = scheduled.select(F.col("subsidiary_id").alias("_due_to"), F.col("period_start_date").alias("_due_in"), "scheduled_amount")
+    grid = (months.join(rate, F.col("subsidiary_id").eqNullSafe(F.col("_rate_of")), "left")
+            .join(due, F.col("subsidiary_id").eqNullSafe(F.col("_due_to")) & (F.col("period_start_date") == F.col("_due_in")), "left")
             .withColumns({"scheduled_amount": F.coalesce("scheduled_amount", F.lit(0).cast(MONEY_SUM)),
                           "run_rate_amount": F.coalesce("run_rate_amount", F.lit(0).cast(MONEY_SUM))}))
-    first = grid.groupBy("subsidiary_id").agg(
-        F.min_by("scheduled_amount", "period_start_date").alias("first_scheduled"))
-    grid = grid.join(first, "subsidiary_id", "left")
-    gap = F.greatest(F.col("run_rate_amount") - F.col("first_scheduled"), F.lit(0).cast(MONEY_SUM))
+    # Contracts that expire are taken to renew: what a month's schedule lacks to the run rate is filled up.
+    gap = F.greatest(F.col("run_rate_amount") - F.col("scheduled_amount"), F.lit(0).cast(MONEY_SUM))
     return grid.select("subsidiary_id", "period_start_date", "scheduled_amount", "run_rate_amount",
                        (F.col("scheduled_amount") + gap).cast(MONEY_SUM).alias("forecast_amount"))
 

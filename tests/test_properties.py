@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
 import math
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,6 +142,26 @@ def test_walk_pointers_statuses(spark):
 
 
 # ---------------------------------------------------------- MRR and models
+def test_copies_are_drawn_as_separate_rows(spark):
+    rows = spark.createDataFrame([("s", "copy")] * 500 + [("s", f"row {i}") for i in range(500)], "stratum string, value string")
+    drawn = [stratified_sample(rows, "stratum", ["value"], 0.02, seed).where("value = 'copy'").count() for seed in range(8)]
+    assert 50 <= sum(drawn) <= 110 and max(drawn) < 20  # 80 are due in all
+
+
+def test_bridge_and_cohorts_by_hand(spark):
+    month = lambda m: dt.date(2024, m, 1)
+    paid = [(1, 1, 10), (1, 2, 15), (1, 3, 5), (2, 1, 7), (2, 3, 7), (None, 2, 4), (None, 4, 4), (3, 4, 1)]
+    moves = mrr.mrr_movements(spark.createDataFrame([(c, month(m), Decimal(v)) for c, m, v in paid],
+                                                    "customer_id long, period_start_date date, mrr decimal(28,2)"))
+    got = {(r.customer_id, r.period_start_date.month): tuple(map(int, r[2:])) for r in moves.collect()}
+    assert got == {(1, 1): (0, 10, 0, 0, 0, 10), (1, 2): (10, 0, 5, 0, 0, 15), (1, 3): (15, 0, 0, -10, 0, 5), (1, 4): (5, 0, 0, 0, -5, 0),
+                   (2, 1): (0, 7, 0, 0, 0, 7), (2, 2): (7, 0, 0, 0, -7, 0), (2, 3): (0, 7, 0, 0, 0, 7), (2, 4): (7, 0, 0, 0, -7, 0),
+                   (None, 2): (0, 4, 0, 0, 0, 4), (None, 3): (4, 0, 0, 0, -4, 0), (None, 4): (0, 4, 0, 0, 0, 4), (3, 4): (0, 1, 0, 0, 0, 1)}
+    cohorts = {(r.cohort_month.month, r.months_since): tuple(map(int, r[2:6])) for r in mrr.retention_cohorts(moves).collect()}
+    assert cohorts == {(1, 0): (2, 2, 17, 17), (1, 1): (2, 1, 17, 15), (1, 2): (2, 2, 17, 12), (1, 3): (2, 0, 17, 0),
+                       (2, 0): (1, 1, 4, 4), (2, 1): (1, 0, 4, 0), (2, 2): (1, 1, 4, 4), (4, 0): (1, 1, 1, 1)}
+
+
 def test_mrr_bridge_balances(spark, tiny):
     rows = mrr.customer_mrr_movements(spark, tiny).collect()
     assert rows
@@ -339,3 +362,11 @@ def test_size_checks_count_each_table_up_to_the_limit(spark):
     assert fits_broadcast_each({"small": small, "large": large, "empty": spark.range(0)}, max_rows=10) == {
         "small": True, "large": False, "empty": True}
     assert fits_broadcast(small, 5) and not fits_broadcast(small, 4)
+
+
+def test_strict_detail_fails_whatever_is_read(spark, tiny):
+    tables = AccountingTables.load(spark, tiny)
+    broken = dataclasses.replace(tables, rev_elements=tables.rev_elements.withColumn("reference_id", F.lit("SalesOrd_none")))
+    with pytest.raises(Exception, match="names no source order"):
+        detail.recurring_revenue_detail_frame(broken).count()
+    assert detail.recurring_revenue_detail_frame(broken, strict=False).count() == detail.recurring_revenue_detail_frame(tables).count()
