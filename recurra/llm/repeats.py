@@ -161,6 +161,13 @@ def with_ids(rows: DataFrame, column: str, bit_map: np.ndarray, present: bool =
     return rows.mapInArrow(select, rows.schema)
 
 
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` except those whose ``doc_id`` is in ``ids``; only rows that may be among them are shuffled."""
+    bit_map = map_of_ids(ids.select("doc_id"))
+    checked = with_ids(documents, "doc_id", bit_map).join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
+    return with_ids(documents, "doc_id", bit_map, False).unionByName(checked)
+
+
 def repeated_anchors(documents: DataFrame, w: Windows) -> np.ndarray:
     """Bit map of the anchors that occur more than once in the whole corpus."""
     bits = slice_bits(documents.sparkSession)

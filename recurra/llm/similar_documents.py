@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans, binary_column, mix, text_buffer, word_spans
 from recurra.llm.components import components
-from recurra.llm.repeats import in_map, map_of, map_of_ids, slices, with_ids
+from recurra.llm.repeats import in_map, map_of, map_of_ids, slices, with_ids, without_ids
 from recurra.llm.tables import checkpointed, record_batch, shuffle_partitions, slice_bits, text_chunks, whole_partition
 from recurra.sources.tables import load_table
 
@@ -243,8 +243,7 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
 
 def one_of_each_group(documents: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     """``documents`` with only the smallest id of each group of similar ones; rows without an id stay."""
-    groups = similar_documents(documents, n, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(groups, "doc_id", "left_anti")
+    return without_ids(documents, checkpointed(similar_documents(documents, n, percent).where("doc_id <> component_id").select("doc_id")))
 
 
 def document_groups(spark: SparkSession, source: str) -> DataFrame:

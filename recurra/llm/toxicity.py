@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans, row_chunks, text_buffer
+from recurra.llm.repeats import without_ids
 from recurra.llm.tables import checkpointed, record_batch, text_chunks
 from recurra.sources.tables import load_table
 
@@ -212,8 +213,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_toxic_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those that score 0.5 or more; rows without an id stay."""
-    toxic = toxicity_scores(documents, labels).where("score >= 0.5 and doc_id is not null").select("doc_id").distinct()
-    return documents.join(toxic, "doc_id", "left_anti")
+    return without_ids(documents, checkpointed(toxicity_scores(documents, labels).where("score >= 0.5 and doc_id is not null").select("doc_id")))
 
 
 def scored_documents(spark: SparkSession, source: str) -> DataFrame:
