@@ -5,12 +5,12 @@ a path in a prefix tree.  Two similar documents differ in few n-grams, so their
 paths share one within their first steps; each n-gram met there is the root of a subtree
 in which the documents below it are compared.  Pairs leave a subtree only if
 what remains of both paths is long enough to reach the similarity, and if their
-n-grams spread alike over a few bins (every difference between bins is a
-difference between the sets, so no true pair is lost).  Those that are left are
-compared in full.
+sketches are alike.  A sketch counts n-grams per bin and keeps whether each count is odd: every
+bin that differs is a difference between the sets, so no true pair is lost.
+Those that are left are compared in full.
 
 Very large groups of near copies would still give a pair for any two of them.
-So the first round compares each document with one other of its subtree,
+So the first round compares each document with one other of its subtrees,
 and the second only documents that are not in one component by then.
 """
 
@@ -24,16 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans, binary_column, mix, text_buffer, word_spans
+from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans, binary_column, gather_spans, mix, text_buffer, word_spans
 from recurra.llm.components import components
 from recurra.llm.repeats import in_map, map_of, map_of_ids, slices, with_ids, without_ids
-from recurra.llm.tables import checkpointed, record_batch, shuffle_partitions, slice_bits, text_chunks, whole_partition
+from recurra.llm.tables import checkpointed, record_batch, schema_with, shuffle_partitions, slice_bits, text_chunks, whole_partition
 from recurra.sources.tables import load_table
 
 # Counters for n-gram frequencies, as a power of two.  They only guide the order, so clashes cost time at most.
 COUNTER_BITS = 20
 _PART_BITS = 14
-BINS = 64
+# Sketches have 8 words of 64 bins, and twice as many up to this number of times for larger sets.
+_SKETCH_WORDS, _DOUBLINGS = 8, 3
 
 
 class _Sets(NamedTuple):
@@ -104,19 +105,59 @@ def _shared_in_prefix(size: np.ndarray, percent: int) -> np.ndarray:
     return 1 + -(-percent * size // 100) // _STEP
 
 
+def _sketches(grams: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each set's sketch, and each set's first word (one more at the end)."""
+    words = _SKETCH_WORDS << np.searchsorted(64 * _SKETCH_WORDS << np.arange(_DOUBLINGS), size, side="left")
+    first = np.r_[0, np.cumsum(words)]
+    bins = mix(grams) % np.repeat(64 * words, size).astype(np.uint64)
+    out = np.zeros(first[-1], np.uint64)
+    np.bitwise_xor.at(out, np.repeat(first[:-1], size) + (bins >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bins & np.uint64(63)))
+    return out, first
+
+
+class _Distances:
+    """Lower bounds for how many n-grams two sets of similar size don't share."""
+
+    def __init__(self, words: np.ndarray, first: np.ndarray) -> None:
+        self._length = np.diff(first)
+        self._place = np.zeros((_DOUBLINGS + 1, len(self._length)), np.int32)
+        self._equal = []
+        for k in range(_DOUBLINGS + 1):
+            width = _SKETCH_WORDS << k
+            own, longer = (np.flatnonzero(self._length == n) for n in (width, 2 * width))
+            self._place[k, np.r_[own, longer]] = np.arange(len(own) + len(longer))
+            # Halves laid over each other give the sketch of half the length.
+            halves = words[first[longer][:, None] + np.arange(2 * width)].reshape(-1, 2, width)
+            self._equal.append(np.r_[words[first[own][:, None] + np.arange(width)], halves[:, 0] ^ halves[:, 1]])
+
+    def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        width, out = np.minimum(self._length[a], self._length[b]), np.zeros(len(a), np.int64)
+        for k in range(_DOUBLINGS + 1):
+            at = np.flatnonzero(width == _SKETCH_WORDS << k)
+            if len(at):
+                one, other = (self._equal[k][self._place[k, x[at]]] for x in (a, b))
+                out[at] = np.bitwise_count(one ^ other).sum(1, dtype=np.int64)
+        return out
+
+
 def _subtree_pairs(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of documents under each n-gram that may be similar.
 
-    Without components, each document comes with the first one of its subtree that
-    it may resemble; with them, with all of other components.
+    Without components, each document comes with the first one that it may
+    resemble, or with itself if that one comes later; with them, with all of other components.
     """
     every = "component" in rows.column_names
-    rows = rows.sort_by([("gram", "ascending"), ("set_id", "ascending")])
-    gram, node, size, place = (np.asarray(rows[c]) for c in ("gram", "set_id", "size", "place"))
-    bins = text_buffer(rows["bins"])[0].reshape(-1, BINS)
-    component = np.asarray(rows["component"]) if every else node
+    node, sizes = np.asarray(rows["set_id"]), np.asarray(rows["size"])
+    gram, first = text_buffer(rows["grams"])
+    gram, place = gram.copy().view(np.uint64), text_buffer(rows["places"])[0].copy().view(np.int32)
+    words, first_word = text_buffer(rows["sketch"])
+    apart = _Distances(words.copy().view(np.uint64), first_word // 8)
+    row = np.repeat(np.arange(len(node)), np.diff(first) // 8)
+    order = np.lexsort((node[row], gram))
+    gram, place, row = gram[order], place[order], row[order]
+    size, component = sizes[row], (np.asarray(rows["component"]) if every else node)[row]
     end = np.searchsorted(gram, gram, side="right")
-    partner = np.full(len(gram), -1)
+    partner = np.full(len(node), np.iinfo(np.int64).max)
     at, step = np.arange(len(gram)), 1
     while len(at := at[at + step < end[at]]):
         a, b = at, at + step
@@ -124,15 +165,17 @@ def _subtree_pairs(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         needed = -(-percent * (size[a] + size[b]) // (100 + percent))  # n-grams in common, at least
         may = (component[a] != component[b]) & (few >= needed) & (np.minimum(size[a] - place[a], size[b] - place[b]) >= needed - np.minimum(place[a], place[b]))
         a, b, needed = a[may], b[may], needed[may]
-        apart = np.abs(bins[a].astype(np.int16) - bins[b]).sum(1)
-        may = apart <= size[a] + size[b] - 2 * needed
-        if every and may.any():
-            yield record_batch(a=node[a[may]], b=node[b[may]])
-        partner[b[may]] = a[may]
+        may = apart(row[a], row[b]) <= size[a] + size[b] - 2 * needed
+        a, b = row[a[may]], row[b[may]]
+        if not every:
+            np.minimum.at(partner, a, node[a])
+            np.minimum.at(partner, b, node[a])
+        elif len(a):
+            yield record_batch(a=node[a], b=node[b])
         step += 1
     if not every:
-        found = np.flatnonzero(partner >= 0)
-        yield record_batch(a=node[partner[found]], b=node[found])
+        found = partner <= node
+        yield record_batch(a=partner[found], b=node[found])
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,31 +254,44 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
     sets = checkpointed(first.mapInArrow(collect, "set_id long, grams binary"))
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per set and leading n-gram that occurs elsewhere."""
+        """The leading n-grams of each set that occur elsewhere, in a row for each slice of n-grams."""
         for batch in batches:
             data, offsets = text_buffer(batch.column("grams"))
             grams, first = data.copy().view(np.uint64), offsets // 8
             size = np.diff(first)
             row = np.repeat(np.arange(len(size)), size)
             place = np.arange(len(row)) - first[row]
-            bins = np.bincount(row * BINS + (mix(grams) % np.uint64(BINS)).astype(np.int64), minlength=len(size) * BINS)
-            bins = np.minimum(bins, 255).astype(np.uint8).reshape(-1, BINS)
+            words, first_word = _sketches(grams, size)
             at = np.flatnonzero(place < _prefix(size, percent)[row])
             at = at[in_map(mix(grams[at]), repeated.value)]
-            for own in np.array_split(at, len(at) // 100_000 + 1):
-                yield record_batch(gram=grams[own].view(np.int64), set_id=np.asarray(batch.column("set_id"))[row[own]], size=size[row[own]],
-                                   place=place[own], bins=binary_column(bins[row[own]].reshape(-1), BINS * np.arange(len(own) + 1)))
-
-    branches = sets.mapInArrow(branch, "gram long, set_id long, size long, place long, bins binary")
-
-    def pairs_of(rows: DataFrame) -> DataFrame:
-        return rows.repartition(shuffle_partitions(spark), "gram").mapInArrow(
+            part = (mix(grams[at]) >> np.uint64(64 - bits)).astype(np.int32)
+            order = np.lexsort((part, row[at]))
+            at, part = at[order], part[order]
+            new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (row[at][1:] != row[at][:-1])][:len(at)])
+            last = np.r_[new[1:], len(at)][:len(new)]
+            for own in np.array_split(np.arange(len(new)), len(new) // 50_000 + 1):
+                if len(own):
+                    inside, ends = at[new[own[0]]:last[own[-1]]], np.r_[new[own], last[own[-1]]] - new[own[0]]
+                    holder = row[at[new[own]]]
+                    others = [batch.column(c).take(pa.array(holder)) for c in batch.schema.names if c != "grams"]
+                    yield pa.RecordBatch.from_arrays(
+                        [*others, pa.array(part[new[own]]), pa.array(size[holder]), binary_column(grams[inside].view(np.uint8), 8 * ends),
+                         binary_column(place[inside].astype(np.int32).view(np.uint8), 4 * ends),
+                         binary_column(*gather_spans(words.view(np.uint8), 8 * first_word[holder], 8 * first_word[holder + 1]))],
+                        names=[*(c for c in batch.schema.names if c != "grams"), "slice", "size", "grams", "places", "sketch"])
+
+    def pairs_of(sets: DataFrame) -> DataFrame:
+        branches = sets.mapInArrow(branch, schema_with(sets.drop("grams"), "slice int, size long, grams binary, places binary, sketch binary"))
+        return branches.repartition(shuffle_partitions(spark), "slice").mapInArrow(
             whole_partition(lambda table: _subtree_pairs(table, percent)), "a long, b long")
 
-    links = _similar(checkpointed(pairs_of(branches).groupBy("b").agg(F.min("a").alias("a"))), sets, percent)
+    first_pairs = checkpointed(pairs_of(sets).groupBy("b").agg(F.min("a").alias("a")))
+    links = _similar(first_pairs.where("a <> b"), sets, percent)
     copies = members.join(named, ["key_a", "key_b"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     found = components(links)
-    rest = branches.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    # Sets that resembled none in the first round don't in the second.
+    rest = with_ids(sets, "set_id", map_of_ids(first_pairs.select("b"))).join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+    rest = rest.withColumn("component", F.coalesce("component", "set_id"))
     found = components(links.unionByName(_similar(checkpointed(pairs_of(rest).distinct()), sets, percent)).unionByName(copies))
     return summary.where("slice is null").join(found, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
