@@ -38,6 +38,23 @@ SPANS = "doc_id long, text_key long, start int, end int"
 SUFFIXES = "slice int, rows binary, settled binary"
 
 
+class BitMap:
+    """A set of hashes by their leading ``MAP_BITS`` bits.
+
+    It travels compressed: most maps are nearly empty, and every executor keeps a copy on disk.
+    """
+
+    def __init__(self, bits: np.ndarray) -> None:
+        self.bits = bits
+
+    def __reduce__(self) -> tuple:
+        return _restored_map, (pa.compress(self.bits.tobytes(), codec="zstd", asbytes=True), self.bits.size)
+
+
+def _restored_map(compressed: bytes, size: int) -> BitMap:
+    return BitMap(np.frombuffer(pa.decompress(compressed, size, codec="zstd"), np.uint8))
+
+
 class Windows(NamedTuple):
     """What counts as a window, and which of two equal windows is the later one.
 
@@ -107,7 +124,7 @@ def slices(keys: np.ndarray, bits: int) -> tuple[np.ndarray, pa.Array]:
     return part, binary_column(rest.view(np.uint8), 4 * np.r_[first, len(keys)])
 
 
-def map_of(spark: SparkSession, sliced: DataFrame, least: int = 2) -> np.ndarray:
+def map_of(spark: SparkSession, sliced: DataFrame, least: int = 2) -> BitMap:
     """Bit map of the hashes that occur ``least`` times (1 or 2) or more in ``sliced`` (``slice``, ``hashes``; see :func:`slices`).
 
     Its size is fixed, so it is safe to collect and broadcast however many hashes there are.
@@ -131,14 +148,14 @@ def map_of(spark: SparkSession, sliced: DataFrame, least: int = 2) -> np.ndarray
     out = np.zeros((1 << bits, 1 << (MAP_BITS - bits - 3)), np.uint8)
     for row in found.collect():
         out[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
-    return out.reshape(-1)
+    return BitMap(out.reshape(-1))
 
 
 def _id_hashes(ids: pa.Array) -> np.ndarray:
     return mix(np.asarray(ids.fill_null(0)).astype(np.int64).view(np.uint64))
 
 
-def map_of_ids(ids: DataFrame) -> np.ndarray:
+def map_of_ids(ids: DataFrame) -> BitMap:
     """Bit map of the values in the one column of ``ids``."""
     bits, name = slice_bits(ids.sparkSession), ids.columns[0]
 
@@ -150,7 +167,7 @@ def map_of_ids(ids: DataFrame) -> np.ndarray:
     return map_of(ids.sparkSession, ids.mapInArrow(collect, "slice int, hashes binary"), least=1)
 
 
-def with_ids(rows: DataFrame, column: str, bit_map: np.ndarray, present: bool = True) -> DataFrame:
+def with_ids(rows: DataFrame, column: str, bit_map: BitMap, present: bool = True) -> DataFrame:
     """The ``rows`` whose ``column`` is in the map of ids (a few others may pass too), or those that surely aren't."""
     shared = rows.sparkSession.sparkContext.broadcast(bit_map)
 
@@ -168,7 +185,7 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return with_ids(documents, "doc_id", bit_map, False).unionByName(checked)
 
 
-def repeated_anchors(documents: DataFrame, w: Windows) -> np.ndarray:
+def repeated_anchors(documents: DataFrame, w: Windows) -> BitMap:
     """Bit map of the anchors that occur more than once in the whole corpus."""
     bits = slice_bits(documents.sparkSession)
 
@@ -182,9 +199,9 @@ def repeated_anchors(documents: DataFrame, w: Windows) -> np.ndarray:
     return map_of(documents.sparkSession, documents.select("text").mapInArrow(collect, "slice int, hashes binary"))
 
 
-def in_map(anchors: np.ndarray, bit_map: np.ndarray) -> np.ndarray:
+def in_map(anchors: np.ndarray, bit_map: BitMap) -> np.ndarray:
     bit = (anchors >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-    return (bit_map[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+    return (bit_map.bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
 
 
 def _merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,7 +224,7 @@ def _later(same: np.ndarray, doc: np.ndarray, start: np.ndarray, across: bool) -
     return out
 
 
-def suffixes(texts: DataFrame, w: Windows, bit_map: np.ndarray) -> DataFrame:
+def suffixes(texts: DataFrame, w: Windows, bit_map: BitMap) -> DataFrame:
     """The text around each repeated anchor, with its place, packed by slice; settled repeats come as spans without text.
 
     ``texts`` has ``doc_id`` (not null), ``text`` and ``text_key``.

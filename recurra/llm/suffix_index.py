@@ -37,7 +37,7 @@ def _contains(level: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 class SuffixIndex:
     """Levels of sorted suffixes of the documents added so far."""
 
-    def __init__(self, windows: repeats.Windows, bit_map: np.ndarray):
+    def __init__(self, windows: repeats.Windows, bit_map: repeats.BitMap):
         self._windows, self._map = windows, bit_map
         self.levels: dict[int, DataFrame] = {}
 
