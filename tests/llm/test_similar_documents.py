@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from recurra.llm.components import components
-from recurra.llm.similar_documents import document_groups, one_of_each_group, similar_documents
+from recurra.llm.similar_documents import _Distances, _sketches, document_groups, one_of_each_group, similar_documents
 
 
 def shingles(text, n):
@@ -75,3 +77,14 @@ def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(1, 200)] + [(500, 300), (300, 400), (7, 7)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(1, 201), 1), 300: 300, 400: 300, 500: 300}
+
+
+def test_sketches_never_claim_more_differences_than_there_are():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 500, 520, 1100, 2100, 9000):
+        one = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        other = np.r_[one[size // 8:], rng.integers(0, 1 << 63, size // 16, dtype=np.uint64)]
+        apart = _Distances(*_sketches(np.r_[one, other], np.array([len(one), len(other)])))
+        bound = apart(np.array([0, 0]), np.array([1, 0]))
+        assert bound[0] <= len(np.setxor1d(one, other)) and bound[1] == 0
+        assert size < 40 or bound[0] > 0
