@@ -51,6 +51,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"][:n], _POWERS["down"][:n]
 
 
+def forget_powers() -> None:
+    """Free the powers kept so far; they are computed again when next needed."""
+    _POWERS.clear()
+
+
 class Spans:
     """Hashes of any span of a sequence of 64-bit values."""
 

@@ -31,9 +31,9 @@ class PairTable:
 
     def __init__(self, left: np.ndarray, right: np.ndarray, rank: np.ndarray, merged: np.ndarray):
         keys = (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)
-        self._bits = 20
+        self._bits = max(8, len(keys).bit_length() + 2)
         slots = self._slot(keys)
-        size = (1 << self._bits) + 1
+        size = 1 << self._bits
         order = np.argsort(slots, kind="stable")
         # Pairs that share a slot are looked up in further layers, few and ever emptier.
         self._layers = []
@@ -200,10 +200,7 @@ class WordVocabulary:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._path = path
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         vocabulary, end = model["vocab"], model["end_of_word_suffix"]
@@ -215,6 +212,14 @@ class WordVocabulary:
         self.last = np.array([vocabulary[c + end] for c in _byte_letters()], np.int64)
         self.cache = WordCache()
 
+    @functools.cached_property
+    def _tokenizer(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self._path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def _merge(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         symbols = self.inner[data]
         symbols[offsets[1:] - 1] = self.last[data[offsets[1:] - 1]]
@@ -237,15 +242,3 @@ class WordVocabulary:
         pieces = [np.array(library[i], np.uint32) if i in library else ids[first[i]:first[i + 1]]
                   for i in range(len(texts))]
         return np.concatenate(pieces), np.cumsum([0, *map(len, pieces)])
-
-
-@functools.cache
-def byte_vocabulary(path: str) -> ByteVocabulary:
-    """One vocabulary per worker, so that all its tasks share the pieces merged so far."""
-    return ByteVocabulary(path)
-
-
-@functools.cache
-def word_vocabulary(path: str) -> WordVocabulary:
-    """One vocabulary per worker, so that all its tasks share the words merged so far."""
-    return WordVocabulary(path)

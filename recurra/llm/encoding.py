@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm.arrays import binary_column
-from recurra.llm.bpe import byte_vocabulary
+from recurra.llm.bpe import ByteVocabulary
 from recurra.llm.pretokens import split_pieces
-from recurra.llm.tables import record_batch, schema_with, text_chunks
+from recurra.llm.tables import handing_back, record_batch, schema_with, text_chunks
 from recurra.sources.tables import load_table
 
 
@@ -26,7 +26,7 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
     every executor can open.  A null text is empty and has no ids.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = byte_vocabulary(vocabulary)
+        words = ByteVocabulary(vocabulary)
         for batch, data, offsets in text_chunks(batches):
             starts, ends = split_pieces(data, offsets)
             ids, first = words.encode(data, starts, ends)
@@ -35,7 +35,7 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
             yield record_batch(doc_id=batch.column("doc_id"), ids=binary_column(ids.astype("<u4").view(np.uint8), 4 * first),
                                ends=binary_column(stops.astype("<u4").view(np.uint8), 4 * first))
 
-    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, ends binary")
+    return documents.select("doc_id", "text").mapInArrow(handing_back(encode), "doc_id long, ids binary, ends binary")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -43,13 +43,13 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     names = [c for c in encoded.columns if c != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = byte_vocabulary(vocabulary)
+        words = ByteVocabulary(vocabulary)
         for batch, data, offsets in text_chunks(batches, "ids", 1 << 22):
             text, first = words.decode(np.ascontiguousarray(data).view("<u4"))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), binary_column(text, first[offsets // 4])],
                                              names=[*names, "decoded"])
 
-    return encoded.select(*names).mapInArrow(decode, schema_with(encoded.select(*names), "decoded binary"))
+    return encoded.select(*names).mapInArrow(handing_back(decode), schema_with(encoded.select(*names), "decoded binary"))
 
 
 def encoded_documents(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recurra.llm.tables import checkpointed, record_batch
+from recurra.llm.tables import checkpointed, handing_back, record_batch
 from recurra.llm.vectors import blocks, ranked, unpack, usable_vectors
 from recurra.sources.tables import load_table
 
@@ -48,7 +48,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _narrowed(bounds: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
     """``bounds`` (``query_id``, ``low``, ``width``) shrunk to the bin that holds the k-th best score."""
-    counts = pairs.mapInArrow(_count, "query_id long, bin long, rows long").groupBy("query_id", "bin").agg(F.sum("rows").alias("rows"))
+    counts = pairs.mapInArrow(handing_back(_count), "query_id long, bin long, rows long").groupBy("query_id", "bin").agg(F.sum("rows").alias("rows"))
     above = F.sum("rows").over(Window.partitionBy("query_id").orderBy(F.desc("bin")))
     # With fewer than k candidates in all, the lowest bin takes in every one.
     best = counts.withColumn("above", above).groupBy("query_id").agg(
@@ -88,7 +88,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
             keep = ~tie | (nth - before <= k)
             yield record_batch(query_id=q[at[0][keep]], vec_id=r[at[1][keep]], score=scores[at][keep])
 
-    found = rows.crossJoin(_query_blocks(bounds)).mapInArrow(select, "query_id long, vec_id long, score long")
+    found = rows.crossJoin(_query_blocks(bounds)).mapInArrow(handing_back(select), "query_id long, vec_id long, score long")
     return ranked(found, k)
 
 
@@ -102,7 +102,7 @@ def _query_blocks(bounds: DataFrame, rows: int = 256) -> DataFrame:
                 packed["query_vectors"] = part.column("vector").flatten().to_numpy(zero_copy_only=False).tobytes()
                 yield record_batch(**{c: pa.array([v], pa.binary()) for c, v in packed.items()})
 
-    return bounds.mapInArrow(pack, "query_ids binary, low binary, width binary, query_vectors binary")
+    return bounds.mapInArrow(handing_back(pack), "query_ids binary, low binary, width binary, query_vectors binary")
 
 
 def highest_inner_products(spark: SparkSession, source: str) -> DataFrame:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from recurra.llm.tables import record_batch
+from recurra.llm.tables import handing_back, record_batch
 from recurra.sources.tables import load_table
 
 #: The most frequent function words of English, German, French and Spanish.
@@ -175,7 +175,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                                n_chars=pa.array([len(t) for t in texts], pa.int64()))
 
     rows = pages.select("page_id", "url", "html")
-    return rows.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    return rows.mapInArrow(handing_back(extract), "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:

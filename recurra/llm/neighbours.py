@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.llm.tables import record_batch
+from recurra.llm.tables import handing_back, record_batch
 from recurra.llm.vectors import matrix, ranked, unpack, usable_vectors
 from recurra.sources.tables import load_table
 
@@ -127,7 +127,7 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, recall
                 yield record_batch(cell=cells, rows=counts)
 
     counts = np.zeros(len(index.first) * len(index.second), np.int64)
-    for cell, rows in vectors.mapInArrow(locate, "cell long, rows long").groupBy("cell").agg(F.sum("rows")).collect():
+    for cell, rows in vectors.mapInArrow(handing_back(locate), "cell long, rows long").groupBy("cell").agg(F.sum("rows")).collect():
         counts[cell] = rows
 
     def groups(batch: pa.RecordBatch, name: str, row: np.ndarray, cell: np.ndarray) -> pa.RecordBatch:
@@ -158,9 +158,9 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, recall
                 a, b = (unpack(batch.column(c), i, "<f8").reshape(len(n), -1) for c, n in (("query_vectors", q), ("row_vectors", r)))
                 yield best_cosines(q, a, r, b, k)
 
-    rows = vectors.mapInArrow(store, "row_cell long, row_ids binary, row_vectors binary")
-    asked = queries.mapInArrow(ask, "query_cell long, query_ids binary, query_vectors binary")
-    found = rows.join(asked, F.col("row_cell") == F.col("query_cell")).mapInArrow(rank, "query_id long, vec_id long, score double")
+    rows = vectors.mapInArrow(handing_back(store), "row_cell long, row_ids binary, row_vectors binary")
+    asked = queries.mapInArrow(handing_back(ask), "query_cell long, query_ids binary, query_vectors binary")
+    found = rows.join(asked, F.col("row_cell") == F.col("query_cell")).mapInArrow(handing_back(rank), "query_id long, vec_id long, score double")
     return ranked(found, k)
 
 

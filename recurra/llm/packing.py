@@ -12,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.llm.bpe import word_vocabulary
-from recurra.llm.tables import record_batch, schema_with, text_chunks, whole_partition
+from recurra.llm.bpe import WordVocabulary
+from recurra.llm.tables import handing_back, record_batch, schema_with, text_chunks, whole_partition
 from recurra.sources.tables import load_table
 
 # Sequence ids count up from the partition's number times this.
@@ -28,7 +28,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, window: int = 4096, end:
     ``length``, ``ids_crc32`` and ``doc_tokens``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_vocabulary(vocabulary)
+        words = WordVocabulary(vocabulary)
         for batch, data, offsets in text_chunks(batches):
             raw = data.tobytes()
             ids, first = words.encode([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
@@ -45,7 +45,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, window: int = 4096, end:
                                ids_crc32=np.array(crc, np.int64), doc_tokens=size[row])
 
     return documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+        handing_back(cut), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 class OpenWindows:

@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.llm.arrays import BYTE_VALUES, Spans, binary_column, gather_spans, mix, row_chunks, text_buffer, word_spans
-from recurra.llm.tables import packed, record_batch, schema_with, shuffle_partitions, slice_bits, text_chunks, unpacked, whole_partition
+from recurra.llm.tables import (handing_back, packed, record_batch, schema_with, shuffle_partitions, slice_bits,
+                                text_chunks, unpacked, whole_partition)
 
 # Size of the bit map of repeated anchors, as a power of two: 2**27 bits are 16 MB.
 MAP_BITS = 27
@@ -164,7 +165,7 @@ def map_of_ids(ids: DataFrame) -> BitMap:
             part, hashes = slices(np.unique(_id_hashes(batch.column(name))), bits)
             yield record_batch(slice=part, hashes=hashes)
 
-    return map_of(ids.sparkSession, ids.mapInArrow(collect, "slice int, hashes binary"), least=1)
+    return map_of(ids.sparkSession, ids.mapInArrow(handing_back(collect), "slice int, hashes binary"), least=1)
 
 
 def with_ids(rows: DataFrame, column: str, bit_map: BitMap, present: bool = True) -> DataFrame:
@@ -175,7 +176,7 @@ def with_ids(rows: DataFrame, column: str, bit_map: BitMap, present: bool = True
         for batch in batches:
             yield batch.filter(pa.array(in_map(_id_hashes(batch.column(column)), shared.value) == present))
 
-    return rows.mapInArrow(select, rows.schema)
+    return rows.mapInArrow(handing_back(select), rows.schema)
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def repeated_anchors(documents: DataFrame, w: Windows) -> BitMap:
             part, hashes = slices(np.repeat(anchors, np.minimum(counts, 2)), bits)
             yield record_batch(slice=part, hashes=hashes)
 
-    return map_of(documents.sparkSession, documents.select("text").mapInArrow(collect, "slice int, hashes binary"))
+    return map_of(documents.sparkSession, documents.select("text").mapInArrow(handing_back(collect), "slice int, hashes binary"))
 
 
 def in_map(anchors: np.ndarray, bit_map: BitMap) -> np.ndarray:
@@ -265,7 +266,7 @@ def suffixes(texts: DataFrame, w: Windows, bit_map: BitMap) -> DataFrame:
                     yield record_batch(slice=number, rows=pa.array([packed(rows.slice(a, b - a)) for a, b in zip(first, np.r_[first[1:], len(part)], strict=True)], pa.binary()),
                                        settled=pa.nulls(len(number), pa.binary()))
 
-    return texts.where("doc_id is not null").mapInArrow(cut, SUFFIXES)
+    return texts.where("doc_id is not null").mapInArrow(handing_back(cut), SUFFIXES)
 
 
 def windows_of(rows: pa.Table, w: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -363,6 +364,6 @@ def remove_spans(documents: DataFrame, spans: DataFrame, words: bool) -> DataFra
                 [batch.column(c) for c in names] + [pa.array(np.diff(first)), pa.array(np.diff(total[first])),
                                                     pa.array(np.diff(runs[first])), binary_column(text, kept)], names=names + added)
 
-    return both.mapInArrow(cut, schema_with(documents, "n_units long, n_removed long, n_spans long, kept binary"))
+    return both.mapInArrow(handing_back(cut), schema_with(documents, "n_units long, n_removed long, n_spans long, kept binary"))
 
 

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans, binary_column, gather_spans, mix, text_buffer, word_spans
 from recurra.llm.components import components
 from recurra.llm.repeats import in_map, map_of, map_of_ids, slices, with_ids, without_ids
-from recurra.llm.tables import checkpointed, record_batch, schema_with, shuffle_partitions, slice_bits, text_chunks, whole_partition
+from recurra.llm.tables import (checkpointed, handing_back, record_batch, schema_with, shuffle_partitions, slice_bits,
+                                text_chunks, whole_partition)
 from recurra.sources.tables import load_table
 
 # Counters for n-gram frequencies, as a power of two.  They only guide the order, so clashes cost time at most.
@@ -79,7 +80,7 @@ def frequency_ranks(documents: DataFrame, n: int) -> np.ndarray:
             yield record_batch(part=np.array([p], np.int32), counts=pa.array([counts[part == p].sum(0, dtype=np.uint64).tobytes()], pa.binary()))
 
     total = np.zeros((parts, 1 << _PART_BITS), np.uint64)
-    for row in (documents.select("text").mapInArrow(count, "part int, counts binary").repartition(parts, "part")
+    for row in (documents.select("text").mapInArrow(handing_back(count), "part int, counts binary").repartition(parts, "part")
                 .mapInArrow(whole_partition(add), "part int, counts binary").collect()):
         total[row["part"]] = np.frombuffer(row["counts"], np.uint64)
     usual = total.mean() + 8 * np.sqrt(total.mean()) + 8
@@ -194,7 +195,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # Sets are large, so only those that a pair names are shuffled.
     one = with_ids(sets, "set_id", map_of_ids(pairs.select("a"))).withColumnsRenamed({"set_id": "a", "grams": "grams_a"})
     other = with_ids(sets, "set_id", map_of_ids(pairs.select("b"))).withColumnsRenamed({"set_id": "b", "grams": "grams_b"})
-    return checkpointed(pairs.join(one, "a").join(other, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(compare, "a long, b long"))
+    return checkpointed(pairs.join(one, "a").join(other, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(handing_back(compare), "a long, b long"))
 
 
 def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
@@ -231,7 +232,7 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
                                key_b=none(parts, pa.int64()), slice=part, hashes=hashes)
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    summary = checkpointed(texts.mapInArrow(summarise, "doc_id long, size long, key_a long, key_b long, slice int, hashes binary"))
+    summary = checkpointed(texts.mapInArrow(handing_back(summarise), "doc_id long, size long, key_a long, key_b long, slice int, hashes binary"))
     repeated = spark.sparkContext.broadcast(map_of(spark, summary.where("slice is not null").select("slice", "hashes")))
 
     members = summary.where("size > 0 and doc_id is not null").select("doc_id", "key_a", "key_b")
@@ -251,7 +252,7 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
 
     # Of equal sets, the one with the smallest id stands for all.
     first = with_ids(texts.where("doc_id is not null"), "doc_id", map_of_ids(named.select("b")))
-    sets = checkpointed(first.mapInArrow(collect, "set_id long, grams binary"))
+    sets = checkpointed(first.mapInArrow(handing_back(collect), "set_id long, grams binary"))
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The leading n-grams of each set that occur elsewhere, in a row for each slice of n-grams."""
@@ -281,7 +282,7 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
                         names=[*(c for c in batch.schema.names if c != "grams"), "slice", "size", "grams", "places", "sketch"])
 
     def pairs_of(sets: DataFrame) -> DataFrame:
-        branches = sets.mapInArrow(branch, schema_with(sets.drop("grams"), "slice int, size long, grams binary, places binary, sketch binary"))
+        branches = sets.mapInArrow(handing_back(branch), schema_with(sets.drop("grams"), "slice int, size long, grams binary, places binary, sketch binary"))
         return branches.repartition(shuffle_partitions(spark), "slice").mapInArrow(
             whole_partition(lambda table: _subtree_pairs(table, percent)), "a long, b long")
 

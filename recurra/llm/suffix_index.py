@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm import repeats
-from recurra.llm.tables import checkpointed, keyed_texts, packed, record_batch, shuffle_partitions, unpacked, whole_partition
+from recurra.llm.tables import (checkpointed, handing_back, keyed_texts, packed, record_batch, shuffle_partitions,
+                                unpacked, whole_partition)
 from recurra.sources.tables import load_table
 
 _OUT = repeats.SPANS + ", slice int, level int, suffixes binary"
@@ -147,7 +148,7 @@ def with_repeated_stretches_cut(documents: DataFrame, length: int = 50, batches:
             yield pa.RecordBatch.from_arrays([text if i == at else batch.column(c) for i, c in enumerate(names)], names=names)
 
     cut = remove_repeated_stretches(documents, length, batches).withColumn("_whole", F.when(F.col("text").isNotNull(), True))
-    out = cut.drop("text", "n_units", "n_removed", "n_spans").mapInArrow(decode, documents.schema)
+    out = cut.drop("text", "n_units", "n_removed", "n_spans").mapInArrow(handing_back(decode), documents.schema)
     return out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in names else out
 
 

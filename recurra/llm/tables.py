@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recurra.llm.arrays import CHUNK_BYTES, row_chunks, text_buffer
+from recurra.llm.arrays import CHUNK_BYTES, forget_powers, row_chunks, text_buffer
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,13 +38,35 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
 
+def _hand_back_memory() -> None:
+    forget_powers()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def handing_back(run: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> Callable:
+    """For ``mapInArrow``: ``run``, with the memory it used returned to the system when the task ends.
+
+    Spark keeps idle Python workers for later tasks.  Without this, each would hold on
+    to most of what its largest task needed, next to the workers now busy.
+    """
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            _hand_back_memory()
+    return mapped
+
+
 def whole_partition(run: Callable[[pa.Table], Iterable[pa.RecordBatch]]) -> Callable:
     """For ``mapInArrow``: call ``run`` once with all rows of the partition, unless it is empty."""
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
         if rows:
             yield from run(pa.Table.from_batches(rows))
-    return mapped
+    return handing_back(mapped)
 
 
 def record_batch(**columns) -> pa.RecordBatch:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans, row_chunks, text_buffer
 from recurra.llm.repeats import without_ids
-from recurra.llm.tables import checkpointed, record_batch, text_chunks
+from recurra.llm.tables import checkpointed, handing_back, record_batch, text_chunks
 from recurra.sources.tables import load_table
 
 # Labelled texts used as examples: at most so many of each label.
@@ -103,7 +103,7 @@ def count_terms(documents: DataFrame, terms: np.ndarray) -> DataFrame:
             lists = (pa.ListArray.from_arrays(pa.array(first), pa.array(x.astype(np.int32))) for x in (pairs % max(1, len(known)), counts))
             yield record_batch(doc_id=batch.column("doc_id"), **dict(zip(("terms", "counts"), lists, strict=True)))
 
-    return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, terms array<int>, counts array<int>")
+    return documents.select("doc_id", "text").mapInArrow(handing_back(count), "doc_id long, terms array<int>, counts array<int>")
 
 
 class Examples(NamedTuple):
@@ -208,7 +208,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
             if len(met) > 50_000:
                 met.clear()
 
-    return counted.mapInArrow(score, "doc_id long, score double, evidence array<long>")
+    return counted.mapInArrow(handing_back(score), "doc_id long, score double, evidence array<long>")
 
 
 def without_toxic_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recurra.llm.arrays import text_buffer
-from recurra.llm.tables import record_batch
+from recurra.llm.tables import handing_back, record_batch
 
 
 def usable_vectors(embeddings: DataFrame, nonzero: bool = False) -> DataFrame:
@@ -59,7 +59,7 @@ def blocks(vectors: DataFrame, name: str, rows: int = 8192) -> DataFrame:
         return record_batch(**{f"{name}_ids": pa.array([np.asarray(table["vec_id"]).tobytes()], pa.binary()),
                                f"{name}_vectors": pa.array([matrix(table["vector"]).tobytes()], pa.binary())})
 
-    return vectors.mapInArrow(pack, f"{name}_ids binary, {name}_vectors binary")
+    return vectors.mapInArrow(handing_back(pack), f"{name}_ids binary, {name}_vectors binary")
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
