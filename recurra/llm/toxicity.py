@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans, row_chunks, text_buffer
+from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans
 from recurra.llm.repeats import without_ids
-from recurra.llm.tables import checkpointed, handing_back, record_batch, text_chunks
+from recurra.llm.tables import checkpointed, handing_back, record_batch, text_chunks, whole_partition
 from recurra.sources.tables import load_table
 
 # Labelled texts used as examples: at most so many of each label.
@@ -57,31 +57,39 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield row[longer], spans.hash(starts[longer], starts[longer] + stem)
 
 
-def telling_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Hashes of the terms whose presence depends on the label beyond chance, strongest first."""
-    data, offsets = text_buffer(texts)
-    terms, with_label = [], []
-    for first, last in row_chunks(offsets):
-        for row, term in _terms(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]):
-            order = np.lexsort((row, term))
-            row, term = row[order], term[order]
-            once = np.r_[True, (term[1:] != term[:-1]) | (row[1:] != row[:-1])][:len(term)]
-            new, inverse = np.unique(term[once], return_inverse=True)
-            terms.append(new)
-            with_label.append(np.stack([np.bincount(inverse, own, len(new)) for own in (toxic[first + row[once]], 1 - toxic[first + row[once]])], 1))
-    if not terms:
-        return np.zeros(0, np.uint64)
-    term, inverse = np.unique(np.concatenate(terms), return_inverse=True)
-    rows = np.concatenate(with_label)
-    seen = np.stack([np.bincount(inverse, rows[:, i], len(term)) for i in (0, 1)], 1)
-    total = np.array([toxic.sum(), len(toxic) - toxic.sum()], float)
-    table = np.stack([seen, total - seen], 1)
-    expected = table.sum(2, keepdims=True) * table.sum(1, keepdims=True) / total.sum()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        strength = 2 * np.where(table > 0, table * np.log(table / expected), 0).sum((1, 2))
-    # Under chance alone, about one of all terms passes this bound.
-    order = np.argsort(-strength, kind="stable")[:MOST_TERMS]
-    return term[order[strength[order] > 2 * math.log(len(term))]]
+def telling_terms(examples: DataFrame) -> np.ndarray:
+    """Hashes of the terms whose presence depends on the label beyond chance, strongest first.
+
+    ``examples`` has ``text`` and ``toxic`` (0 or 1).  Tasks count in how many toxic and other
+    texts each term stands; one task compares the counts, which are bounded like the examples.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_chunks(batches):
+            toxic = np.asarray(batch.column("toxic")).astype(np.int64)
+            yield record_batch(term=np.zeros(1, np.int64), toxic=toxic.sum(keepdims=True), other=(1 - toxic).sum(keepdims=True))
+            for row, term in _terms(data, offsets):
+                order = np.lexsort((row, term))
+                row, term = row[order], term[order]
+                once = np.r_[True, (term[1:] != term[:-1]) | (row[1:] != row[:-1])][:len(term)]
+                new, inverse = np.unique(term[once], return_inverse=True)
+                with_label = np.bincount(inverse, toxic[row[once]], len(new)).astype(np.int64)
+                yield record_batch(term=new.view(np.int64), toxic=with_label, other=np.bincount(inverse, minlength=len(new)) - with_label)
+
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        term, inverse = np.unique(np.asarray(rows["term"]).view(np.uint64), return_inverse=True)
+        seen = np.stack([np.bincount(inverse, np.asarray(rows[c]), len(term)) for c in ("toxic", "other")], 1)
+        total, term, seen = seen[0], term[1:], seen[1:]  # the term 0 stands for all texts
+        table = np.stack([seen, total - seen], 1)
+        expected = table.sum(2, keepdims=True) * table.sum(1, keepdims=True) / total.sum()
+        with np.errstate(divide="ignore", invalid="ignore"):
+            strength = 2 * np.where(table > 0, table * np.log(table / expected), 0).sum((1, 2))
+        # Under chance alone, about one of all terms passes this bound.
+        order = np.argsort(-strength, kind="stable")[:MOST_TERMS]
+        yield record_batch(term=term[order[strength[order] > 2 * math.log(max(1, len(term)))]].view(np.int64))
+
+    counts = examples.select("text", "toxic").mapInArrow(handing_back(count), "term long, toxic long, other long")
+    told = counts.repartition(1).mapInArrow(whole_partition(compare), "term long").toArrow()
+    return np.asarray(told["term"]).astype(np.int64).view(np.uint64)
 
 
 def count_terms(documents: DataFrame, terms: np.ndarray) -> DataFrame:
@@ -179,11 +187,10 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_LABEL) for y in (0, 1)]
     toxic = {r["doc_id"]: r["toxic"] for part in chosen for r in part.collect()}
     spark = documents.sparkSession
-    ids = spark.createDataFrame([(i,) for i in toxic], "doc_id long")
-    texts = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).toArrow()
-    terms = telling_terms(texts["text"], np.array([toxic[i] for i in texts["doc_id"].to_pylist()], float))
+    ids = spark.createDataFrame(list(toxic.items()), "doc_id long, toxic long")
+    terms = telling_terms(documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]))
     counted = checkpointed(count_terms(documents, terms))
-    found = counted.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    found = counted.join(F.broadcast(ids.select("doc_id")), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     seen = np.zeros(len(terms))
     for term, n in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         seen[term] = n
