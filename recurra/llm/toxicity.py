@@ -1,39 +1,46 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the TF-IDF cosine over the words, and beginnings of
-words, that are tied to one of the two labels beyond chance.  Other words say
-nothing about toxicity and would only blur who is near whom.  The examples
-stand in blocks, and for each word a block keeps its highest weight: this
-bounds every similarity in the block, so blocks that can't hold a nearer example
-are skipped and the neighbours found are exact.
-
-The neighbours vote with their similarity.  A text that shares no telling word
-with any example gets the share of toxic ones among examples of that kind.
+Texts are compared by the TF-IDF cosine over all words, and beginnings of words,
+of the examples.  A term weighs the less the better chance alone explains how it
+is spread over the two labels, so that what says nothing about toxicity hardly
+blurs who is near whom, while many weak signs still add up.
+
+Every text is compared with every example, so the neighbours found are exact:
+frequent terms by multiplying matrices, the others by lists of the examples
+that hold them.
+
+The neighbours vote with their similarity.  A text that shares no term with any
+example gets the share of toxic ones among examples of that kind.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans
 from recurra.llm.repeats import without_ids
-from recurra.llm.tables import checkpointed, handing_back, record_batch, text_chunks, whole_partition
+from recurra.llm.tables import checkpointed, handing_back, record_batch, shuffle_partitions, text_chunks, whole_partition
 from recurra.sources.tables import load_table
 
 # Labelled texts used as examples: at most so many of each label.
 EXAMPLES_PER_LABEL = 4096
-MOST_TERMS = 512
+# Strength of a term's tie to the labels at which it has half of its full weight.
+HALF_WEIGHT = 7.0
 # Beginnings of words, in bytes, that count as terms next to whole words.
 STEMS = (4, 5, 6, 7)
 NEIGHBOURS = 15
-BLOCK = 64
+# So many of the most frequent terms are compared by multiplying matrices, for so many texts at a time.
+FREQUENT_TERMS = 1024
+TEXTS_AT_A_TIME = 128
+# Terms whose numbers of texts travel together.
+TERMS_PER_PART = 1024
 # Similarity that the share among all examples weighs in with.
 PRIOR = 0.1
 
@@ -57,11 +64,12 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield row[longer], spans.hash(starts[longer], starts[longer] + stem)
 
 
-def telling_terms(examples: DataFrame) -> np.ndarray:
-    """Hashes of the terms whose presence depends on the label beyond chance, strongest first.
+def term_strengths(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all terms of the examples, and how strongly the presence of each depends on the label.
 
     ``examples`` has ``text`` and ``toxic`` (0 or 1).  Tasks count in how many toxic and other
     texts each term stands; one task compares the counts, which are bounded like the examples.
+    The strength is the log-likelihood ratio against independence: about 1 by chance alone.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches):
@@ -83,90 +91,152 @@ def telling_terms(examples: DataFrame) -> np.ndarray:
         expected = table.sum(2, keepdims=True) * table.sum(1, keepdims=True) / total.sum()
         with np.errstate(divide="ignore", invalid="ignore"):
             strength = 2 * np.where(table > 0, table * np.log(table / expected), 0).sum((1, 2))
-        # Under chance alone, about one of all terms passes this bound.
-        order = np.argsort(-strength, kind="stable")[:MOST_TERMS]
-        yield record_batch(term=term[order[strength[order] > 2 * math.log(max(1, len(term)))]].view(np.int64))
+        yield record_batch(term=term.view(np.int64), strength=np.maximum(0, strength))
 
     counts = examples.select("text", "toxic").mapInArrow(handing_back(count), "term long, toxic long, other long")
-    told = counts.repartition(1).mapInArrow(whole_partition(compare), "term long").toArrow()
-    return np.asarray(told["term"]).astype(np.int64).view(np.uint64)
+    told = counts.repartition(1).mapInArrow(whole_partition(compare), "term long, strength double").toArrow()
+    return np.asarray(told["term"]).astype(np.int64).view(np.uint64), np.asarray(told["strength"]).astype(float)
 
 
-def count_terms(documents: DataFrame, terms: np.ndarray) -> DataFrame:
-    """``doc_id``, and per text the ``terms`` in it (their positions) with their ``counts``."""
-    known, place = np.sort(terms), np.argsort(terms).astype(np.int64)
-    likely = np.zeros(1 << 16, bool)
-    likely[known >> np.uint64(48)] = True
+def _known_terms(data: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms of each text that stand in the sorted array ``known``: each row's first (one more at the end), places and counts."""
+    rows, found = len(offsets) - 1, [np.zeros(0, np.int64)]
+    for row, term in _terms(data, offsets) if len(known) else ():
+        at = np.minimum(np.searchsorted(known, term), len(known) - 1)
+        hit = known[at] == term
+        found.append(row[hit] * len(known) + at[hit])
+    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+    size = max(1, len(known))
+    return np.searchsorted(pairs, np.arange(rows + 1) * size), pairs % size, counts
 
+
+def texts_with_terms(documents: DataFrame, terms: Broadcast) -> tuple[int, np.ndarray]:
+    """The number of ``documents``, and in how many of them each of the ``terms`` stands."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, texts = terms.value, 0
+        seen = np.zeros(-(-(len(known) + 1) // TERMS_PER_PART) * TERMS_PER_PART, np.int64)
         for batch, data, offsets in text_chunks(batches):
-            found = [np.zeros(0, np.int64)]
-            for row, term in _terms(data, offsets) if len(known) else ():
-                some = np.flatnonzero(likely[term >> np.uint64(48)])
-                at = np.minimum(np.searchsorted(known, term[some]), len(known) - 1)
-                hit = known[at] == term[some]
-                found.append(row[some][hit] * len(known) + place[at[hit]])
-            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-            first = np.searchsorted(pairs, np.arange(batch.num_rows + 1) * max(1, len(known))).astype(np.int32)
-            lists = (pa.ListArray.from_arrays(pa.array(first), pa.array(x.astype(np.int32))) for x in (pairs % max(1, len(known)), counts))
+            seen[:len(known)] += np.bincount(_known_terms(data, offsets, known)[1], minlength=len(known))
+            texts += batch.num_rows
+        seen[len(known)] = texts
+        parts = seen.reshape(-1, TERMS_PER_PART)
+        some = np.flatnonzero(parts.any(1))
+        yield record_batch(part=some.astype(np.int32), seen=pa.array([row.tobytes() for row in parts[some]], pa.binary()))
+
+    def add(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        part, inverse = np.unique(np.asarray(rows["part"]), return_inverse=True)
+        total = np.zeros((len(part), TERMS_PER_PART), np.int64)
+        for i, seen in zip(inverse, rows["seen"], strict=True):
+            total[i] += np.frombuffer(seen.as_buffer(), np.int64)
+        yield record_batch(part=part, seen=pa.array([row.tobytes() for row in total], pa.binary()))
+
+    schema, size = "part int, seen binary", len(terms.value)
+    counted = documents.select("text").mapInArrow(handing_back(count), schema)
+    out = np.zeros((size // TERMS_PER_PART + 1, TERMS_PER_PART), np.int64)
+    for row in counted.repartition(shuffle_partitions(documents.sparkSession), "part").mapInArrow(whole_partition(add), schema).collect():
+        out[row["part"]] = np.frombuffer(row["seen"], np.int64)
+    return int(out.reshape(-1)[size]), out.reshape(-1)[:size]
+
+
+def count_terms(documents: DataFrame, terms: Broadcast) -> DataFrame:
+    """``doc_id``, and per text the ``terms`` in it (their places) with their ``counts``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_chunks(batches):
+            first, *found = _known_terms(data, offsets, terms.value)
+            lists = (pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(x.astype(np.int32))) for x in found)
             yield record_batch(doc_id=batch.column("doc_id"), **dict(zip(("terms", "counts"), lists, strict=True)))
 
     return documents.select("doc_id", "text").mapInArrow(handing_back(count), "doc_id long, terms array<int>, counts array<int>")
 
 
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    size = last - first
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
 class Examples(NamedTuple):
-    """Labelled examples in blocks: their unit vectors, labels, weights and ids, and each block's highest weight of each term."""
+    """Labelled examples with their labels, votes' weights and ids, and the shares of the terms in their unit vectors.
 
-    idf: np.ndarray
-    vectors: np.ndarray
+    ``frequent`` has a row for each of the most frequent terms, ``column`` its number for each term
+    (-1 for the others).  The examples that hold term t are ``holder[first[t]:first[t + 1]]``.
+    """
+
+    term_weight: np.ndarray
+    column: np.ndarray
+    frequent: np.ndarray
+    first: np.ndarray
+    holder: np.ndarray
+    part: np.ndarray
     toxic: np.ndarray
     weight: np.ndarray
     ids: np.ndarray
-    highest: np.ndarray
     base: float
 
+    def similarities(self, first: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Cosines of texts (rows) and examples; text i has the terms from ``first[i]`` to ``first[i + 1]``."""
+        row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        weights = (1 + np.log(counts)) * self.term_weight[terms]
+        length = np.sqrt(np.bincount(row, weights ** 2, len(first) - 1))
+        weights = (weights / np.where(length > 0, length, 1)[row]).astype(np.float32)
+        column = self.column[terms]
+        often = column >= 0
+        dense = np.zeros((len(first) - 1, len(self.frequent)), np.float32)
+        dense[row[often], column[often]] = weights[often]
+        out = dense @ self.frequent
+        for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
+            rare = terms[a:b][~often[a:b]]
+            start, end = self.first[rare], self.first[rare + 1]
+            at = _ranges(start, end)
+            out[i] += np.bincount(self.holder[at], self.part[at] * np.repeat(weights[a:b][~often[a:b]], end - start), out.shape[1])
+        return out
+
+    def best(self, similarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples with a similarity above 0, and their similarities; of equally near ones the smaller ids."""
+        least = np.partition(similarity, -NEIGHBOURS)[-NEIGHBOURS] if len(similarity) > NEIGHBOURS else 0
+        near = np.flatnonzero((similarity >= least) & (similarity > 0))
+        near = near[np.lexsort((self.ids[near], -similarity[near]))[:NEIGHBOURS]]
+        return near, similarity[near].astype(float)
+
     def nearest(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples with a similarity above 0, and their similarities."""
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        weights = weights / (np.linalg.norm(weights) or 1)
-        bound = self.highest[:, terms] @ weights
-        best, near = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(near) == NEIGHBOURS and bound[block] < near[-1]:
-                break
-            rows = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.toxic)))
-            both = np.r_[near, self.vectors[rows][:, terms] @ weights]
-            best = np.r_[best, rows]
-            order = np.lexsort((self.ids[best], -both))[:NEIGHBOURS]
-            order = order[both[order] > 0]
-            best, near = best[order], both[order]
-        return best, near
-
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Chance that a text with these terms is toxic, and the ids of the examples that say so."""
-        best, near = self.nearest(terms, counts) if len(terms) else (np.zeros(0, np.int64), np.zeros(0))
-        votes = near * self.weight[best]
-        return float((votes @ self.toxic[best] + PRIOR * self.base) / (votes.sum() + PRIOR)), self.ids[best].tolist()
-
-
-def build_examples(rows: list, toxic: dict[int, int], share: dict[int, float], idf: np.ndarray) -> Examples:
+        """:meth:`best` for one text."""
+        return self.best(self.similarities(np.array([0, len(terms)]), terms, counts)[0])
+
+    def scores(self, first: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> Iterator[tuple[float, list[int]]]:
+        """For each text the chance that it is toxic, and the ids of the examples that say so."""
+        for i in range(0, len(first) - 1, TEXTS_AT_A_TIME):
+            own = first[i:i + TEXTS_AT_A_TIME + 1]
+            for similarity in self.similarities(own - own[0], terms[own[0]:own[-1]], counts[own[0]:own[-1]]):
+                best, near = self.best(similarity)
+                votes = near * self.weight[best]
+                yield float((votes @ self.toxic[best] + PRIOR * self.base) / (votes.sum() + PRIOR)), self.ids[best].tolist()
+
+
+def build_examples(rows: list, toxic: dict[int, int], share: dict[int, float], term_weight: np.ndarray) -> Examples:
     """Index the examples; ``share`` is the part of each label's rows that became examples."""
-    vectors = np.zeros((len(rows), len(idf)))
-    for i, row in enumerate(rows):
-        vectors[i, row["terms"]] = (1 + np.log(row["counts"])) * idf[row["terms"]]
-    length = np.linalg.norm(vectors, axis=1)
+    none = [np.zeros(0, np.int64)]
+    terms, counts = (np.concatenate([*none, *(np.asarray(row[c], np.int64) for row in rows)]) for c in ("terms", "counts"))
+    row = np.repeat(np.arange(len(rows)), [len(r["terms"]) for r in rows])
+    part = (1 + np.log(counts)) * term_weight[terms]
+    length = np.sqrt(np.bincount(row, part ** 2, len(rows)))
     label = np.array([toxic[row["doc_id"]] for row in rows], float)
     weight = np.array([1 / share[int(y)] for y in label])
     weight /= weight.max(initial=1)
     empty = length == 0
     base = (weight[empty] @ label[empty] + weight @ label / max(1e-9, weight.sum())) / (weight[empty].sum() + 1) if len(rows) else 0.0
-    # Examples with the same strongest term share blocks, which keeps the bounds tight.
-    full = np.flatnonzero(~empty)
-    order = full[np.lexsort((length[full], vectors[full].argmax(1)))] if len(full) else full
-    vectors = vectors[order] / length[order, None]
-    highest = np.stack([vectors[i:i + BLOCK].max(0) for i in range(0, len(order), BLOCK)]) if len(order) else np.zeros((0, len(idf)))
+    part = (part / np.where(empty, 1, length)[row]).astype(np.float32)
+    holders = np.bincount(terms, minlength=len(term_weight))
+    often = np.argsort(-holders, kind="stable")[:FREQUENT_TERMS]
+    column = np.full(len(term_weight), -1, np.int32)
+    column[often] = np.arange(len(often))
+    frequent = np.zeros((len(often), len(rows)), np.float32)
+    dense = column[terms] >= 0
+    frequent[column[terms[dense]], row[dense]] = part[dense]
+    terms, row, part = terms[~dense], row[~dense], part[~dense]
+    order = np.argsort(terms, kind="stable")
+    first = np.r_[0, np.cumsum(np.bincount(terms, minlength=len(term_weight)))]
     ids = np.array([row["doc_id"] for row in rows], np.int64)
-    return Examples(idf, vectors, label[order], weight[order], ids[order], highest, float(base))
+    return Examples(term_weight, column, frequent, first, row[order].astype(np.int32), part[order], label, weight, ids, float(base))
 
 
 def held_out() -> Column:
@@ -188,34 +258,25 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     toxic = {r["doc_id"]: r["toxic"] for part in chosen for r in part.collect()}
     spark = documents.sparkSession
     ids = spark.createDataFrame(list(toxic.items()), "doc_id long, toxic long")
-    terms = telling_terms(documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]))
-    counted = checkpointed(count_terms(documents, terms))
-    found = counted.join(F.broadcast(ids.select("doc_id")), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    seen = np.zeros(len(terms))
-    for term, n in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        seen[term] = n
-    idf = np.log1p(counted.count() / np.maximum(1, seen))
+    texts = checkpointed(documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]))
+    known, strength = term_strengths(texts)
+    terms = spark.sparkContext.broadcast(known)
+    total, seen = texts_with_terms(documents, terms)
+    weight = np.log1p(total / np.maximum(1, seen)) * strength ** 2 / (strength ** 2 + HALF_WEIGHT ** 2)
+    found = count_terms(texts, terms).toArrow().sort_by("doc_id")
+    lists = [np.split(np.asarray(column.flatten()), np.cumsum(np.asarray(column.value_lengths()))[:-1]) if len(column) else []
+             for column in (found[c].combine_chunks() for c in ("terms", "counts"))]
+    rows = [dict(zip(("doc_id", "terms", "counts"), row, strict=True)) for row in zip(found["doc_id"].to_pylist(), *lists, strict=True)]
     kept = {y: max(1, sum(v == y for v in toxic.values())) / max(1, totals.get(y, 0)) for y in (0, 1)}
-    examples = spark.sparkContext.broadcast(build_examples(found, toxic, kept, idf))
+    examples = spark.sparkContext.broadcast(build_examples(rows, toxic, kept, weight))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: dict[bytes, tuple[float, list[int]]] = {}
-        for batch in batches:
-            lists = [(batch.column(c).flatten().to_numpy(zero_copy_only=False), np.asarray(batch.column(c).value_lengths())) for c in ("terms", "counts")]
-            end = np.r_[0, np.cumsum(lists[0][1])]
-            out = []
-            for a, b in zip(end[:-1], end[1:], strict=True):
-                own = lists[0][0][a:b], lists[1][0][a:b]
-                key = own[0].tobytes() + own[1].tobytes()
-                if key not in met:
-                    met[key] = examples.value.score(*own)
-                out.append(met[key])
+        for batch, data, offsets in text_chunks(batches):
+            out = list(examples.value.scores(*_known_terms(data, offsets, terms.value)))
             yield record_batch(doc_id=batch.column("doc_id"), score=pa.array([s for s, _ in out], pa.float64()),
                                evidence=pa.array([e for _, e in out], pa.list_(pa.int64())))
-            if len(met) > 50_000:
-                met.clear()
 
-    return counted.mapInArrow(handing_back(score), "doc_id long, score double, evidence array<long>")
+    return documents.select("doc_id", "text").mapInArrow(handing_back(score), "doc_id long, score double, evidence array<long>")
 
 
 def without_toxic_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

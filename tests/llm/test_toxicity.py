@@ -53,3 +53,28 @@ def test_held_out_accuracy(spark, data_root):
     clean = [r for r in rows if r["toxic"] == 0]
     assert sum(r["predicted"] for r in toxic) >= 0.85 * len(toxic) > 20
     assert sum(r["predicted"] for r in clean) <= 0.02 * len(clean)
+
+
+def test_held_out_accuracy_in_every_language(spark, data_root):
+    source = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    languages = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "lang")
+    rows = scored_documents(spark, source).where("held_out").join(labels, "doc_id").join(languages, "doc_id").collect()
+    caught = {}
+    for language in ("en", "de", "fr", "es"):
+        toxic, clean = ([r["predicted"] for r in rows if r["lang"] == language and r["toxic"] == y] for y in (1, 0))
+        caught[language] = toxic
+        assert sum(clean) <= 0.03 * len(clean)
+    # Only six of the held-out Spanish texts are toxic: too few for a share of their own.
+    for toxic in (caught["en"], caught["de"], caught["fr"], caught["de"] + caught["fr"] + caught["es"]):
+        assert sum(toxic) >= 0.8 * len(toxic) > 0
+
+
+def test_many_weak_signs_add_up(spark):
+    # Words made up for the test: each toxic text holds a few of 300 words that are rare by themselves.
+    rng = random.Random(2)
+    text = lambda toxic: " ".join([f"plain{rng.randrange(50)}x" for _ in range(20)] + [f"{'rude' if toxic else 'kind'}{rng.randrange(300)}y" for _ in range(12)])
+    docs = spark.createDataFrame([(i, text(i % 4 == 0)) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    wrong = [r for r in toxicity_scores(docs, labels).collect() if r["doc_id"] >= 400 and (r["score"] >= 0.5) != (r["doc_id"] % 4 == 0)]
+    assert len(wrong) <= 4
