@@ -4,12 +4,17 @@ A page is cut into blocks of text.  A first pass judges each block by itself,
 from the elements it lies in, its links, its length and how many of its words
 are stop words, and leaves short or unclear blocks open.  A second pass gives an
 open block the label of the nearest decided one.
+
+Names such as "sidebar" may describe a part of the page or the layout of all of
+it, and article elements may hold the article or teasers.  Both are judged by
+where the page's prose stands.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,7 +37,7 @@ STOP_WORDS = frozenset("""
 #: Elements whose content is never shown as text.
 HIDDEN = ["script", "style", "template", "noscript", "textarea", "title", "svg", "math", "iframe", "object", "select", "canvas"]
 #: Elements that hold something other than the article.
-ASIDE = frozenset(["nav", "footer", "aside", "form", "menu", "dialog", "button", "fieldset", "figure"])
+ASIDE = frozenset(["nav", "footer", "aside", "form", "menu", "dialog", "button"])
 ARTICLE = frozenset(["article", "main"])
 #: Elements that start and end a block of text.
 BLOCKS = frozenset("""
@@ -43,7 +48,7 @@ BLOCKS = frozenset("""
 #: Blocks that may hold further blocks, and so must be closed in order.
 CONTAINERS = BLOCKS - frozenset("p li dd dt td th tr h1 h2 h3 h4 h5 h6 hr option html body head".split())
 #: Words in an element's class, id or role that mark it as not being part of the article.
-ASIDE_NAMES = re.compile(r"""(?x) (?<![a-z]) (?: ad | ads | advert\w* | adsense | sponsor\w* | promo\w* | banner | cookies? | consent | gdpr
+ASIDE_NAMES = re.compile(r"""(?x) (?<![a-z]) (?<!\bno-) (?<!\bhas-) (?<!\bwith-) (?<!\bwithout-) (?: ad | ads | advert\w* | adsense | sponsor\w* | promo\w* | banner | cookies? | consent | gdpr
     | notice | alert | popup | modal | overlay | newsletter | subscri\w+ | signup | login | share | sharing | social | related
     | recommend\w* | comments? | commentlist | disqus | replies | respond | sidebar | side | widget\w* | menu | nav | navbar | navigation
     | breadcrumbs? | pagination | pager | footer | masthead | topbar | toolbar | search | complementary | contentinfo ) (?![a-z])""")
@@ -52,17 +57,22 @@ _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _END = {name: re.compile(rf"</{name}\s*[^>]*>", re.I) for name in HIDDEN}
 _WORD = re.compile(r"[^\W\d_]+")
+#: A name describes the layout if less than this share of the prose stands outside the elements that bear such names.
+LEAST_SHARE = 0.1
+#: Article elements are teasers if the prose outside them is so many times as long as the longest one's text.
+TEASER_RATIO = 2
 
 GOOD, BAD, OPEN = 1, 0, -1
 
 
 class Block(NamedTuple):
-    """A block's text, its letters within links, and where it lies."""
+    """A block's text, its letters within links, and where it lies; ``named`` counts the elements around it with telling names."""
 
     text: str
     linked: int
     aside: bool
     article: int
+    named: int
 
 
 def blocks(page: str) -> list[Block]:
@@ -70,7 +80,7 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     text: list[str] = []
     linked, in_link, at, articles = 0, False, 0, 0
-    stack: list[tuple[str, bool, int]] = [("", False, 0)]
+    stack: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
 
     def add(piece: str) -> None:
         nonlocal linked
@@ -110,22 +120,22 @@ def blocks(page: str) -> list[Block]:
                 if depth:
                     del stack[depth:]
             else:
-                _, aside, article = stack[-1]
+                _, aside, article, named = stack[-1]
                 if name in ARTICLE and not article:
                     articles += 1
-                    article = articles
+                    article, named = articles, 0
                 aside = aside or name in ASIDE or name == "header" and not article
                 if not aside and name not in ARTICLE and tag[3]:
-                    aside = any(ASIDE_NAMES.search(m[1].lower()) for m in _NAMES.finditer(tag[3]))
-                stack.append((name, aside, article))
+                    named += any(ASIDE_NAMES.search(m[1].lower()) for m in _NAMES.finditer(tag[3]))
+                stack.append((name, aside, article, named))
     add(page[at:])
     end()
     return out
 
 
-def first_label(block: Block, any_article: bool) -> int:
+def first_label(block: Block) -> int:
     """What a block is by itself: part of the main text, something else, or open."""
-    if block.aside or any_article and not block.article:
+    if block.aside:
         return BAD
     length = len(block.text)
     if block.linked > 0.5 * length:
@@ -140,11 +150,38 @@ def first_label(block: Block, any_article: bool) -> int:
     return OPEN if block.article or density >= 0.1 else BAD
 
 
+def _without_named(found: list[Block], labels: list[int]) -> list[Block]:
+    """The blocks, with those marked as aside whose elements' names set them apart from the rest of their article or page."""
+    prose: dict[int, Counter[int]] = {}
+    for wanted in (GOOD, OPEN):
+        sizes: dict[int, Counter[int]] = {}
+        for block, label in zip(found, labels, strict=True):
+            if label == wanted:
+                sizes.setdefault(block.article, Counter())[block.named] += len(block.text)
+        prose = sizes | prose
+    layout = {}
+    for article, size in prose.items():
+        depths = sorted(size)
+        layout[article] = next(d for d in depths if sum(size[k] for k in depths if k <= d) >= LEAST_SHARE * size.total())
+    return [b._replace(aside=True) if b.named > layout.get(b.article, 0) else b for b in found]
+
+
 def main_text(page: str | None) -> str:
     """The main text of an HTML page, its blocks joined by single spaces; empty if there is none."""
     found = blocks(page or "")
-    any_article = any(b.article and not b.aside for b in found)
-    labels = [first_label(b, any_article) for b in found]
+    labels = [first_label(b) for b in found]
+    if any(b.named for b in found):
+        found = _without_named(found, labels)
+        labels = [BAD if b.aside else label for b, label in zip(found, labels, strict=True)]
+    if any(b.article and not b.aside for b in found):
+        prose: Counter[int] = Counter()
+        for block, label in zip(found, labels, strict=True):
+            prose[block.article] += len(block.text) * (label == GOOD or label == OPEN and block.article > 0)
+        if prose[0] > TEASER_RATIO * max(size for article, size in prose.items() if article):
+            found = [b._replace(article=0) for b in found]
+            labels = [first_label(b) for b in found]
+        else:
+            labels = [label if b.article else BAD for b, label in zip(found, labels, strict=True)]
     kept = []
     for i, block in enumerate(found):
         label = labels[i]

@@ -21,6 +21,12 @@ MORE = "In the winter the ice is so thick that the boats of the village stay on
     (f"<script>var a = '<p>{MORE}</p>';</script><style>p{{}}</style><p title='a > b'>{PROSE}</p><!-- <p>{MORE}</p> -->", PROSE),
     (f"<p>{PROSE}</p><ul><li><a href=1>{MORE}</a></li></ul>", PROSE),
     ("<article><p>Short.</p></article>", "Short."),
+    (f"<div class='no-sidebar'><p>{PROSE}</p></div>", PROSE),
+    (f"<div class='site-content has-sidebar'><p>{PROSE}</p><div class=sidebar><p>{MORE}</p></div></div>", PROSE),
+    (f"<div class='page search-results'><p>{PROSE}</p><div class=comments><p>{MORE}</p></div></div>", PROSE),
+    (f"<div class='page search-results'><article><p>{PROSE}</p></article></div><p>{MORE}</p>", PROSE),
+    (f"<div><p>{PROSE}</p><p>{MORE}</p><p>{PROSE}</p></div><article><a href=1>Read on</a></article><article><a href=2>And on</a></article>", f"{PROSE} {MORE} {PROSE}"),
+    (f"<article><p>{PROSE}</p><figure><img src=a><figcaption>The river.</figcaption></figure><fieldset><p>{MORE}</p></fieldset></article>", f"{PROSE} The river. {MORE}"),
 ])
 def test_pages(page, text):
     assert main_text(page) == text
