@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Longer names are no domain names and have no parent domains.
+# Longer names are no domain names, but may end in one.
 LONGEST_HOST = 253
 
 
@@ -44,9 +44,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Each host is judged once per fetch time, whatever the number of its captures.
     """
     captures = captures.drop("lists", "blocked").withColumn("_host", host_of("url"))
-    labels = F.split("_host", r"\.")
-    domains = F.when(F.length("_host") > LONGEST_HOST, F.array("_host")).otherwise(F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
+    # Of an overlong host, only labels that lie whole within the last characters can start a domain name.
+    labels = F.split(F.substring("_host", -LONGEST_HOST - 1, LONGEST_HOST + 1), r"\.")
+    parents = F.slice(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")), 2, F.size(labels))
+    domains = F.concat(F.array("_host"), parents)
     visits = captures.where("_host is not null and fetched_at is not null").select("_host", "fetched_at").distinct()
     intervals = validity_intervals(entries)
     in_force = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))

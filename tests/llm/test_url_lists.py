@@ -30,11 +30,22 @@ def test_replay(spark):
                          spark.createDataFrame([*entries, entries[0], ("spam", None, day(), True)], "list string, domain string, changed_at date, listed boolean")).collect()
     assert len(got) == len(rows) + len(odd)
     want = {i: replay(h, t, entries) for i, h, t in captures}
+    want[903] = replay("a." * 50_000 + "com", odd[3][2], entries)
     assert any(want.values())
     for r in got:
         assert r["lists"] == want.get(r["id"], []) and r["blocked"] == bool(r["lists"])
 
 
+def test_overlong_hosts_have_parent_domains(spark):
+    day, long = dt.date(2024, 1, 1), "x" * 300
+    longest = ".".join(["y" * 49] * 5) + ".no"  # 252 characters
+    hosts = {f"{'a.' * 200}bad.com": True, f"{long}.bad.com": True, f"{long}.{longest}": True, long: False, f"{'a.' * 200}good.com": False, f"{long}bad.com": False}
+    entries = [("spam", d, day, True) for d in ("bad.com", longest, "x" * 254, "x" * 253)]
+    got = judge_captures(spark.createDataFrame([(f"http://{h}/", day) for h in hosts], "url string, fetched_at date"),
+                         spark.createDataFrame(entries, "list string, domain string, changed_at date, listed boolean")).collect()
+    assert {r["url"][7:-1]: r["blocked"] for r in got} == hosts
+
+
 def test_hosts_and_empty_tables(spark):
     urls = ["http://Ex.com/a", "ftp://me:pw@ex.com:21", "mailto:a@ex.com", "", "//ex.com"]
     got = spark.createDataFrame([(u,) for u in urls], "url string").select(host_of("url")).collect()
