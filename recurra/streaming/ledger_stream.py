@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving ledger lines.
 
-The ledger export is read as a file stream (new files arrive in a folder, in
-any order); the other accounting tables are static lookups.  Every job keeps
+The ledger is read as a stream of files, which arrive in any order in a folder
+or a catalog table; the other accounting tables are static lookups.  Every job keeps
 its progress in a checkpoint folder, so a restart after a stop neither loses
 nor repeats input, and writes its result to a table folder:
 
@@ -21,8 +21,6 @@ State and tables live in the job's folder (:mod:`recurra.sources.state`).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,34 +28,15 @@ from recurra.operators.lineage import PRIMARY_BOOK, kept_book_frame
 from recurra.plans.detail import detail_columns, detail_rows, trace_detail
 from recurra.plans.ledger import reportable_lines
 from recurra.sources.state import job_folder
-from recurra.sources.tables import AccountingTables, conform, is_folder, load_table, table_location
+from recurra.sources.tables import AccountingTables, load_table
+from recurra.streaming.table_streams import finish, stream_table
 
 LATE_AFTER_DAYS = 30
 
 
-def _stream_path(source: str, name: str) -> str:
-    path = table_location(source, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
-        # A single file is read as a one-file glob: a file stream needs a folder or a pattern.
-        return path[:-1] + f"[{path[-1]}]"
-    return path
-
-
 def read_ledger_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ledger table of ``source`` as a stream of arriving files, conformed to its declared schema."""
-    schema = spark.read.parquet(table_location(source, "gl_lines")).schema if is_folder(source) \
-        else spark.table(f"{source}.gl_lines").schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(_stream_path(source, "gl_lines")), "gl_lines")
-
-
-def _run_to_end(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    """The ledger table of ``source`` (a folder or a catalog namespace) as a stream of arriving files."""
+    return stream_table(spark, source, "gl_lines", max_files_per_trigger)
 
 
 def _overwrite_each_batch(path: str):
@@ -81,7 +60,7 @@ def revenue_stream_by_period(spark: SparkSession, source: str, state_dir: str |
     agg = running_revenue_by_period(read_ledger_stream(spark, source), load_table(spark, source, "book_lines"))
     query = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{folder}/table"))
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    _run_to_end(query)
+    finish([query])
     return spark.read.parquet(f"{folder}/table")
 
 
@@ -101,7 +80,7 @@ def ledger_stream_dedup(spark: SparkSession, source: str, state_dir: str | None
     query = (distinct_ledger_lines(read_ledger_stream(spark, source)).writeStream.format("parquet")
              .outputMode("append").option("path", f"{folder}/table")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    _run_to_end(query)
+    finish([query])
     return spark.read.parquet(f"{folder}/table")
 
 
@@ -119,7 +98,7 @@ def late_entry_monitor(spark: SparkSession, source: str, state_dir: str | None =
     query = (late_entries(read_ledger_stream(spark, source)).writeStream.outputMode("complete")
              .foreachBatch(_overwrite_each_batch(f"{folder}/table"))
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    _run_to_end(query)
+    finish([query])
     return spark.read.parquet(f"{folder}/table").select("period_id", "period_end_date", "late_rows", "late_amount")
 
 
@@ -132,7 +111,7 @@ def recurring_revenue_stream(spark: SparkSession, source: str, state_dir: str |
                                     prepared_books=kept_book_frame(tables.book_lines), collapse=False))
     query = (rows.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/table")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    _run_to_end(query)
+    finish([query])
     return spark.read.parquet(f"{folder}/table")
 
 
