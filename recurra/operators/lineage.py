@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recurra.functions.references import source_order_id
+from recurra.operators.copies import COPIES, collapse_copies, weigh
 from recurra.operators.filters import transaction_headers
 from recurra.operators.joins import BROADCAST_ROW_LIMIT, HOT_KEY_BUCKETS, left_lookup, renamed
 
@@ -125,12 +126,23 @@ def customer_frame(customers: DataFrame, prefix: str) -> DataFrame:
     })
 
 
+HEADER_COLUMNS = ("internal_id", "line_id", "document_number", "trandate", "type", "status", "end_user_id",
+                  "from_contract_id", "contract_2_id", "contract_start_date", "contract_end_date", "is_declined")
+
+
 def header_frame(ledger: DataFrame, prefix: str) -> DataFrame:
     """Ledger header rows (line 0) as ``<prefix>*`` columns."""
-    heads = transaction_headers(ledger)
-    return renamed(heads, {c: f"{prefix}{c}" for c in (
-        "internal_id", "line_id", "document_number", "trandate", "type", "status", "end_user_id",
-        "from_contract_id", "contract_2_id", "contract_start_date", "contract_end_date", "is_declined")})
+    return renamed(transaction_headers(ledger), {c: f"{prefix}{c}" for c in HEADER_COLUMNS})
+
+
+def header_lookup(ledger: DataFrame, prefix: str, columns: Sequence[str] = HEADER_COLUMNS) -> DataFrame:
+    """Each document's header once, with ``<prefix>copies``, how often the ledger holds it.
+
+    For the right side of a join: a header repeated a great many times still
+    matches as one row, whose count multiplies the weight of what it matches.
+    """
+    heads = collapse_copies(transaction_headers(ledger), ("internal_id",), columns)
+    return renamed(heads, {**{c: f"{prefix}{c}" for c in columns}, COPIES: f"{prefix}copies"})
 
 
 def contract_frame(contracts: DataFrame) -> DataFrame:
@@ -281,10 +293,11 @@ def resolve_customer(df: DataFrame, customers: DataFrame, key: str, prefix: str,
 
 def resolve_source_transaction(df: DataFrame, ledger: DataFrame, reference: str = "element_reference_id",
                         prefix: str = "original_", row_hash: Sequence[str] = ("element_id",)) -> DataFrame:
-    """The header named by the id at the end of the element's reference text."""
+    """The header named by the id at the end of the element's reference text; repeated headers add weight, not rows."""
     keyed = df.withColumn("source_order_key", source_order_id(F.col(reference)))
-    return left_lookup(keyed, header_frame(ledger, prefix), [("source_order_key", f"{prefix}internal_id")],
-                       row_hash=row_hash).drop("source_order_key")
+    found = left_lookup(keyed, header_lookup(ledger, prefix), [("source_order_key", f"{prefix}internal_id")],
+                        row_hash=row_hash).drop("source_order_key")
+    return weigh(found, f"{prefix}copies")
 
 
 def resolve_end_user(df: DataFrame, customers: DataFrame, row_hash: Sequence[str],
@@ -306,9 +319,9 @@ def attach_contract(df: DataFrame, contracts: DataFrame, key: str = "original_co
 
 def attach_renewal_order(df: DataFrame, ledger: DataFrame, key: str = "renewal_transaction_id",
                          prefix: str = "renewing_", row_hash: Sequence[str] = ("contract_id",)) -> DataFrame:
-    heads = header_frame(ledger, prefix).select(f"{prefix}internal_id", f"{prefix}document_number",
-                                                f"{prefix}is_declined")
-    return left_lookup(df, heads, [(key, f"{prefix}internal_id")], row_hash=row_hash)
+    """The header of the contract's renewal order; repeated headers add weight, not rows."""
+    heads = header_lookup(ledger, prefix, ("internal_id", "document_number", "is_declined"))
+    return weigh(left_lookup(df, heads, [(key, f"{prefix}internal_id")], row_hash=row_hash), f"{prefix}copies")
 
 
 def resolve_subsidiary(df: DataFrame, subsidiaries: DataFrame, key: str = "subsidiary_key",

@@ -99,30 +99,3 @@ def order_by_period(df: DataFrame) -> DataFrame:
 def stack_periods(current: DataFrame, prior: DataFrame) -> DataFrame:
     """``UNION ALL`` by column name; duplicates are kept."""
     return current.unionByName(prior)
-
-
-COPIES = "_copies"
-
-
-def collapse_copies(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` with a ``_copies`` count, for tables whose rows sharing ``keys`` are copies.
-
-    Exact repeats collapse map-side before the shuffle, so a group of copies
-    holding a large share of all rows costs one row in every later join, and
-    the result is hash-partitioned on ``keys`` for joins on them.  The other
-    ``columns`` are carried along; if two rows sharing ``keys`` ever differ in
-    them the run fails, naming the key, rather than losing a variant.
-    """
-    others = [c for c in columns if c not in keys]
-    variant = F.xxhash64(*[F.col(c) for c in others])
-    grouped = df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others],
-                                    F.count(F.lit(1)).alias(COPIES),
-                                    F.min(variant).alias("_vmin"), F.max(variant).alias("_vmax"))
-    differs = F.concat(F.lit("rows sharing "), F.to_json(F.struct(*keys)), F.lit(" are not copies"))
-    checked = F.when(F.col("_vmin") == F.col("_vmax"), F.col(COPIES)).otherwise(F.raise_error(differs).cast("long"))
-    return grouped.select(*keys, *others, checked.alias(COPIES))
-
-
-def expand_copies(df: DataFrame) -> DataFrame:
-    """Undo :func:`collapse_copies`: each row repeated ``_copies`` times (the column is dropped)."""
-    return df.withColumn(COPIES, F.explode(F.sequence(F.lit(1), F.col(COPIES)))).drop(COPIES)

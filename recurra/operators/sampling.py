@@ -24,17 +24,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recurra.operators.copies import COPIES, COPY_CHUNK, row_count
 from recurra.operators.joins import HOT_KEY_BUCKETS, left_lookup
 
 SAMPLE_BUCKETS = 1 << 20
-COPY_CHUNK = 1024
 
 
 def stratified_sample(df: DataFrame, stratum: str, columns: Sequence[str], fraction: float, seed: int,
                       buckets: int = SAMPLE_BUCKETS) -> DataFrame:
-    """``ceil(fraction * n)`` rows of ``columns`` from each ``stratum`` (NULL is a stratum of its own)."""
+    """``ceil(fraction * n)`` rows of ``columns`` from each ``stratum`` (NULL is a stratum of its own).
+
+    A row of ``df`` with a weight (:mod:`recurra.operators.copies`) counts as that many rows.
+    """
     cols = [c for c in columns if c != stratum]
-    rows = df.groupBy(stratum, *cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = row_count() if COPIES in df.columns else F.count(F.lit(1))
+    rows = df.groupBy(stratum, *cols).agg(copies.alias("_copies"))
     chunks = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_CHUNK))))
     first = F.col("_chunk") * COPY_CHUNK
     rows = (chunks.repartition(F.xxhash64(stratum, *cols, "_chunk"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recurra.operators.graph import walk_pointers, walk_successors
 from recurra.operators.sampling import stratified_sample
-from recurra.plans.ledger import reportable_lines
+from recurra.plans.ledger import reportable_lines, weighted_lines
 from recurra.sources.tables import load_table
 
 # Relative standard deviation of the distinct-customer sketch; estimates stay well within 5%.
@@ -25,20 +25,21 @@ AUDIT_FRACTION = 0.01
 AUDIT_SEED = 20240101
 
 
-def _reportable(spark: SparkSession, source: str) -> DataFrame:
-    return reportable_lines(load_table(spark, source, "gl_lines"), load_table(spark, source, "book_lines"))
+def _weighted(spark: SparkSession, source: str) -> DataFrame:
+    return weighted_lines(load_table(spark, source, "gl_lines"), load_table(spark, source, "book_lines"))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source: str) -> DataFrame:
     """Estimated distinct customers with recognized recurring revenue per ledger month."""
-    return _reportable(spark, source).groupBy("period_start_date").agg(
+    return _weighted(spark, source).groupBy("period_start_date").agg(
         F.approx_count_distinct("entity_id", DISTINCT_RSD).cast("double").alias("distinct_customers"))
 
 
 def approx_amount_quantiles_by_account(spark: SparkSession, source: str) -> DataFrame:
     """Approximate median and 90th percentile of line amounts per account, with exact line counts."""
     q = F.percentile_approx(F.col("amount"), [0.5, 0.9], QUANTILE_ACCURACY)
-    agg = _reportable(spark, source).groupBy("account_num").agg(
+    rows = reportable_lines(load_table(spark, source, "gl_lines"), load_table(spark, source, "book_lines"))
+    agg = rows.groupBy("account_num").agg(
         F.count(F.lit(1)).alias("line_count"), q.alias("_q"))
     return agg.select("account_num", "line_count", F.col("_q")[0].cast("double").alias("median_amount"),
                       F.col("_q")[1].cast("double").alias("p90_amount"))
@@ -47,7 +48,7 @@ def approx_amount_quantiles_by_account(spark: SparkSession, source: str) -> Data
 def ledger_audit_sample(spark: SparkSession, source: str, seed: int = AUDIT_SEED,
                         fraction: float = AUDIT_FRACTION) -> DataFrame:
     """A reproducible random sample of ``ceil(fraction * n)`` reportable lines per account."""
-    return stratified_sample(_reportable(spark, source), "account_num",
+    return stratified_sample(_weighted(spark, source), "account_num",
                              ["internal_id", "line_id", "period_start_date", "amount"], fraction, seed)
 
 

@@ -26,9 +26,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recurra.operators.copies import weighted_sum
 from recurra.operators.joins import BROADCAST_ROW_LIMIT, HOT_KEY_BUCKETS, left_lookup
 from recurra.operators.lineage import ACTUAL_PLAN
-from recurra.plans.ledger import reportable_lines
+from recurra.plans.ledger import weighted_lines
 from recurra.sources.tables import load_table
 
 HORIZON_MONTHS = 12
@@ -59,9 +60,9 @@ def _element_subsidiary(spark: SparkSession, source: str) -> DataFrame:
 
 def recurring_revenue_forecast(spark: SparkSession, source: str, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Per subsidiary and coming month: scheduled, run-rate and forecast recurring revenue."""
-    lines = reportable_lines(load_table(spark, source, "gl_lines"), load_table(spark, source, "book_lines"))
+    lines = weighted_lines(load_table(spark, source, "gl_lines"), load_table(spark, source, "book_lines"))
     history = lines.groupBy("subsidiary_id", "period_start_date").agg(
-        F.sum("fxsubamount").cast(MONEY_SUM).alias("posted"))
+        weighted_sum("fxsubamount", MONEY_SUM).alias("posted"))
     # The last closed month is one scalar; as a literal it also prunes the scans below.
     last_month = history.agg(F.max("period_start_date")).first()[0]
     if last_month is None:
@@ -108,11 +109,11 @@ FEATURES = ("term_days", "active_months", "total_revenue", "avg_monthly_revenue"
 def contract_features(spark: SparkSession, source: str) -> DataFrame:
     """One row per contract: outcome label (NULL when unknown) and numeric features."""
     contracts = load_table(spark, source, "sub_contracts")
-    lines = reportable_lines(load_table(spark, source, "gl_lines"), load_table(spark, source, "book_lines"))
-    monthly = lines.groupBy("entity_id", "period_start_date").agg(F.sum("amount").cast("double").alias("rev"),
-                                                                 F.sum(F.when(F.col("amount") < 0, -F.col("amount"))
-                                                                       .otherwise(0)).cast("double").alias("credit"),
-                                                                 F.sum(F.abs("amount")).cast("double").alias("gross"))
+    lines = weighted_lines(load_table(spark, source, "gl_lines"), load_table(spark, source, "book_lines"))
+    monthly = lines.groupBy("entity_id", "period_start_date").agg(
+        weighted_sum("amount", "double").alias("rev"),
+        weighted_sum(F.greatest(-F.col("amount"), F.lit(0)), "double").alias("credit"),
+        weighted_sum(F.abs("amount"), "double").alias("gross"))
     asof = monthly.agg(F.max("period_start_date")).first()[0] or dt.date.today().replace(day=1)
     monthly = monthly.withColumn("asof", F.lit(asof))
     recent = F.col("period_start_date") > F.add_months("asof", -3)

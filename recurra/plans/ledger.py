@@ -13,18 +13,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recurra.operators.copies import collapse_copies, expand_copies, has_hot_copies, row_count, weighted_sum
 from recurra.operators.filters import (filter_posted_income, filter_recurring_accounts,
                                        filter_trailing_months, transaction_headers)
 from recurra.operators.joins import BROADCAST_ROW_LIMIT, left_lookup
 from recurra.operators.lineage import (PRIMARY_BOOK, arrangement_frame, attach_recognition_links,
                                        item_frame, restrict_to_book)
-from recurra.operators.reshape import collapse_copies, expand_copies
 from recurra.sources.tables import load_table
 
 REPORTABLE_COLUMNS = ("internal_id", "line_id", "period_start_date", "subsidiary_id", "entity_id",
                       "account_num", "amount", "fxsubamount")
 
 
+LINE_KEY = ("internal_id", "line_id")
+
 # Ledger columns the reports read; the ledger's rows sharing (internal_id, line_id) are copies.
 LEDGER_COLUMNS = ("internal_id", "line_id", "type", "document_number", "trandate", "period_id",
                   "period_start_date", "period_end_date", "subsidiary_id", "entity_id", "customer_name",
@@ -54,6 +56,12 @@ def collapsed_reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int
     return restrict_to_book(kept, books, book_id, prepared_books)
 
 
+def weighted_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
+                   prepared_books: DataFrame | None = None) -> DataFrame:
+    """Reportable lines for roll-ups: :data:`ROLLUP_COLUMNS` and a weight, never expanded."""
+    return collapsed_reportable_lines(ledger, books, book_id, ROLLUP_COLUMNS, prepared_books)
+
+
 def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
                      partitioned: bool = False, prepared_books: DataFrame | None = None,
                      collapse: bool = True) -> DataFrame:
@@ -70,7 +78,7 @@ def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY
     on the line key first, the shuffle the book and link joins share.
     """
     if collapse:
-        return expand_copies(collapsed_reportable_lines(ledger, books, book_id, ROLLUP_COLUMNS, prepared_books))
+        return expand_copies(weighted_lines(ledger, books, book_id, prepared_books), LINE_KEY, has_hot_copies(ledger, LINE_KEY))
     kept = filter_recurring_accounts(filter_posted_income(ledger))
     if partitioned:
         kept = kept.repartition("internal_id", "line_id")
@@ -130,31 +138,31 @@ def ledger_trailing_months(spark: SparkSession, source: str, end: str | dt.date
 
 # ----------------------------------------------------------------- roll-ups
 def _rollup(df: DataFrame, keys: list[str], with_amount: bool = True, with_fx: bool = True) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("line_count")]
+    aggs = [row_count().alias("line_count")]
     if with_amount:
-        aggs.append(F.sum("amount").alias("amount_total"))
+        aggs.append(weighted_sum("amount").alias("amount_total"))
     if with_fx:
-        aggs.append(F.sum("fxsubamount").alias("fxsubamount_total"))
+        aggs.append(weighted_sum("fxsubamount").alias("fxsubamount_total"))
     return df.groupBy(*keys).agg(*aggs)
 
 
 def revenue_by_period_account(spark: SparkSession, source: str) -> DataFrame:
     """Line count and exact amount sums per ledger period and account number."""
     gl, books = _tables(spark, source, "gl_lines", "book_lines")
-    return _rollup(reportable_lines(gl, books), ["period_start_date", "account_num"])
+    return _rollup(weighted_lines(gl, books), ["period_start_date", "account_num"])
 
 
 def revenue_by_customer_month(spark: SparkSession, source: str) -> DataFrame:
     """Line count and exact amount sums per customer (the line's own entity) and month."""
     gl, books = _tables(spark, source, "gl_lines", "book_lines")
-    return _rollup(reportable_lines(gl, books), ["entity_id", "period_start_date"])
+    return _rollup(weighted_lines(gl, books), ["entity_id", "period_start_date"])
 
 
 def revenue_by_subsidiary_currency(spark: SparkSession, source: str) -> DataFrame:
     """Subsidiary-currency revenue per subsidiary base currency and month."""
     gl, books, subs = _tables(spark, source, "gl_lines", "book_lines", "subsidiaries")
     cur = subs.select(F.col("internal_id").alias("sub_key"), F.col("base_currency"))
-    lines = left_lookup(reportable_lines(gl, books), cur, [("subsidiary_id", "sub_key")],
+    lines = left_lookup(weighted_lines(gl, books), cur, [("subsidiary_id", "sub_key")],
                         broadcast_rows=BROADCAST_ROW_LIMIT, row_hash=("internal_id", "line_id"))
     return _rollup(lines, ["base_currency", "period_start_date"], with_amount=False)
 
@@ -170,10 +178,9 @@ def top_customers_by_revenue(spark: SparkSession, source: str, year: int = TOP_C
     rows per task before a single small merge.
     """
     gl, books = _tables(spark, source, "gl_lines", "book_lines")
-    lines = reportable_lines(gl, books).where(
+    lines = weighted_lines(gl, books).where(
         F.col("period_start_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31)))
-    totals = lines.groupBy("entity_id").agg(F.sum("amount").alias("total"),
-                                            F.count(F.lit(1)).alias("line_count"))
+    totals = lines.groupBy("entity_id").agg(weighted_sum("amount").alias("total"), row_count().alias("line_count"))
     best = totals.orderBy(F.col("total").desc(), F.col("entity_id").asc()).limit(top)
     order = Window.orderBy(F.col("total").desc(), F.col("entity_id").asc())
     return best.select(F.row_number().over(order).alias("rank"), "entity_id", "total", "line_count")
@@ -183,7 +190,7 @@ def revenue_by_product_line_month(spark: SparkSession, source: str) -> DataFrame
     """Revenue per product line of the arrangement's own item and ledger month."""
     gl, books, links, arr, items = _tables(spark, source, "gl_lines", "book_lines", "txn_links",
                                            "rev_arrangements", "catalog_items")
-    traced = attach_recognition_links(reportable_lines(gl, books), links)
+    traced = attach_recognition_links(weighted_lines(gl, books), links)
     arrangement = arrangement_frame(arr).select("arrangement_id", "arrangement_line_id", "arrangement_item_id")
     traced = left_lookup(traced, arrangement, [("link_applied_to_id", "arrangement_id"),
                                                ("link_applied_to_line_id", "arrangement_line_id")],
@@ -192,7 +199,7 @@ def revenue_by_product_line_month(spark: SparkSession, source: str) -> DataFrame
     traced = left_lookup(traced, catalog, [("arrangement_item_id", "cat_id")],
                          broadcast_rows=BROADCAST_ROW_LIMIT, row_hash=("internal_id", "line_id"))
     return (traced.groupBy(F.col("cat_product_line_id").alias("product_line_id"), "period_start_date")
-            .agg(F.count(F.lit(1)).alias("line_count"), F.sum("amount").alias("amount_total")))
+            .agg(row_count().alias("line_count"), weighted_sum("amount").alias("amount_total")))
 
 
 # ------------------------------------------------------------- DuckDB SQL

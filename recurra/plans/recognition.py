@@ -16,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recurra.operators.copies import COPIES, collapse_copies, expand_copies, has_hot_copies, row_count
 from recurra.operators.filters import filter_posted_income
 from recurra.operators.lineage import (REVALUATION, arrangement_elements, attach_actual_plan,
                                        attach_arrangement, attach_recognition_links)
 from recurra.operators.recognition import MEASURES, with_measure_inputs
-from recurra.operators.reshape import collapse_copies, expand_copies
-from recurra.sources.tables import AccountingTables, load_table
+from recurra.plans.ledger import LINE_KEY
+from recurra.sources.tables import load_table
 
 CHAIN_COLUMNS = ("internal_id", "line_id", "period_id", "period_start_date", "period_end_date", "amount",
                  "fxsubamount", "link_type", "link_amount", "arrangement_id", "arrangement_line_id",
@@ -36,37 +37,37 @@ CHAIN_LEDGER_COLUMNS = ("internal_id", "line_id", "period_id", "period_start_dat
 
 
 def trace_chain(ledger_lines: DataFrame, links: DataFrame, arrangements: DataFrame, elements: DataFrame,
-                plans: DataFrame, collapse: bool = True) -> DataFrame:
+                plans: DataFrame) -> DataFrame:
     """Ledger lines -> links -> arrangement and element -> Actual plan rows (all left joins).
 
-    With ``collapse``, exact copies of a ledger line travel through the joins
-    as one row with a count (pre-aggregated before the shuffle) and are
-    expanded after the last join.
+    Exact copies of a ledger line travel as one row with a weight
+    (:mod:`recurra.operators.copies`), pre-aggregated before the first shuffle.
     """
-    if collapse:
-        lines = collapse_copies(ledger_lines, ("internal_id", "line_id"), CHAIN_LEDGER_COLUMNS)
-    else:
-        lines = ledger_lines.repartition("internal_id", "line_id")
+    lines = collapse_copies(ledger_lines, LINE_KEY, CHAIN_LEDGER_COLUMNS)
     linked = attach_recognition_links(lines, links)
-    traced = attach_actual_plan(attach_arrangement(linked, arrangement_elements(arrangements, elements)), plans)
-    return expand_copies(traced) if collapse else traced
+    return attach_actual_plan(attach_arrangement(linked, arrangement_elements(arrangements, elements)), plans)
 
 
-def chain_frame(spark: SparkSession, source: str) -> DataFrame:
-    """The traced frame of all posted income lines, every column kept."""
+def weighted_chain(spark: SparkSession, source: str) -> DataFrame:
+    """The traced frame of all posted income lines, every column kept, copies of a line as one weighted row."""
     names = ("gl_lines", "txn_links", "rev_arrangements", "rev_elements", "rev_plans")
     gl, links, arr, el, plans = [load_table(spark, source, n) for n in names]
     return with_measure_inputs(trace_chain(filter_posted_income(gl), links, arr, el, plans))
 
 
+def chain_rows(spark: SparkSession, source: str, weighted: DataFrame) -> DataFrame:
+    """Rows derived from :func:`weighted_chain` (line key and weight still among the columns), each copy its own row."""
+    return expand_copies(weighted, LINE_KEY, has_hot_copies(load_table(spark, source, "gl_lines"), LINE_KEY))
+
+
 def recognition_chain(spark: SparkSession, source: str) -> DataFrame:
     """Posted income lines walked to link, arrangement, element and Actual plan row."""
-    return chain_frame(spark, source).select(*CHAIN_COLUMNS)
+    return chain_rows(spark, source, weighted_chain(spark, source).select(*CHAIN_COLUMNS, COPIES))
 
 
 def _measure_job(name: str, keys: tuple[str, ...]):
     def job(spark: SparkSession, source: str) -> DataFrame:
-        return chain_frame(spark, source).select(*keys, MEASURES[name]().alias(name))
+        return chain_rows(spark, source, weighted_chain(spark, source).select(*keys, MEASURES[name]().alias(name), COPIES))
     return job
 
 
@@ -126,9 +127,9 @@ def adjusted_catch_up(spark: SparkSession, source: str) -> DataFrame:
 
 def term_days(spark: SparkSession, source: str) -> DataFrame:
     """Element and plan terms in days, both ends included."""
-    return chain_frame(spark, source).select(
+    return chain_rows(spark, source, weighted_chain(spark, source).select(
         *_PLAN_KEYS, MEASURES["element_term_in_days"]().alias("element_term_in_days"),
-        MEASURES["rev_rec_term_in_days"]().alias("rev_rec_term_in_days"))
+        MEASURES["rev_rec_term_in_days"]().alias("rev_rec_term_in_days"), COPIES))
 
 
 def element_sales_amount(spark: SparkSession, source: str) -> DataFrame:
@@ -145,24 +146,24 @@ def recognition_invariant_check(spark: SparkSession, source: str) -> DataFrame:
     planned period; a NULL full amount also counts as a break.
     """
     names = ("full_recognized_amount", "revenue_amount", "catch_amount", "pre_rec_amount")
-    chain = chain_frame(spark, source).where(
+    chain = weighted_chain(spark, source).where(
         F.coalesce(F.col("link_type") != F.lit(REVALUATION), F.lit(True))
         & F.col("element_start_date").isNotNull() & F.col("planned_period_id").isNotNull())
-    measured = chain.select(*_PLAN_KEYS, *[MEASURES[n]().alias(n) for n in names])
+    measured = chain.select(*_PLAN_KEYS, *[MEASURES[n]().alias(n) for n in names], COPIES)
     total = F.col("revenue_amount") + F.col("catch_amount") + F.col("pre_rec_amount")
     broken = F.col("full_recognized_amount").isNull() | ~F.coalesce(F.col("full_recognized_amount") == total,
                                                                       F.lit(False))
-    return measured.where(broken)
+    return chain_rows(spark, source, measured.where(broken))
 
 
 def plan_fanout_check(spark: SparkSession, source: str) -> DataFrame:
     """Ledger lines matched by more plan rows than they have distinct links."""
-    chain = chain_frame(spark, source)
+    chain = weighted_chain(spark, source)
     link_row = F.struct("link_type", "link_applied_to_id", "link_applied_to_line_id", "link_amount",
                         "link_fxamount", "link_date")
     grouped = chain.groupBy("internal_id", "line_id").agg(
-        F.count(F.lit(1)).alias("chain_rows"),
-        F.count("plan_id").alias("plan_matches"),
+        row_count().alias("chain_rows"),
+        F.sum(F.when(F.col("plan_id").isNotNull(), F.col(COPIES)).otherwise(0)).alias("plan_matches"),
         F.countDistinct("plan_id").alias("distinct_plans"),
         F.count_distinct(F.when(F.col("link_type").isNotNull(), link_row)).alias("_links"),
         F.max(F.col("link_type").isNull().cast("int")).alias("_unlinked"))
@@ -171,12 +172,6 @@ def plan_fanout_check(spark: SparkSession, source: str) -> DataFrame:
         "internal_id", "line_id", "chain_rows", "plan_matches", "distinct_plans")
 
 
-def chain_tables(tables: AccountingTables) -> DataFrame:
-    """The traced frame from already loaded tables."""
-    return with_measure_inputs(trace_chain(filter_posted_income(tables.gl_lines), tables.txn_links,
-                                           tables.rev_arrangements, tables.rev_elements, tables.rev_plans))
-
-
 # ------------------------------------------------------------- DuckDB SQL
 RECOGNITION_CHAIN_CTE = """
 WITH l AS (SELECT DISTINCT * FROM txn_links),

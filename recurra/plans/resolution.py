@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recurra.operators.copies import COPIES, expand_copies, has_hot_copies, weigh
+from recurra.operators.filters import transaction_headers
 from recurra.operators.joins import BROADCAST_ROW_LIMIT, left_lookup, renamed
 from recurra.operators.lineage import (ACTUAL_PLAN, arrangement_elements, arrangement_frame, attach_contract,
                                        attach_recognition_links, attach_renewal_order, attach_successor_customer,
@@ -188,24 +190,30 @@ def _element_orders(elements: DataFrame, gl: DataFrame) -> DataFrame:
 def source_order_resolution(spark: SparkSession, source: str) -> DataFrame:
     """The source sales order header named at the end of each element's reference text."""
     el, gl = _load(spark, source, "rev_elements", "gl_lines")
-    return renamed(_element_orders(el, gl), [("element_id", "element_id"), *ORDER_COLUMNS])
+    orders = renamed(_element_orders(el, gl), [("element_id", "element_id"), *ORDER_COLUMNS, (COPIES, COPIES)])
+    return _per_header(orders, gl, "element_id")
+
+
+def _per_header(weighted: DataFrame, gl: DataFrame, *by: str) -> DataFrame:
+    """Rows that matched a repeated document header, once for each time the ledger holds it."""
+    return expand_copies(weighted, by, has_hot_copies(transaction_headers(gl), ("internal_id",)))
 
 
 def _end_user_rows(spark: SparkSession, source: str) -> DataFrame:
     el, gl, customers = _load(spark, source, "rev_elements", "gl_lines", "customer_accounts")
     orders = renamed(_element_orders(el, gl), [("element_id", "order_element_id"),
-                                               ("original_end_user_id", "original_end_user_id")])
-    rows = left_lookup(_import_rows(spark, source), orders, [("arrangement_element_id", "order_element_id")],
-                       row_hash=ARR_HASH)
+                                               ("original_end_user_id", "original_end_user_id"), (COPIES, "order_copies")])
+    rows = weigh(left_lookup(_import_rows(spark, source), orders, [("arrangement_element_id", "order_element_id")],
+                             row_hash=ARR_HASH), "order_copies")
     rows = attach_successor_customer(rows, customers)
     return resolve_end_user(rows, customers, ARR_HASH)
 
 
 def end_user_resolution(spark: SparkSession, source: str) -> DataFrame:
     """End user: imported end user, else the source order's, else the successor, else the customer."""
-    return _end_user_rows(spark, source).select(
-        "arrangement_id", "arrangement_line_id", "plan_number", F.col("end_user_id").alias("end_user_id"),
-        F.col("end_user_name").alias("end_user"))
+    rows = _end_user_rows(spark, source).select(
+        "arrangement_id", "arrangement_line_id", "plan_number", "end_user_id", F.col("end_user_name").alias("end_user"), COPIES)
+    return _per_header(rows, load_table(spark, source, "gl_lines"), *ARR_HASH, "plan_number")
 
 
 def channel_partner(spark: SparkSession, source: str) -> DataFrame:
@@ -215,9 +223,10 @@ def channel_partner(spark: SparkSession, source: str) -> DataFrame:
                                                                              "arrangement_customer_id"))
     rows = resolve_customer(rows, customers, "billed_key", "billed_", ARR_HASH)
     differs = F.col("billed_id") != F.col("end_user_id")
-    return rows.select("arrangement_id", "arrangement_line_id", "plan_number", "end_user_id",
+    rows = rows.select("arrangement_id", "arrangement_line_id", "plan_number", "end_user_id",
                        F.when(differs, F.col("billed_id")).alias("partner_id"),
-                       F.when(differs, F.col("billed_name")).alias("partner"))
+                       F.when(differs, F.col("billed_name")).alias("partner"), COPIES)
+    return _per_header(rows, load_table(spark, source, "gl_lines"), *ARR_HASH, "plan_number")
 
 
 def _header_contracts(spark: SparkSession, source: str) -> DataFrame:
@@ -244,9 +253,9 @@ def renewal_order_attachment(spark: SparkSession, source: str) -> DataFrame:
     """Each contract with its renewal sales order header and whether it was declined."""
     contracts, gl = _load(spark, source, "sub_contracts", "gl_lines")
     joined = attach_renewal_order(contract_frame(contracts), gl)
-    return joined.select("contract_id", "renewal_transaction_id",
-                         F.col("renewing_document_number").alias("renewing_document_number"),
-                         F.col("renewing_is_declined").alias("is_renewing_so_declined"))
+    rows = joined.select("contract_id", "renewal_transaction_id", "renewing_document_number",
+                         F.col("renewing_is_declined").alias("is_renewing_so_declined"), COPIES)
+    return _per_header(rows, gl, "contract_id")
 
 
 def planned_period_end(spark: SparkSession, source: str) -> DataFrame:

@@ -24,8 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recurra.operators.copies import COPIES
 from recurra.operators.lineage import PRIMARY_BOOK, kept_book_frame
-from recurra.plans.detail import detail_columns, detail_rows, trace_detail
+from recurra.plans.detail import detail_columns, detail_rows, report_rows, trace_detail
 from recurra.plans.ledger import reportable_lines
 from recurra.sources.state import job_folder
 from recurra.sources.tables import AccountingTables, load_table
@@ -107,8 +108,9 @@ def recurring_revenue_stream(spark: SparkSession, source: str, state_dir: str |
     layout = ",".join(name for name, _ in detail_columns())
     folder = job_folder(spark, "recurring_revenue_stream", source, state_dir, layout)
     tables = AccountingTables.load(spark, source)
-    rows = detail_rows(trace_detail(tables, ledger=read_ledger_stream(spark, source),
-                                    prepared_books=kept_book_frame(tables.book_lines), collapse=False))
+    traced = trace_detail(tables, ledger=read_ledger_stream(spark, source),
+                          prepared_books=kept_book_frame(tables.book_lines), collapse=False)
+    rows = report_rows(detail_rows(traced, True, COPIES), tables)
     query = (rows.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/table")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     finish([query])

@@ -324,13 +324,14 @@ def test_renewal_product_line_totals_match_detail(spark, tiny):
 
 
 def test_collapse_copies_round_trip_and_guard(spark):
-    from recurra.operators.reshape import collapse_copies, expand_copies
+    from recurra.operators.copies import collapse_copies, expand_copies
     # Made-up lines: one repeated many times, one NULL amount, one single.
     rows = [(1, 1, 10.0)] * 40 + [(1, 2, None)] * 2 + [(2, 1, 5.0)]
     df = spark.createDataFrame(rows, "internal_id long, line_id long, amount double")
     collapsed = collapse_copies(df, ("internal_id", "line_id"), ["internal_id", "line_id", "amount"])
     assert collapsed.count() == 3
-    assert normalized(expand_copies(collapsed).collect()) == normalized(rows)
+    for hot in (False, True):
+        assert normalized(expand_copies(collapsed, ("internal_id", "line_id"), hot).collect()) == normalized(rows)
     differing = spark.createDataFrame([(1, 1, 10.0), (1, 1, 11.0)], "internal_id long, line_id long, amount double")
     with pytest.raises(Exception, match="are not copies"):
         collapse_copies(differing, ("internal_id", "line_id"), ["amount"]).collect()
