@@ -96,6 +96,12 @@ DECLARED_COLUMNS: dict[str, dict[str, T.DataType]] = {
 
 ACCOUNTING_TABLES = tuple(DECLARED_COLUMNS)
 
+# Columns of tables that some reports read beside the accounting export.
+DECLARED_COLUMNS["other_revenue"] = {
+    "customer_id": ID, "period_start_date": DATE, "usage_revenue": MONEY,
+    "pass_through_amount": MONEY, "borrowing_base_revenue": MONEY,
+}
+
 
 class SchemaMismatch(ValueError):
     """A required column is missing or has a type no report can use."""
