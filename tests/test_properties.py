@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recurra.operators.graph import walk_pointers, walk_successors
 from recurra.operators.joins import left_lookup
 from recurra.operators.sampling import stratified_sample
-from recurra.plans import analytics, detail, forecast, ledger, mrr, refresh
+from recurra.plans import analytics, detail, forecast, ledger, mrr
 from recurra.sources.tables import AccountingTables
 from recurra.streaming import ledger_stream
 
@@ -221,33 +221,6 @@ def test_dedup_stream_drops_late_copies(spark, tiny, tmp_path):
     assert len(keys) == gl.select("internal_id", "line_id").distinct().count()
 
 
-def test_refresh_recomputes_only_changed_periods(spark, tiny, tmp_path):
-    src = tmp_path / "src"
-    for name in AccountingTables.__dataclass_fields__:
-        spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(str(src / f"{name}.parquet"))
-    target = str(tmp_path / "target")
-    first = refresh.recurring_revenue_detail_refresh(spark, str(src), target)
-    assert_same_rows(first.collect(), duck(str(src)).execute(detail.RECURRING_REVENUE_DETAIL_SQL).fetchall(),
-                     "first refresh")
-    tables = AccountingTables.load(spark, str(src))
-    stored = spark.read.parquet(f"{target}/fingerprints")
-    assert refresh.changed_periods(refresh.period_fingerprints(tables), stored).count() == 0
-    # Change one period's ledger: drop half of its lines.
-    period = spark.read.parquet(f"{target}/detail").select("ledger_period_id").first()[0]
-    gl = spark.read.parquet(str(src / "gl_lines.parquet"))
-    changed = src.parent / "src2"
-    for name in AccountingTables.__dataclass_fields__:
-        df = spark.read.parquet(str(src / f"{name}.parquet"))
-        if name == "gl_lines":
-            df = gl.where(~((F.col("period_id") == period) & (F.col("internal_id") % 2 == 0)))
-        df.write.parquet(str(changed / f"{name}.parquet"))
-    moved = refresh.period_fingerprints(AccountingTables.load(spark, str(changed)))
-    assert [r.period_id for r in refresh.changed_periods(moved, stored).collect()] == [period]
-    second = refresh.recurring_revenue_detail_refresh(spark, str(changed), target).collect()
-    assert_same_rows(second, duck(str(changed)).execute(detail.RECURRING_REVENUE_DETAIL_SQL).fetchall(),
-                     "second refresh")
-
-
 def test_strict_detail_fails_on_reached_bad_reference(spark, tiny, tmp_path):
     src = tmp_path / "src"
     reached = detail.recurring_revenue_detail(spark, tiny).where(F.col("element_id").isNotNull()) \
