@@ -40,8 +40,7 @@ ROLLUP_COLUMNS = ("internal_id", "line_id", "trandate", "period_id", "period_sta
 
 
 def collapsed_reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
-                               columns: tuple[str, ...] = LEDGER_COLUMNS,
-                               prepared_books: DataFrame | None = None) -> DataFrame:
+                               columns: tuple[str, ...] = LEDGER_COLUMNS) -> DataFrame:
     """Reportable lines with exact ledger copies collapsed into a ``_copies`` count.
 
     Copies of a ledger line are collapsed on the line key, combining
@@ -53,36 +52,21 @@ def collapsed_reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int
     """
     kept = collapse_copies(filter_recurring_accounts(filter_posted_income(ledger)), ("internal_id", "line_id"),
                            columns)
-    return restrict_to_book(kept, books, book_id, prepared_books)
+    return restrict_to_book(kept, books, book_id)
 
 
-def weighted_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
-                   prepared_books: DataFrame | None = None) -> DataFrame:
+def weighted_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK) -> DataFrame:
     """Reportable lines for roll-ups: :data:`ROLLUP_COLUMNS` and a weight, never expanded."""
-    return collapsed_reportable_lines(ledger, books, book_id, ROLLUP_COLUMNS, prepared_books)
+    return collapsed_reportable_lines(ledger, books, book_id, ROLLUP_COLUMNS)
 
 
-def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK,
-                     partitioned: bool = False, prepared_books: DataFrame | None = None,
-                     collapse: bool = True) -> DataFrame:
+def reportable_lines(ledger: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK) -> DataFrame:
     """Posted income lines on recurring accounts, held in the primary book on the same date.
 
     One row per ledger row and matching book row (repeated book rows repeat
-    the line).  By default the rows carry the ledger columns the roll-ups read
-    (:data:`ROLLUP_COLUMNS`) and the book's id and name, and the join runs on
-    collapsed copies
-    (:func:`collapsed_reportable_lines`) and the rows are expanded after it.
-
-    Without ``collapse`` (a stream, where grouping would be stateful) the rows
-    join as they are; ``partitioned`` then hash-partitions the filtered lines
-    on the line key first, the shuffle the book and link joins share.
+    the line), with the columns of :data:`ROLLUP_COLUMNS` and the book's id and name.
     """
-    if collapse:
-        return expand_copies(weighted_lines(ledger, books, book_id, prepared_books), LINE_KEY, has_hot_copies(ledger, LINE_KEY))
-    kept = filter_recurring_accounts(filter_posted_income(ledger))
-    if partitioned:
-        kept = kept.repartition("internal_id", "line_id")
-    return restrict_to_book(kept, books, book_id, prepared_books)
+    return expand_copies(weighted_lines(ledger, books, book_id), LINE_KEY, has_hot_copies(ledger, LINE_KEY))
 
 
 def _tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -146,10 +130,15 @@ def _rollup(df: DataFrame, keys: list[str], with_amount: bool = True, with_fx: b
     return df.groupBy(*keys).agg(*aggs)
 
 
+def revenue_totals(lines: DataFrame) -> DataFrame:
+    """Line count and exact amount sums of weighted lines per ledger period and account number."""
+    return _rollup(lines, ["period_start_date", "account_num"])
+
+
 def revenue_by_period_account(spark: SparkSession, source: str) -> DataFrame:
     """Line count and exact amount sums per ledger period and account number."""
     gl, books = _tables(spark, source, "gl_lines", "book_lines")
-    return _rollup(weighted_lines(gl, books), ["period_start_date", "account_num"])
+    return revenue_totals(weighted_lines(gl, books))
 
 
 def revenue_by_customer_month(spark: SparkSession, source: str) -> DataFrame:

@@ -5,10 +5,11 @@ or a catalog table; the other accounting tables are static lookups.  Every job k
 its progress in a checkpoint folder, so a restart after a stop neither loses
 nor repeats input, and writes its result to a table folder:
 
-* aggregates run in complete mode and overwrite their table each
-  micro-batch (idempotent if a batch is replayed);
-* row outputs append through the file sink, whose commit log makes each
-  row appear once even when a batch is replayed.
+* reports run as a query of their own on every micro-batch and write to a
+  folder named by its number, which a replayed batch overwrites;
+* the late-entry monitor runs in complete mode and overwrites its table;
+* deduplicated lines append through the file sink, whose commit log makes
+  each row appear once even when a batch is replayed.
 
 No watermark drops rows: a line entered a year after its period still
 updates that period, and a copy arriving a year later is still recognized as
@@ -21,13 +22,15 @@ State and tables live in the job's folder (:mod:`recurra.sources.state`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.operators.copies import COPIES
-from recurra.operators.lineage import PRIMARY_BOOK, kept_book_frame
-from recurra.plans.detail import detail_columns, detail_rows, report_rows, trace_detail
-from recurra.plans.ledger import reportable_lines
+from recurra.operators.joins import fits_broadcast
+from recurra.plans.detail import detail_columns, recurring_revenue_detail_frame
+from recurra.plans.ledger import revenue_totals, weighted_lines
 from recurra.sources.state import job_folder
 from recurra.sources.tables import AccountingTables, load_table
 from recurra.streaming.table_streams import finish, stream_table
@@ -46,23 +49,48 @@ def _overwrite_each_batch(path: str):
     return write
 
 
-def running_revenue_by_period(ledger_stream: DataFrame, books: DataFrame, book_id: int = PRIMARY_BOOK) -> DataFrame:
-    """Streaming roll-up of reportable lines per period and account (complete-mode aggregate)."""
-    kept = reportable_lines(ledger_stream, books, book_id, prepared_books=kept_book_frame(books, book_id),
-                            collapse=False)
-    return kept.groupBy("period_start_date", "account_num").agg(
-        F.count(F.lit(1)).alias("line_count"), F.sum("amount").alias("amount_total"),
-        F.sum("fxsubamount").alias("fxsubamount_total"))
+def matching_batch(batch: DataFrame) -> Callable[..., DataFrame]:
+    """A filter ``(table, document column, line column)`` that keeps the rows of the batch's documents or lines.
+
+    The batch's keys are broadcast while they are few, so a large table is
+    filtered where it is read and only the rows that match are shuffled.
+    """
+    lines = batch.select(F.col("internal_id").alias("_document"), F.col("line_id").alias("_line")).distinct()
+    few = fits_broadcast(lines)
+
+    def of_batch(table: DataFrame, document: str, line: str | None = None) -> DataFrame:
+        same = F.col(document) == F.col("_document")
+        same = same if line is None else same & (F.col(line) == F.col("_line"))
+        return table.join(F.broadcast(lines), same, "left_semi") if few else table
+
+    return of_batch
+
+
+def run_by_batch(spark: SparkSession, source: str, folder: str, rows_of: Callable[[DataFrame, Callable[..., DataFrame]], DataFrame]) -> DataFrame:
+    """Apply ``rows_of`` to every micro-batch of the ledger and its :func:`matching_batch`; returns the rows of all batches so far.
+
+    A batch is an ordinary query, with adaptive execution and copies as weights,
+    and has a folder of its own: one replayed after a stop replaces its rows.
+    """
+    table = f"{folder}/table"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        rows_of(batch, matching_batch(batch)).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.unpersist()
+
+    finish([read_ledger_stream(spark, source).writeStream.foreachBatch(write)
+            .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()])
+    return spark.read.parquet(table).drop("batch_id")
 
 
 def revenue_stream_by_period(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
-    """Run the running-revenue stream over every arrived ledger file; return its table."""
-    folder = job_folder(spark, "revenue_stream_by_period", source, state_dir)
-    agg = running_revenue_by_period(read_ledger_stream(spark, source), load_table(spark, source, "book_lines"))
-    query = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{folder}/table"))
-             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    finish([query])
-    return spark.read.parquet(f"{folder}/table")
+    """Running revenue per period and account over every arrived ledger file, from the sums that each batch added."""
+    folder, books = job_folder(spark, "revenue_stream_by_period", source, state_dir), load_table(spark, source, "book_lines")
+    sums = run_by_batch(spark, source, folder, lambda batch, of_batch: revenue_totals(
+        weighted_lines(batch, of_batch(books, "internal_id", "line_id"))))
+    return sums.groupBy("period_start_date", "account_num").agg(
+        F.sum("line_count").alias("line_count"), *[F.sum(c).cast("decimal(28,2)").alias(c) for c in ("amount_total", "fxsubamount_total")])
 
 
 def distinct_ledger_lines(ledger_stream: DataFrame) -> DataFrame:
@@ -108,13 +136,9 @@ def recurring_revenue_stream(spark: SparkSession, source: str, state_dir: str |
     layout = ",".join(name for name, _ in detail_columns())
     folder = job_folder(spark, "recurring_revenue_stream", source, state_dir, layout)
     tables = AccountingTables.load(spark, source)
-    traced = trace_detail(tables, ledger=read_ledger_stream(spark, source),
-                          prepared_books=kept_book_frame(tables.book_lines), collapse=False)
-    rows = report_rows(detail_rows(traced, True, COPIES), tables)
-    query = (rows.writeStream.format("parquet").outputMode("append").option("path", f"{folder}/table")
-             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
-    finish([query])
-    return spark.read.parquet(f"{folder}/table")
+    return run_by_batch(spark, source, folder, lambda batch, of_batch: recurring_revenue_detail_frame(replace(
+        tables, book_lines=of_batch(tables.book_lines, "internal_id", "line_id"), rev_plans=of_batch(tables.rev_plans, "journal_id"),
+        txn_links=of_batch(tables.txn_links, "applying_id", "applying_line_id")), ledger=batch))
 
 
 # ------------------------------------------------------------- DuckDB SQL

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recurra.sources.tables import ACCOUNTING_TABLES, SchemaMismatch, accounting_snapshot_load, load_table
-from recurra.streaming.ledger_stream import revenue_stream_by_period
+from recurra.streaming.ledger_stream import matching_batch, revenue_stream_by_period
 from recurra.streaming.table_streams import accounting_stream_load, land_tables
 
 
@@ -67,3 +67,13 @@ def test_reports_stream_from_a_namespace_and_from_landed_tables(spark, odd, name
     assert want and counts(revenue_stream_by_period(spark, namespace, str(tmp_path / "b"))) == want
     landed = land_tables(spark, odd, str(tmp_path / "c"), ("gl_lines", "book_lines"))
     assert counts(revenue_stream_by_period(spark, landed, str(tmp_path / "d"))) == want
+
+
+def test_batch_shuffles_only_rows_of_its_lines(spark, odd):
+    ledger, books = load_table(spark, odd, "gl_lines"), load_table(spark, odd, "book_lines")
+    batch = ledger.where("internal_id % 50 = 0")
+    kept = matching_batch(batch)(books, "internal_id", "line_id")
+    lines = {tuple(r) for r in batch.select("internal_id", "line_id").collect()}
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted((tuple(r) for r in books.collect() if (r["internal_id"], r["line_id"]) in lines), key=repr)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
