@@ -40,3 +40,17 @@ def sales_range_slices(sales: DataFrame, start: str | dt.date, end: str | dt.dat
     current = filter_date_range(sales, date, start, end).select(F.lit("current").alias("slice"), "*")
     prior = filter_prior_year(sales, date, start, end).select(F.lit("previous").alias("slice"), "*")
     return stack_periods(current, prior)
+
+
+def sales_by_product(tagged: DataFrame, product: Sequence[str]) -> DataFrame:
+    """Totals of :func:`sales_year_over_year` rows per ``product`` columns: both years' amounts, margins and revenue growth.
+
+    NULL amounts are ignored.  Growth is a fraction of the previous year's revenue, NULL when that is 0.
+    """
+    names = [f"{year}_year_{measure}" for measure in SALES_MEASURES for year in ("current", "previous")]
+    out = tagged.groupBy(*product).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in names])
+    for year in ("current", "previous"):
+        margin = F.col(f"{year}_year_revenue_amount") - F.col(f"{year}_year_cogs_amount")
+        out = out.withColumn(f"{year}_year_margin", margin.cast("decimal(28,2)"))
+    was = F.col("previous_year_revenue_amount").cast("double")
+    return out.withColumn("revenue_growth", (F.col("current_year_revenue_amount").cast("double") - was) / F.nullif(was, F.lit(0.0)))

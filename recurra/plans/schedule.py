@@ -54,6 +54,32 @@ def posting_timeliness_summary(spark: SparkSession, source: str) -> DataFrame:
             .select("posting_period_id", "posting_period_start", "timing", "plan_rows", "amount_total"))
 
 
+def recognition_recalculation(spark: SparkSession, source: str) -> DataFrame:
+    """Each element's sales amount spread evenly over the days of its term, per month, beside what its Actual plans schedule.
+
+    Elements without a rate, without both dates or with a term that ends before it
+    starts are left out.
+    """
+    elements = load_table(spark, source, "rev_elements").where(
+        F.col("exchange_rate").isNotNull() & (F.col("end_date") >= F.col("start_date")))
+    month = F.col("month_start")
+    months = elements.select(
+        F.col("internal_id").alias("element_id"), "start_date", "end_date", (F.col("sales_amount") * F.col("exchange_rate")).cast("double").alias("sold"),
+        F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    days = F.datediff(F.least("end_date", F.last_day(month)), F.greatest("start_date", month)) + 1
+    expected = months.select("element_id", "month_start", (F.col("sold") * days / (F.datediff("end_date", "start_date") + 1)).alias("expected"),
+                             F.lit(None).cast("decimal(18,2)").alias("planned"))
+    plans = load_table(spark, source, "rev_plans").where(F.col("revenue_plan_type") == ACTUAL_PLAN)
+    dated = left_lookup(plans.select("created_from_id", "planned_period_id", "amount_line_level"), _periods(spark, source, "p_"),
+                        [("planned_period_id", "p_id")], how="inner", broadcast_rows=BROADCAST_ROW_LIMIT)
+    planned = dated.join(elements, F.col("created_from_id") == F.col("internal_id"), "left_semi").select(
+        F.col("created_from_id").alias("element_id"), F.trunc("p_start", "month").alias("month_start"),
+        F.lit(None).cast("double").alias("expected"), F.col("amount_line_level").alias("planned"))
+    return expected.unionByName(planned).groupBy("element_id", "month_start").agg(
+        F.coalesce(F.sum("expected"), F.lit(0.0)).alias("expected_amount"),
+        F.coalesce(F.sum("planned"), F.lit(0)).cast("decimal(28,2)").alias("planned_amount"))
+
+
 def plan_element_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Elements whose Actual plan line amounts do not sum to the converted sales amount."""
     plans, el = load_table(spark, source, "rev_plans"), load_table(spark, source, "rev_elements")
@@ -117,3 +143,17 @@ SELECT c.status, COUNT(*) AS contracts, COUNT(o.internal_id) AS with_renewal_ord
 FROM sub_contracts c LEFT JOIN o ON o.internal_id = c.renewal_transaction_id
 GROUP BY 1
 """
+
+RECOGNITION_RECALCULATION_SQL = """
+WITH e AS (SELECT internal_id, start_date, end_date, CAST(sales_amount * exchange_rate AS DOUBLE) AS sold,
+                  date_diff('day', start_date, end_date) + 1 AS days
+           FROM rev_elements WHERE exchange_rate IS NOT NULL AND end_date >= start_date),
+d AS (SELECT internal_id, sold, days, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day FROM e),
+x AS (SELECT internal_id, CAST(date_trunc('month', day) AS DATE) AS m, MIN(sold) * COUNT(*) / MIN(days) AS a FROM d GROUP BY 1, 2),
+p AS (SELECT e.internal_id, CAST(date_trunc('month', f.period_start_date) AS DATE) AS m, SUM(r.amount_line_level) AS a
+      FROM rev_plans r JOIN e ON e.internal_id = r.created_from_id JOIN fiscal_periods f ON f.internal_id = r.planned_period_id
+      WHERE r.revenue_plan_type = 'Actual' GROUP BY 1, 2)
+SELECT coalesce(x.internal_id, p.internal_id) AS element_id, coalesce(x.m, p.m) AS month_start, coalesce(x.a, 0.0) AS expected_amount,
+       CAST(coalesce(p.a, 0) AS DECIMAL(28,2)) AS planned_amount
+FROM x FULL JOIN p ON x.internal_id = p.internal_id AND x.m = p.m
+"""
