@@ -35,7 +35,7 @@ STOP_WORDS = frozenset("""
     al como con de del el ella en es esta este fue ha la las lo los más me no o para pero por que se si sin su sus un una y ya
 """.split())
 #: Elements whose content is never shown as text.
-HIDDEN = ["script", "style", "template", "noscript", "textarea", "title", "svg", "math", "iframe", "object", "select", "canvas"]
+HIDDEN = ["script", "style", "template", "noscript", "textarea", "title", "svg", "annotation", "iframe", "object", "select", "canvas"]
 #: Elements that hold something other than the article.
 ASIDE = frozenset(["nav", "footer", "aside", "form", "menu", "dialog", "button"])
 ARTICLE = frozenset(["article", "main"])
@@ -53,10 +53,14 @@ ASIDE_NAMES = re.compile(r"""(?x) (?<![a-z]) (?<!\bno-) (?<!\bhas-) (?<!\bwith-)
     | recommend\w* | comments? | commentlist | disqus | replies | respond | sidebar | side | widget\w* | menu | nav | navbar | navigation
     | breadcrumbs? | pagination | pager | footer | masthead | topbar | toolbar | search | complementary | contentinfo ) (?![a-z])""")
 
+#: Words that mark readers' comments, which are left out however long they are.
+COMMENT_NAMES = re.compile(r"(?<![a-z])(?<!\bno-)(?<!\bhas-)(?<!\bwith-)(?<!\bwithout-)(?:comments?|commentlist|disqus|replies|respond)(?![a-z])")
+
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^'">]++|"[^"]*+"|'[^']*+')*+|[^>]*)>)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _END = {name: re.compile(rf"</{name}\s*[^>]*>", re.I) for name in HIDDEN}
 _WORD = re.compile(r"[^\W\d_]+")
+_STOP = re.compile(r"[.!?\u3002\uff01\uff1f\u061f\u0964]")
 #: A name describes the layout if less than this share of the prose stands outside the elements that bear such names.
 LEAST_SHARE = 0.1
 #: Article elements are teasers if the prose outside them is so many times as long as the longest one's text.
@@ -73,6 +77,7 @@ class Block(NamedTuple):
     aside: bool
     article: int
     named: int
+    comment: bool
 
 
 def blocks(page: str) -> list[Block]:
@@ -80,7 +85,7 @@ def blocks(page: str) -> list[Block]:
     out: list[Block] = []
     text: list[str] = []
     linked, in_link, at, articles = 0, False, 0, 0
-    stack: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
+    stack: list[tuple[str, bool, int, int, bool]] = [("", False, 0, 0, False)]
 
     def add(piece: str) -> None:
         nonlocal linked
@@ -120,31 +125,38 @@ def blocks(page: str) -> list[Block]:
                 if depth:
                     del stack[depth:]
             else:
-                _, aside, article, named = stack[-1]
+                _, aside, article, named, comment = stack[-1]
                 if name in ARTICLE and not article:
                     articles += 1
                     article, named = articles, 0
                 aside = aside or name in ASIDE or name == "header" and not article
-                if not aside and name not in ARTICLE and tag[3]:
-                    named += any(ASIDE_NAMES.search(m[1].lower()) for m in _NAMES.finditer(tag[3]))
-                stack.append((name, aside, article, named))
+                names = [m[1].lower() for m in _NAMES.finditer(tag[3])] if tag[3] else []
+                comment = comment or any(map(COMMENT_NAMES.search, names))
+                if not aside and name not in ARTICLE:
+                    named += any(map(ASIDE_NAMES.search, names))
+                stack.append((name, aside, article, named, comment))
     add(page[at:])
     end()
     return out
 
 
+def _mostly_linked(block: Block) -> bool:
+    return block.linked > 0.5 * len(block.text)
+
+
 def first_label(block: Block) -> int:
     """What a block is by itself: part of the main text, something else, or open."""
     if block.aside:
         return BAD
     length = len(block.text)
-    if block.linked > 0.5 * length:
+    if _mostly_linked(block):
         return BAD
     if length < 70:
         return OPEN
     words = _WORD.findall(block.text.lower())
     density = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-    if density >= 0.2:
+    # Other scripts have no stop words here: sentences show by their punctuation.
+    if density >= 0.2 or sum(c > "\u024f" for c in block.text) > 0.5 * length and _STOP.search(block.text):
         return GOOD
     # An article element vouches for texts that are no prose, such as tables and lists.
     return OPEN if block.article or density >= 0.1 else BAD
@@ -170,6 +182,15 @@ def main_text(page: str | None) -> str:
     """The main text of an HTML page, its blocks joined by single spaces; empty if there is none."""
     found = blocks(page or "")
     labels = [first_label(b) for b in found]
+    # Where all prose lies within such names, they describe the page.
+    if any(b.comment for b in found) and any(label == GOOD and not b.comment for b, label in zip(found, labels, strict=True)):
+        found = [b._replace(aside=b.aside or b.comment) for b in found]
+        labels = [first_label(b) for b in found]
+    # A paragraph that is one link belongs to the article; links in a row are a list of links.
+    lone = [i for i, b in enumerate(found) if b.article and _mostly_linked(b) and first_label(b._replace(linked=0)) == GOOD
+            and not any(_mostly_linked(near) for near in found[max(0, i - 1):i] + found[i + 1:i + 2])]
+    for i in lone:
+        found[i], labels[i] = found[i]._replace(linked=0), GOOD
     if any(b.named for b in found):
         found = _without_named(found, labels)
         labels = [BAD if b.aside else label for b, label in zip(found, labels, strict=True)]

@@ -11,23 +11,25 @@ from __future__ import annotations
 
 import functools
 import sys
-import unicodedata
 
 import numpy as np
+import tiktoken
 
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
-#: The code points that Unicode counts as white space.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Endings that form a piece with the apostrophe before them.
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 
 
 @functools.cache
 def classes() -> np.ndarray:
-    """The class of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)), np.uint8)
-    table[WHITE_SPACE] = SPACE
+    """The class of every code point, read off the tokenizer library, whose Unicode tables differ from Python's."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    ranks = {bytes([b]): b for b in range(256)}
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        library = tiktoken.Encoding(f"class {kind}", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        found = bytes(library.encode_ordinary(every)).decode()
+        table[np.frombuffer(found.encode("utf-32-le"), "<u4")] = kind
     return table
 
 

@@ -25,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.llm.arrays import BYTE_VALUES, Spans, binary_column, gather_spans, mix, row_chunks, text_buffer, word_spans
@@ -168,9 +169,14 @@ def map_of_ids(ids: DataFrame) -> BitMap:
     return map_of(ids.sparkSession, ids.mapInArrow(handing_back(collect), "slice int, hashes binary"), least=1)
 
 
-def with_ids(rows: DataFrame, column: str, bit_map: BitMap, present: bool = True) -> DataFrame:
-    """The ``rows`` whose ``column`` is in the map of ids (a few others may pass too), or those that surely aren't."""
+def with_ids(rows: DataFrame, column: str, bit_map: BitMap, present: bool = True, held: list[Broadcast] | None = None) -> DataFrame:
+    """The ``rows`` whose ``column`` is in the map of ids (a few others may pass too), or those that surely aren't.
+
+    The broadcast map is added to ``held``, for a caller who can destroy it once the rows were used.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(bit_map)
+    if held is not None:
+        held.append(shared)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

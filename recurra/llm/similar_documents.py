@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,7 +180,7 @@ def _subtree_pairs(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
         yield record_batch(a=partner[found], b=node[found])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, held: list[Broadcast]) -> DataFrame:
     """The ``pairs`` whose sets have at least ``percent`` per cent of their union in common."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,8 +194,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     # Sets are large, so only those that a pair names are shuffled.
-    one = with_ids(sets, "set_id", map_of_ids(pairs.select("a"))).withColumnsRenamed({"set_id": "a", "grams": "grams_a"})
-    other = with_ids(sets, "set_id", map_of_ids(pairs.select("b"))).withColumnsRenamed({"set_id": "b", "grams": "grams_b"})
+    one = with_ids(sets, "set_id", map_of_ids(pairs.select("a")), held=held).withColumnsRenamed({"set_id": "a", "grams": "grams_a"})
+    other = with_ids(sets, "set_id", map_of_ids(pairs.select("b")), held=held).withColumnsRenamed({"set_id": "b", "grams": "grams_b"})
     return checkpointed(pairs.join(one, "a").join(other, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(handing_back(compare), "a long, b long"))
 
 
@@ -235,6 +236,8 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
     summary = checkpointed(texts.mapInArrow(handing_back(summarise), "doc_id long, size long, key_a long, key_b long, slice int, hashes binary"))
     repeated = spark.sparkContext.broadcast(map_of(spark, summary.where("slice is not null").select("slice", "hashes")))
 
+    held = [ranks, repeated]
+
     members = summary.where("size > 0 and doc_id is not null").select("doc_id", "key_a", "key_b")
     named = checkpointed(members.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("b")))
 
@@ -251,7 +254,7 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
                                grams=binary_column(sets.grams[some[row]].view(np.uint8), 8 * np.r_[0, np.cumsum(size[some])]))
 
     # Of equal sets, the one with the smallest id stands for all.
-    first = with_ids(texts.where("doc_id is not null"), "doc_id", map_of_ids(named.select("b")))
+    first = with_ids(texts.where("doc_id is not null"), "doc_id", map_of_ids(named.select("b")), held=held)
     sets = checkpointed(first.mapInArrow(handing_back(collect), "set_id long, grams binary"))
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,13 +290,15 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
             whole_partition(lambda table: _subtree_pairs(table, percent)), "a long, b long")
 
     first_pairs = checkpointed(pairs_of(sets).groupBy("b").agg(F.min("a").alias("a")))
-    links = _similar(first_pairs.where("a <> b"), sets, percent)
+    links = _similar(first_pairs.where("a <> b"), sets, percent, held)
     copies = members.join(named, ["key_a", "key_b"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     found = components(links)
     # Sets that resembled none in the first round don't in the second.
-    rest = with_ids(sets, "set_id", map_of_ids(first_pairs.select("b"))).join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+    rest = with_ids(sets, "set_id", map_of_ids(first_pairs.select("b")), held=held).join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     rest = rest.withColumn("component", F.coalesce("component", "set_id"))
-    found = components(links.unionByName(_similar(checkpointed(pairs_of(rest).distinct()), sets, percent)).unionByName(copies))
+    found = components(links.unionByName(_similar(checkpointed(pairs_of(rest).distinct()), sets, percent, held)).unionByName(copies))
+    for shared in held:  # everything that needed them is written
+        shared.destroy()
     return summary.where("slice is null").join(found, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 

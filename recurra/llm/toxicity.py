@@ -276,7 +276,10 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
             yield record_batch(doc_id=batch.column("doc_id"), score=pa.array([s for s, _ in out], pa.float64()),
                                evidence=pa.array([e for _, e in out], pa.list_(pa.int64())))
 
-    return documents.select("doc_id", "text").mapInArrow(handing_back(score), "doc_id long, score double, evidence array<long>")
+    scores = checkpointed(documents.select("doc_id", "text").mapInArrow(handing_back(score), "doc_id long, score double, evidence array<long>"))
+    for shared in (terms, examples):
+        shared.destroy()
+    return scores
 
 
 def without_toxic_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:

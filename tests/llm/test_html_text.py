@@ -27,6 +27,11 @@ MORE = "In the winter the ice is so thick that the boats of the village stay on
     (f"<div class='page search-results'><article><p>{PROSE}</p></article></div><p>{MORE}</p>", PROSE),
     (f"<div><p>{PROSE}</p><p>{MORE}</p><p>{PROSE}</p></div><article><a href=1>Read on</a></article><article><a href=2>And on</a></article>", f"{PROSE} {MORE} {PROSE}"),
     (f"<article><p>{PROSE}</p><figure><img src=a><figcaption>The river.</figcaption></figure><fieldset><p>{MORE}</p></fieldset></article>", f"{PROSE} The river. {MORE}"),
+    (f"<article><p>{PROSE}</p></article><div class='comments'>{f'<p>{MORE}</p>' * 15}</div>", PROSE),
+    (f"<div class=post><p>{PROSE}</p><div class='comment-list'>{f'<article class=comment><p>{MORE}</p></article>' * 15}</div></div>", PROSE),
+    (f"<article><p>{PROSE}</p><p><a href=1>{MORE}</a></p><p>{PROSE}</p></article>", f"{PROSE} {MORE} {PROSE}"),
+    (f"<article><p>{PROSE}</p><p>It is <math><mi>a</mi><mo>+</mo><mi>b</mi></math> then.</p></article>", f"{PROSE} It is a+b then."),
+    (f"<div><p>{'河流很宽，一直流到大海。' * 8}</p></div>", "河流很宽，一直流到大海。" * 8),
 ])
 def test_pages(page, text):
     assert main_text(page) == text

@@ -43,6 +43,14 @@ def test_encoding_equals_library_and_decodes(spark):
         assert np.frombuffer(row["ends"], "<u4").tolist() == np.cumsum([len(library.decode_single_token_bytes(i)) for i in ids]).tolist()
 
 
+def test_every_code_point_splits_as_in_the_library(spark):
+    library, every = reference(), [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}1{c} {c}" for c in every[i:i + 4096]) for i in range(0, len(every), 4096)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in encode_texts(docs, BYTE_FILE).collect():
+        assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(texts[row["doc_id"]])
+
+
 def test_encoded_documents(spark, odd):
     library = reference()
     want = []
