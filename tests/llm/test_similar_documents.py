@@ -88,3 +88,15 @@ def test_sketches_never_claim_more_differences_than_there_are():
         bound = apart(np.array([0, 0]), np.array([1, 0]))
         assert bound[0] <= len(np.setxor1d(one, other)) and bound[1] == 0
         assert size < 40 or bound[0] > 0
+
+
+def test_components_of_random_links(spark):
+    rng = random.Random(8)
+    links = [(rng.randrange(400), rng.randrange(400)) for _ in range(260)]
+    least = {n: n for link in links for n in link if link[0] != link[1]}
+    for _ in least:
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    got = components(spark.createDataFrame([*links, (5, 5)], "a long, b long").repartition(7))
+    assert {r["node"]: r["component"] for r in got.collect()} == least
