@@ -13,7 +13,9 @@ nearer cells.  Clustered vectors need few cells, evenly spread ones many.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.llm.tables import handing_back, record_batch
-from recurra.llm.vectors import matrix, ranked, unpack, usable_vectors
+from recurra.llm.tables import handing_back, packed, record_batch, unpacked
+from recurra.llm.vectors import matrix, ranked, usable_vectors
 from recurra.sources.tables import load_table
 
 # Vectors that centroids and the visited share are fitted to, at most; all rows are indexed.
 SAMPLE_ROWS = 8192
 ROWS_PER_CELL = 200
 MOST_CENTROIDS = 256
+# Every query meets this many shards of the rows, and each group of queries has tasks of its own.
+SHARDS = 32
+QUERIES_PER_GROUP = 2**17
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -86,24 +91,36 @@ def fit(sample: np.ndarray, centroids: int, k: int, recall: float) -> MultiIndex
     return index._replace(share=float(np.quantile(np.concatenate(shares), recall)))
 
 
-def visited(first: np.ndarray, second: np.ndarray, counts: np.ndarray, rows: float) -> list[int]:
-    """Cells by rising sum of distances, until they hold ``rows`` rows.
+def reach(first: np.ndarray, second: np.ndarray, counts: np.ndarray, rows: float) -> float:
+    """How far a query must go until the cells within that sum of distances hold ``rows`` rows.
 
     ``first`` and ``second`` are the distances to both halves' centroids, ``counts`` the rows of each cell.
     """
     a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
-    heap, out, held = [(first[a[0]] + second[b[0]], 0, 0)], [], 0
+    heap, far, held = [(first[a[0]] + second[b[0]], 0, 0)], 0.0, 0
     while heap and held < rows:
-        _, i, j = heapq.heappop(heap)
-        cell = int(a[i]) * len(second) + int(b[j])
-        if counts[cell]:
-            out.append(cell)
-            held += counts[cell]
+        far, i, j = heapq.heappop(heap)
+        held += counts[int(a[i]) * len(second) + int(b[j])]
         if j + 1 < len(b):
             heapq.heappush(heap, (first[a[i]] + second[b[j + 1]], i, j + 1))
         if j == 0 and i + 1 < len(a):
             heapq.heappush(heap, (first[a[i + 1]] + second[b[0]], i + 1, 0))
-    return out
+    return float(far)
+
+
+def _in_blocks(rows: DataFrame, key: str, name: str, size: int) -> DataFrame:
+    """``rows`` with one ``key`` (at most ``size`` of them) as one value ``name``, rows of a cell side by side."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.asarray(batch.column(key))
+            edges = [0, *(np.flatnonzero(np.diff(keys)) + 1), batch.num_rows]
+            for start, end in zip(edges, edges[1:]):
+                for first in range(start, end, size):
+                    part = pa.Table.from_batches([batch.slice(first, min(size, end - first))])
+                    yield record_batch(key=keys[first:first + 1], value=pa.array([packed(part)], pa.binary()))
+
+    return (rows.repartition(key).sortWithinPartitions(key, "cell")
+            .mapInArrow(handing_back(pack), "key long, value binary").toDF(key, name))
 
 
 def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
@@ -112,6 +129,9 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, recall
     Both have ``vec_id`` and ``vector`` (no zero vectors).  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the cosine; ties go to the smaller ``vec_id``.  ``recall`` is
     the share of true neighbours aimed at.
+
+    Rows are dealt into ``SHARDS`` shards by their id, so a cell that holds a large share of all rows
+    is spread as evenly as any other.  Every shard gives each query at most ``k`` rows.
     """
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
     if not sample.num_rows:
@@ -123,62 +143,69 @@ def nearest_by_cosine(vectors: DataFrame, queries: DataFrame, k: int = 5, recall
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cells, counts = np.unique(index.cells(_unit(matrix(batch.column("vector")))), return_counts=True)
-                yield record_batch(cell=cells, rows=counts)
+                yield record_batch(vec_id=batch.column("vec_id"), vector=batch.column("vector"),
+                                   cell=index.cells(_unit(matrix(batch.column("vector")))))
 
+    located = vectors.mapInArrow(handing_back(locate), "vec_id long, vector array<double>, cell long")
     counts = np.zeros(len(index.first) * len(index.second), np.int64)
-    for cell, rows in vectors.mapInArrow(handing_back(locate), "cell long, rows long").groupBy("cell").agg(F.sum("rows")).collect():
+    for cell, rows in located.groupBy("cell").count().collect():
         counts[cell] = rows
 
-    def groups(batch: pa.RecordBatch, name: str, row: np.ndarray, cell: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(cell, kind="stable")
-        row, cells, first = row[order], *np.unique(cell[order], return_index=True)
-        ids, vectors = np.asarray(batch.column("vec_id")), matrix(batch.column("vector"))
-        parts = np.split(row, first[1:])
-        return record_batch(**{f"{name}_cell": cells.astype(np.int64),
-                               f"{name}_ids": pa.array([ids[p].tobytes() for p in parts], pa.binary()),
-                               f"{name}_vectors": pa.array([vectors[p].tobytes() for p in parts], pa.binary())})
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield groups(batch, "row", np.arange(batch.num_rows), index.cells(_unit(matrix(batch.column("vector")))))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
-            a, b = index.half_distances(_unit(matrix(batch.column("vector"))))
-            cells = [visited(a[i], b[i], counts, index.share * total + k + 1) for i in range(len(a))]
-            yield groups(batch, "query", np.repeat(np.arange(len(cells)), [len(c) for c in cells]),
-                         np.array([c for own in cells for c in own], np.int64))
+                unit = _unit(matrix(batch.column("vector")))
+                far = [reach(a, b, counts, index.share * total + k + 1) for a, b in zip(*index.half_distances(unit))]
+                yield record_batch(vec_id=batch.column("vec_id"), vector=batch.column("vector"), cell=index.cells(unit), far=far)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                q, r = (unpack(batch.column(c), i, "<i8") for c in ("query_ids", "row_ids"))
-                a, b = (unpack(batch.column(c), i, "<f8").reshape(len(n), -1) for c, n in (("query_vectors", q), ("row_vectors", r)))
-                yield best_cosines(q, a, r, b, k)
-
-    rows = vectors.mapInArrow(handing_back(store), "row_cell long, row_ids binary, row_vectors binary")
-    asked = queries.mapInArrow(handing_back(ask), "query_cell long, query_ids binary, query_vectors binary")
-    found = rows.join(asked, F.col("row_cell") == F.col("query_cell")).mapInArrow(handing_back(rank), "query_id long, vec_id long, score double")
+        pairs = ((q.as_py(), r.as_py()) for batch in batches for q, r in zip(batch.column("queries"), batch.column("rows")))
+        for asked, met in groupby(pairs, key=itemgetter(0)):  # the join gives a block of queries all its rows in turn
+            yield best_cosines(index, unpacked([pa.scalar(asked)]), (unpacked([pa.scalar(rows)]) for _, rows in met), k)
+
+    asked = queries.mapInArrow(handing_back(ask), "vec_id long, vector array<double>, cell long, far double")
+    groups = -(-queries.count() // QUERIES_PER_GROUP) or 1
+    dealt = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    rows = _in_blocks(located.withColumn("shard", dealt(SHARDS)), "shard", "rows", 2048).withColumn("group", every(groups))
+    asked = _in_blocks(asked.withColumn("group", dealt(groups)), "group", "queries", 256).withColumn("shard", every(SHARDS))
+    found = (asked.hint("merge").join(rows, ["shard", "group"]).select("queries", "rows")
+             .mapInArrow(handing_back(rank), "query_id long, vec_id long, score double"))
     return ranked(found, k)
 
 
-def best_cosines(q: np.ndarray, queries: np.ndarray, r: np.ndarray, rows: np.ndarray, k: int) -> pa.RecordBatch:
-    """At least the ``k`` best rows of the block for each query.
+def best_cosines(index: MultiIndex, asked: pa.Table, blocks: Iterable[pa.Table], k: int) -> pa.RecordBatch:
+    """The ``k`` best rows of all ``blocks`` for each query, from the cells that it reaches.
 
-    A matrix product finds the candidates; their scores are then computed one
-    pair at a time, so that equal vectors get equal scores.
+    A matrix product finds the candidates; their scores are then summed one
+    component after another, so that equal vectors get equal scores.
     """
-    near = _unit(queries) @ _unit(rows).T
-    near[q[:, None] == r[None, :]] = -2
-    least = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else np.full(len(q), -1.5)
-    i, j = np.nonzero((near >= least[:, None] - 1e-9) & (near > -1.5))
+    ids, queries, far = np.asarray(asked["vec_id"]), matrix(asked["vector"]), np.asarray(asked["far"])
+    unit = _unit(queries)
+    first, second = index.half_distances(unit)
     length = lambda v: np.sqrt(np.einsum("ij,ij->i", v, v))
-    score = np.einsum("ij,ij->i", queries[i], rows[j]) / (length(queries)[i] * length(rows)[j])
-    order = np.lexsort((r[j], -score, i))
-    order = order[np.arange(len(order)) - np.searchsorted(i[order], i[order]) < k]
-    return record_batch(query_id=q[i[order]], vec_id=r[j[order]], score=score[order])
+    query, row, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for block in blocks:
+        r, rows = np.asarray(block["vec_id"]), matrix(block["vector"])
+        cells, at = np.unique(np.asarray(block["cell"]), return_inverse=True)
+        # Distances may differ in their last digits from those that set how far to go.
+        reached = first[:, cells // len(index.second)] + second[:, cells % len(index.second)] <= far[:, None] + 1e-9
+        i, j = np.flatnonzero(reached.any(axis=1)), np.flatnonzero(reached.any(axis=0)[at])
+        if not len(i):
+            continue
+        near = np.where(reached[np.ix_(i, at[j])] & (ids[i][:, None] != r[j][None, :]), unit[i] @ _unit(rows[j]).T, -2)
+        least = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else np.full(len(i), -1.5)
+        x, y = np.nonzero((near >= least[:, None] - 1e-9) & (near > -1.5))
+        x, y = i[x], j[y]
+        product = np.zeros(len(x))
+        for d in range(queries.shape[1]):
+            product += queries[x, d] * rows[y, d]
+        query, row = np.r_[query, x], np.r_[row, r[y]]
+        score = np.r_[score, product / (length(queries)[x] * length(rows)[y])]
+        order = np.lexsort((row, -score, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+        query, row, score = query[order], row[order], score[order]
+    return record_batch(query_id=ids[query], vec_id=row, score=score)
 
 
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:

@@ -70,3 +70,16 @@ def test_nearest_odd_rows(spark):
     tied = [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == 300]
     assert tied == [301, 302, 303, 304, 305]
     assert nearest_by_cosine(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_nearest_among_many_copies(spark):
+    """A third of all rows share one vector, over many partitions: their smallest ids win, and no query lacks a row."""
+    rng = np.random.default_rng(9)
+    rows = [(i, [1.0, 2.0, 3.0, 4.0] if i % 3 == 0 else rng.normal(size=4).tolist()) for i in range(3000)]
+    vectors = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(40), nonzero=True)
+    got = nearest_by_cosine(vectors, vectors.where("vec_id % 100 = 0"), 5, recall=1.0).collect()
+    own = dict(rows)
+    cosine = lambda a, b: float(np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b)))
+    want = best(own, range(0, 3000, 300), 5, lambda a, b: round(cosine(a, b), 12))
+    assert sorted((r["query_id"], r["rank"], r["vec_id"], round(r["score"], 12)) for r in got if r["query_id"] % 300 == 0) == want
+    assert len(got) == 30 * 5
