@@ -1,17 +1,15 @@
 """Recurring revenue forecast and contract renewal risk.
 
-Forecast.  Revenue recognized in a coming month is (a) what the unposted
-Actual recognition schedule already holds for that month (contracted), plus
-(b) revenue not yet contracted: renewals and new sales.  (b) is estimated as
-the gap between the subsidiary's trailing three-month run rate and the
-schedule's first forecast month, held flat over the horizon.
-
-Renewal risk.  A logistic regression learns, from contracts whose renewal
-outcome is known, how the billed customer's revenue history and the
-contract's term relate to rejection or cancellation, and scores every
-active contract.  Features are computed with one aggregation per customer;
-the contract-to-customer join is salted, since one customer owns many
-contracts.
+Forecast.  Revenue recognized in a coming month is what the unposted Actual
+recognition schedule holds for that month, filled up to the subsidiary's
+average of the last three months where the schedule holds less: contracts
+that run out are taken to renew.
+
+Renewal risk.  A logistic regression learns from contracts whose outcome is
+known, and scores every open one.  A contract may be canceled on any day of its
+term, and that day is not exported, so features hold only what was known before
+the month in which the contract began: the customer's revenue and the fate of
+contracts that had run out by then.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurra.operators.copies import weighted_sum
@@ -102,41 +100,53 @@ def recurring_revenue_forecast(spark: SparkSession, source: str, horizon: int =
                        (F.col("scheduled_amount") + gap).cast(MONEY_SUM).alias("forecast_amount"))
 
 
-FEATURES = ("term_days", "active_months", "total_revenue", "avg_monthly_revenue", "credit_share",
-            "recent_trend", "months_since_last_line", "prior_contracts")
+FEATURES = ("term_days", "active_months", "total_revenue", "avg_monthly_revenue", "credit_share", "recent_trend",
+            "months_since_last_line", "prior_contracts", "prior_lost", "prior_renewed")
 
 
-def contract_features(spark: SparkSession, source: str) -> DataFrame:
-    """One row per contract: outcome label (NULL when unknown) and numeric features."""
-    contracts = load_table(spark, source, "sub_contracts")
-    lines = weighted_lines(load_table(spark, source, "gl_lines"), load_table(spark, source, "book_lines"))
-    monthly = lines.groupBy("entity_id", "period_start_date").agg(
-        weighted_sum("amount", "double").alias("rev"),
+def customer_history(contracts: DataFrame, lines: DataFrame) -> DataFrame:
+    """What was known of a customer before each month in which one of its contracts began or ended, or revenue was posted.
+
+    Revenue and contracts are first summed per customer and month, so a
+    customer costs a row a month, however many lines or contracts it has.
+    """
+    month_of = lambda date: (F.year(date) * 12 + F.month(date)).alias("month")
+    posted = lines.groupBy(F.col("entity_id").alias("customer"), month_of("period_start_date")).agg(
+        weighted_sum("amount", "double").alias("revenue"),
         weighted_sum(F.greatest(-F.col("amount"), F.lit(0)), "double").alias("credit"),
         weighted_sum(F.abs("amount"), "double").alias("gross"))
-    asof = monthly.agg(F.max("period_start_date")).first()[0] or dt.date.today().replace(day=1)
-    monthly = monthly.withColumn("asof", F.lit(asof))
-    recent = F.col("period_start_date") > F.add_months("asof", -3)
-    earlier = (F.col("period_start_date") <= F.add_months("asof", -3)) & \
-        (F.col("period_start_date") > F.add_months("asof", -6))
-    cust = monthly.groupBy("entity_id").agg(
-        F.count(F.lit(1)).cast("double").alias("active_months"), F.sum("rev").alias("total_revenue"),
-        F.avg("rev").alias("avg_monthly_revenue"),
-        (F.sum("credit") / F.nullif(F.sum("gross"), F.lit(0.0))).alias("credit_share"),
-        (F.sum(F.when(recent, F.col("rev"))) - F.sum(F.when(earlier, F.col("rev")))).alias("recent_trend"),
-        F.months_between(F.max("asof"), F.max("period_start_date")).alias("months_since_last_line"))
-    prior = contracts.groupBy(F.col("customer_id").alias("pc_customer")).agg(
-        F.count(F.lit(1)).cast("double").alias("prior_contracts"))
-    c = contracts.select(F.col("internal_id").alias("contract_id"), "contract_number", "customer_id", "status",
-                         F.datediff("end_date", "start_date").cast("double").alias("term_days"))
-    c = left_lookup(c, cust.withColumnRenamed("entity_id", "f_customer"), [("customer_id", "f_customer")],
-                    broadcast_rows=BROADCAST_ROW_LIMIT, hot_key_buckets=HOT_KEY_BUCKETS, row_hash=("contract_id",))
-    c = left_lookup(c, prior, [("customer_id", "pc_customer")], broadcast_rows=BROADCAST_ROW_LIMIT,
-                    hot_key_buckets=HOT_KEY_BUCKETS, row_hash=("contract_id",))
-    label = (F.when(F.col("status").isin(*REJECTED), F.lit(1.0))
-             .when(F.col("status").isin(*RETAINED), F.lit(0.0)))
-    return c.select("contract_id", "contract_number", "customer_id", "status", label.alias("label"),
-                    *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in FEATURES])
+    begun = contracts.groupBy(F.col("customer_id").alias("customer"), month_of("start_date")).agg(F.count(F.lit(1)).alias("begun"))
+    ended = contracts.groupBy(F.col("customer_id").alias("customer"), month_of("end_date")).agg(
+        F.count(F.when(F.col("status").isin(*REJECTED), 1)).alias("lost"), F.count(F.when(F.col("status").isin(*RETAINED), 1)).alias("renewed"))
+    events = posted.unionByName(begun, allowMissingColumns=True).unionByName(ended, allowMissingColumns=True)
+    monthly = events.where(F.col("customer").isNotNull() & F.col("month").isNotNull()).groupBy("customer", "month").agg(
+        *[F.sum(c).alias(c) for c in ("revenue", "credit", "gross", "begun", "lost", "renewed")])
+    own = Window.partitionBy("customer").orderBy("month")
+    before = own.rangeBetween(Window.unboundedPreceding, -1)
+    revenue_in = lambda first, last: F.coalesce(F.sum("revenue").over(own.rangeBetween(first, last)), F.lit(0.0))
+    return monthly.select(
+        "customer", "month", F.count("revenue").over(before).alias("active_months"), F.sum("revenue").over(before).alias("total_revenue"),
+        F.avg("revenue").over(before).alias("avg_monthly_revenue"),
+        (F.sum("credit").over(before) / F.nullif(F.sum("gross").over(before), F.lit(0.0))).alias("credit_share"),
+        (revenue_in(-3, -1) - revenue_in(-6, -4)).alias("recent_trend"),
+        (F.col("month") - F.max(F.when(F.col("revenue").isNotNull(), F.col("month"))).over(before)).alias("months_since_last_line"),
+        F.sum("begun").over(before).alias("prior_contracts"), F.sum("lost").over(before).alias("prior_lost"),
+        F.sum("renewed").over(before).alias("prior_renewed"))
+
+
+def contract_features(contracts: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per contract: outcome label (NULL when unknown) and numeric features, 0 where nothing was known.
+
+    ``lines`` are ledger lines with weights, as :func:`recurra.plans.ledger.weighted_lines` gives them.
+    """
+    label = F.when(F.col("status").isin(*REJECTED), F.lit(1.0)).when(F.col("status").isin(*RETAINED), F.lit(0.0))
+    asked = contracts.select(F.col("internal_id").alias("contract_id"), "contract_number", "customer_id", "status", label.alias("label"),
+                             F.datediff("end_date", "start_date").alias("term_days"),
+                             (F.year("start_date") * 12 + F.month("start_date")).alias("start_month"))
+    known = left_lookup(asked, customer_history(contracts, lines), [("customer_id", "customer"), ("start_month", "month")],
+                        hot_key_buckets=HOT_KEY_BUCKETS, row_hash=("contract_id",))
+    return known.select("contract_id", "contract_number", "customer_id", "status", "label",
+                        *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in FEATURES])
 
 
 def risk_model() -> Pipeline:
@@ -150,7 +160,8 @@ def risk_model() -> Pipeline:
 def renewal_risk_scores(spark: SparkSession, source: str) -> DataFrame:
     """Probability of rejection or cancellation for every open contract."""
     # One row per contract: persisted so the scaler and every optimizer pass reuse it.
-    feats = contract_features(spark, source).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = weighted_lines(load_table(spark, source, "gl_lines"), load_table(spark, source, "book_lines"))
+    feats = contract_features(load_table(spark, source, "sub_contracts"), lines).persist(StorageLevel.MEMORY_AND_DISK)
     model = risk_model().fit(feats.where(F.col("label").isNotNull()))
     scored = model.transform(feats.where(F.col("status").isin(*OPEN)))
     return scored.select("contract_id", "contract_number", "customer_id", "status",

@@ -186,17 +186,42 @@ def test_forecast_covers_twelve_months_per_subsidiary(spark, tiny):
     assert all(r.forecast_amount >= r.scheduled_amount for r in out)
 
 
-def test_renewal_risk_beats_chance_on_held_out_contracts(spark, data_root):
+def _risk_inputs(spark, customers=240):
+    """Made-up contracts: customers whose revenue was falling before a contract began reject its renewal."""
+    day = lambda year, month: dt.date(year, month, 1)
+    contracts, lines = [], []
+    for c in range(customers):
+        falling = c % 3 == 0
+        contracts.append((c, f"C{c}", c, "Renewal Rejected" if falling else "Renewed", day(2024, 1), day(2024, 12)))
+        lines += [(c, day(2023, m), Decimal(100 + c % 7 + (-8 * m if falling else 2 * m)), 1) for m in range(1, 13)]
+    return (spark.createDataFrame(contracts, "internal_id long, contract_number string, customer_id long, status string,"
+                                             " start_date date, end_date date"),
+            spark.createDataFrame(lines, "entity_id long, period_start_date date, amount decimal(18,2), _copies long"))
+
+
+def test_renewal_risk_finds_the_cause_on_held_out_contracts(spark, data_root):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    feats = forecast.contract_features(spark, os.path.join(data_root, "sf0.01")).where(F.col("label").isNotNull())
-    train, test = feats.randomSplit([0.7, 0.3], seed=7)
-    model = forecast.risk_model().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    assert auc >= 0.5
+    feats = forecast.contract_features(*_risk_inputs(spark))
+    model = forecast.risk_model().fit(feats.where("contract_id % 4 != 0"))
+    held_out = model.transform(feats.where("contract_id % 4 = 0"))
+    assert BinaryClassificationEvaluator(labelCol="label").evaluate(held_out) >= 0.95
     scores = forecast.renewal_risk_scores(spark, os.path.join(data_root, "sf0.01")).collect()
     assert scores and all(0.0 <= r.risk_score <= 1.0 for r in scores)
 
 
+def test_risk_features_hold_nothing_later_than_the_contract(spark):
+    contracts, lines = _risk_inputs(spark, 12)
+    later = lines.withColumns({"period_start_date": F.add_months("period_start_date", 12), "amount": F.col("amount") * -5})
+    renewal = contracts.withColumns({"internal_id": F.col("internal_id") + 100, "start_date": F.lit(dt.date(2025, 2, 1)),
+                                     "end_date": F.lit(dt.date(2025, 12, 1))})
+    first = forecast.contract_features(contracts, lines)
+    both = forecast.contract_features(contracts.unionByName(renewal), lines.unionByName(later))
+    assert normalized(both.where("contract_id < 100").collect()) == normalized(first.collect())
+    # The renewal knows the first contract's outcome, which was settled when it ended.
+    assert {(r.customer_id % 3 == 0, r.prior_lost, r.prior_renewed, r.active_months) for r in both.where("contract_id >= 100").collect()} == {
+        (True, 1.0, 0.0, 24.0), (False, 0.0, 1.0, 24.0)}
+
+
 # ------------------------------------------------------ streaming, refresh
 def test_stream_restart_neither_loses_nor_repeats(spark, tiny, tmp_path):
     first = ledger_stream.revenue_stream_by_period(spark, tiny, str(tmp_path)).collect()
