@@ -20,7 +20,7 @@ documents share does not pile up in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -169,10 +169,13 @@ def map_of_ids(ids: DataFrame) -> BitMap:
     return map_of(ids.sparkSession, ids.mapInArrow(handing_back(collect), "slice int, hashes binary"), least=1)
 
 
-def with_ids(rows: DataFrame, column: str, bit_map: BitMap, present: bool = True, held: list[Broadcast] | None = None) -> DataFrame:
+def with_ids(rows: DataFrame, column: str, bit_map: BitMap, present: bool = True, held: list[Broadcast] | None = None,
+             then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None, schema: str | None = None) -> DataFrame:
     """The ``rows`` whose ``column`` is in the map of ids (a few others may pass too), or those that surely aren't.
 
     The broadcast map is added to ``held``, for a caller who can destroy it once the rows were used.
+    ``then`` turns the rows kept into rows of ``schema`` within the same Python worker; a
+    ``mapInArrow`` of its own would start a second worker for each task.
     """
     shared = rows.sparkSession.sparkContext.broadcast(bit_map)
     if held is not None:
@@ -182,7 +185,7 @@ def with_ids(rows: DataFrame, column: str, bit_map: BitMap, present: bool = True
         for batch in batches:
             yield batch.filter(pa.array(in_map(_id_hashes(batch.column(column)), shared.value) == present))
 
-    return rows.mapInArrow(handing_back(select), rows.schema)
+    return rows.mapInArrow(handing_back(select if then is None else lambda batches: then(select(batches))), schema or rows.schema)
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:

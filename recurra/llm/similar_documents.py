@@ -254,8 +254,8 @@ def similar_documents(documents: DataFrame, n: int = 4, percent: int = 85) -> Da
                                grams=binary_column(sets.grams[some[row]].view(np.uint8), 8 * np.r_[0, np.cumsum(size[some])]))
 
     # Of equal sets, the one with the smallest id stands for all.
-    first = with_ids(texts.where("doc_id is not null"), "doc_id", map_of_ids(named.select("b")), held=held)
-    sets = checkpointed(first.mapInArrow(handing_back(collect), "set_id long, grams binary"))
+    sets = checkpointed(with_ids(texts.where("doc_id is not null"), "doc_id", map_of_ids(named.select("b")), held=held,
+                                 then=collect, schema="set_id long, grams binary"))
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The leading n-grams of each set that occur elsewhere, in a row for each slice of n-grams."""
