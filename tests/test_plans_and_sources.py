@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from recurra.plans import detail, ledger
+from recurra.plans import detail, ledger, mrr
 from recurra.plans.budget import actual_vs_budget
 from recurra.plans.churn import churn_summary
 from recurra.plans.sales import sales_year_over_year
@@ -105,6 +105,19 @@ def test_detail_shuffles_the_ledger_once_on_the_line_key(spark, tiny):
     assert re.search(r"SortMergeJoin \[internal_id#\d+L, line_id#\d+L\], \[link_applying_id", plan)
 
 
+# Reports that read no more of a book row than its key and date, which compress to a few bytes.
+NARROW_BOOK_REPORTS = (
+    mrr.annual_recurring_revenue,
+)
+
+
+@pytest.mark.parametrize("report", NARROW_BOOK_REPORTS, ids=lambda report: report.__name__)
+def test_book_rows_are_never_broadcast(spark, tiny, report):
+    """However small the stored book lines look, they are joined where the ledger lines are."""
+    joins = [line for line in _plan(report(spark, tiny)).splitlines() if "Join" in line and "book_internal_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_snapshot_load_fails_on_mistyped_column(spark, tiny, tmp_path):
     src = tmp_path / "src"
     for name in AccountingTables.__dataclass_fields__:
