@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from recurra.plans import detail, ledger, mrr
+from recurra.plans import analytics, detail, ledger, mrr
 from recurra.plans.budget import actual_vs_budget
 from recurra.plans.churn import churn_summary
 from recurra.plans.sales import sales_year_over_year
@@ -108,6 +108,7 @@ def test_detail_shuffles_the_ledger_once_on_the_line_key(spark, tiny):
 # Reports that read no more of a book row than its key and date, which compress to a few bytes.
 NARROW_BOOK_REPORTS = (
     mrr.annual_recurring_revenue,
+    analytics.approx_amount_quantiles_by_account,
 )
 
 
