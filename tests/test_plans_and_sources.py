@@ -109,6 +109,7 @@ def test_detail_shuffles_the_ledger_once_on_the_line_key(spark, tiny):
 NARROW_BOOK_REPORTS = (
     mrr.annual_recurring_revenue,
     analytics.approx_amount_quantiles_by_account,
+    analytics.approx_distinct_customers_by_month,
 )
 
 
