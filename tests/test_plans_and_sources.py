@@ -110,6 +110,7 @@ NARROW_BOOK_REPORTS = (
     mrr.annual_recurring_revenue,
     analytics.approx_amount_quantiles_by_account,
     analytics.approx_distinct_customers_by_month,
+    mrr.customer_mrr_movements,
 )
 
 
