@@ -111,6 +111,7 @@ NARROW_BOOK_REPORTS = (
     analytics.approx_amount_quantiles_by_account,
     analytics.approx_distinct_customers_by_month,
     mrr.customer_mrr_movements,
+    analytics.ledger_audit_sample,
 )
 
 
