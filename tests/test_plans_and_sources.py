@@ -113,6 +113,7 @@ NARROW_BOOK_REPORTS = (
     mrr.customer_mrr_movements,
     analytics.ledger_audit_sample,
     reconciliation.ledger_report_reconciliation,
+    detail.recurring_revenue_detail_rowset,
 )
 
 
