@@ -114,6 +114,7 @@ NARROW_BOOK_REPORTS = (
     analytics.ledger_audit_sample,
     reconciliation.ledger_report_reconciliation,
     detail.recurring_revenue_detail_rowset,
+    ledger.reportable_recurring_lines,
 )
 
 
