@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from recurra.plans import analytics, detail, ledger, mrr, reconciliation
+from recurra.plans import analytics, detail, history, ledger, mrr, reconciliation
 from recurra.plans.budget import actual_vs_budget
 from recurra.plans.churn import churn_summary
 from recurra.plans.sales import sales_year_over_year
@@ -115,6 +115,7 @@ NARROW_BOOK_REPORTS = (
     reconciliation.ledger_report_reconciliation,
     detail.recurring_revenue_detail_rowset,
     ledger.reportable_recurring_lines,
+    history.reported_revenue_history,
 )
 
 
