@@ -116,6 +116,7 @@ NARROW_BOOK_REPORTS = (
     detail.recurring_revenue_detail_rowset,
     ledger.reportable_recurring_lines,
     history.reported_revenue_history,
+    ledger.revenue_by_customer_month,
 )
 
 
