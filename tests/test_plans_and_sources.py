@@ -117,6 +117,7 @@ NARROW_BOOK_REPORTS = (
     ledger.reportable_recurring_lines,
     history.reported_revenue_history,
     ledger.revenue_by_customer_month,
+    ledger.revenue_by_period_account,
 )
 
 
