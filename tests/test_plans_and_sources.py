@@ -118,6 +118,7 @@ NARROW_BOOK_REPORTS = (
     history.reported_revenue_history,
     ledger.revenue_by_customer_month,
     ledger.revenue_by_period_account,
+    ledger.revenue_by_product_line_month,
 )
 
 
