@@ -120,6 +120,7 @@ NARROW_BOOK_REPORTS = (
     ledger.revenue_by_period_account,
     ledger.revenue_by_product_line_month,
     mrr.revenue_by_renewal_product_line,
+    ledger.revenue_by_subsidiary_currency,
 )
 
 
