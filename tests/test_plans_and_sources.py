@@ -121,6 +121,7 @@ NARROW_BOOK_REPORTS = (
     ledger.revenue_by_product_line_month,
     mrr.revenue_by_renewal_product_line,
     ledger.revenue_by_subsidiary_currency,
+    mrr.revenue_retention_cohorts,
 )
 
 
