@@ -122,6 +122,7 @@ NARROW_BOOK_REPORTS = (
     mrr.revenue_by_renewal_product_line,
     ledger.revenue_by_subsidiary_currency,
     mrr.revenue_retention_cohorts,
+    ledger.top_customers_by_revenue,
 )
 
 
