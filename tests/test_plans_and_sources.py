@@ -11,7 +11,7 @@ from recurra.plans import analytics, detail, history, ledger, mrr, reconciliatio
 from recurra.plans.budget import actual_vs_budget
 from recurra.plans.churn import churn_summary
 from recurra.plans.sales import sales_year_over_year
-from recurra.sources.tables import AccountingTables, SchemaMismatch, accounting_snapshot_load, conform
+from recurra.sources.tables import AccountingTables, SchemaMismatch, accounting_snapshot_load, conform, snapshot_counts
 
 
 def _plan(df) -> str:
@@ -90,6 +90,15 @@ def test_snapshot_counts_are_stable(spark, tiny):
     assert all(d <= n for n, d in first.values())
 
 
+def test_snapshot_counts_tell_rows_apart_by_hashes(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), (None, "a"), (None, None), ("", None), ("ab", "c"), ("a", "bc")],
+                                 "name string, memo string")
+    counted = snapshot_counts({"notes": rows})
+    assert [tuple(r) for r in counted.collect()] == [("notes", 7, 6)]
+    shuffles = [line for line in _plan(counted).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("name#" in line or "memo#" in line for line in shuffles)
+
+
 def test_detail_shuffles_the_ledger_once_on_the_line_key(spark, tiny):
     """With no automatic broadcasts (the large-input plan), the ledger side is shuffled once, on the
     line key, by the copy collapse; the book and link joins reuse that partitioning."""
