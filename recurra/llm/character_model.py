@@ -1,9 +1,10 @@
 """A modified Kneser-Ney model of the characters of a corpus.
 
-Characters fall into 64 classes, so that four of them make a code of 24 bits.
+Characters fall into 64 classes, so that five of them make a code of 30 bits.
 The model is a sorted array of these codes, each its n-gram's own hash without
-collisions, beside an array of log probabilities.  However large or odd the
-corpus is, there are at most 2**24 codes, which every task can hold.
+collisions, beside an array of log probabilities.  A language uses few of the
+possible codes, so their number hardly grows with the corpus and every task can
+hold them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from recurra.llm.tables import checkpointed, handing_back, record_batch, text_chunks
 
-ORDER, BITS = 4, 6
+ORDER, BITS = 5, 6
 # A task adds up its counts whenever it holds this many.
 MOST_HELD = 1 << 22
 
@@ -107,7 +108,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 def character_model(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted codes of all n-grams in the texts and minus the logarithm of each one's probability.
 
-    Of 2**24 possible codes, so this is safe to collect and broadcast.
+    Eight bytes for each different n-gram, some hundred thousand in a corpus of prose, are collected.
     """
     model = kneser_ney(checkpointed(count_ngrams(documents))).select(
         F.col("ngram").cast("int").alias("ngram"), (-F.log("probability")).cast("float").alias("surprise")).toArrow()
