@@ -26,8 +26,9 @@ LINE_KEYS = {
     "book_lines": ("internal_id", "line_id"),
     "txn_links": ("applying_id", "applying_line_id"),
 }
-# Rows of the ledger that one bucket holds, about 100 MB as Parquet, and the most buckets Spark accepts.
-ROWS_PER_BUCKET = 2_000_000
+# Rows of the ledger that one bucket holds, and the most buckets Spark accepts.  One task sorts a bucket:
+# so many rows take about 450 MB there, which fits in memory, so that they are not written to disk twice.
+ROWS_PER_BUCKET = 1_000_000
 MOST_BUCKETS = 100_000
 
 
@@ -41,6 +42,11 @@ def fits_buckets(df: DataFrame, keys: tuple[str, ...], buckets: int) -> bool:
     return largest <= max(total / buckets, 1000)
 
 
+def bucket_count(rows: int) -> int:
+    """Buckets for a ledger of so many rows."""
+    return min(MOST_BUCKETS, max(1, -(-rows // ROWS_PER_BUCKET)))
+
+
 def store_in_buckets(spark: SparkSession, source: str, namespace: str, buckets: int | None = None,
                      location: str | None = None) -> dict[str, bool]:
     """Store the accounting tables of ``source`` in the new ``namespace`` and say which ones lie in buckets.
@@ -55,7 +61,7 @@ def store_in_buckets(spark: SparkSession, source: str, namespace: str, buckets:
     """
     tables = AccountingTables.load(spark, source)
     if buckets is None:
-        buckets = min(MOST_BUCKETS, max(1, -(-tables.gl_lines.count() // ROWS_PER_BUCKET)))
+        buckets = bucket_count(tables.gl_lines.count())
     spark.sql(f"CREATE DATABASE `{namespace}`" + (f" LOCATION '{location}'" if location else ""))
     bucketed = {}
     for name in (f.name for f in fields(tables)):

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from recurra.operators.lineage import attach_recognition_links
 from recurra.plans.ledger import collapsed_reportable_lines
 from recurra.plans.recognition import recognition_chain
-from recurra.sources.buckets import accounting_bucketed_load, store_in_buckets
+from recurra.sources.buckets import accounting_bucketed_load, bucket_count, store_in_buckets
 from recurra.sources.tables import ACCOUNTING_SNAPSHOT_LOAD_SQL, AccountingTables
 
 from .oracle import assert_same_rows, duck, normalized
@@ -50,6 +50,12 @@ def test_ledger_joins_do_not_shuffle(spark, tiny):
         store_in_buckets(spark, tiny, namespace)
 
 
+def test_a_bucket_is_small_enough_to_sort_in_memory():
+    # 450 bytes a row while it is sorted, and 800 MB for a task of an executor with four cores and 10 GB.
+    for rows in (0, 1_500_000, 26_730_700, 160_384_200):
+        assert rows / bucket_count(rows) * 450 <= 600e6
+
+
 def test_counts_of_stored_tables(spark, odd):
     assert_same_rows(accounting_bucketed_load(spark, odd).collect(), duck(odd).execute(ACCOUNTING_SNAPSHOT_LOAD_SQL).fetchall(),
                      "stored tables")
