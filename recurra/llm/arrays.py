@@ -43,7 +43,7 @@ LOWER[65:91] += 32
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The base's first ``n`` powers and their inverses, modulo 2**64."""
     if not _POWERS or len(_POWERS["up"]) < n:
-        size = max(n, 2 * CHUNK_BYTES)
+        size = 1 << (n - 1).bit_length()
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1

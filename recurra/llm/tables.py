@@ -38,7 +38,8 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
 
-def _hand_back_memory() -> None:
+def hand_back_memory() -> None:
+    """Return memory that this process no longer uses to the system."""
     forget_powers()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
@@ -56,7 +57,7 @@ def handing_back(run: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBat
         try:
             yield from run(batches)
         finally:
-            _hand_back_memory()
+            hand_back_memory()
     return mapped
 
 
@@ -95,6 +96,21 @@ def schema_with(df: DataFrame, added: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
 
 
+class Folded:
+    """Arrays as compressed bytes, to be broadcast and opened by each task.
+
+    Spark's Python workers keep a broadcast value between tasks.  Folded arrays take a
+    fraction of their size there, and what a task opens is freed when it ends.
+    """
+
+    def __init__(self, arrays: Iterable[np.ndarray]):
+        self._parts = [(pa.compress(np.ascontiguousarray(a).data.cast("B") if a.size else b"", codec="zstd", asbytes=True), a.dtype, a.shape) for a in arrays]
+
+    def open(self) -> list[np.ndarray]:
+        return [np.frombuffer(pa.decompress(data, int(np.prod(shape)) * dtype.itemsize, codec="zstd"), dtype).reshape(shape)
+                for data, dtype, shape in self._parts]
+
+
 _COMPRESSED = pa.ipc.IpcWriteOptions(compression="zstd")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from recurra.llm.arrays import BYTE_VALUES, LOWER, Spans
 from recurra.llm.repeats import without_ids
-from recurra.llm.tables import checkpointed, handing_back, record_batch, shuffle_partitions, text_chunks, whole_partition
+from recurra.llm.tables import Folded, checkpointed, hand_back_memory, handing_back, record_batch, shuffle_partitions, text_chunks, whole_partition
 from recurra.sources.tables import load_table
 
 # Labelled texts used as examples: at most so many of each label.
@@ -39,6 +39,8 @@ NEIGHBOURS = 15
 # So many of the most frequent terms are compared by multiplying matrices, for so many texts at a time.
 FREQUENT_TERMS = 1024
 TEXTS_AT_A_TIME = 128
+# Bytes of text handled at a time while the examples lie next to them in memory.
+SCORED_BYTES = 1 << 18
 # Terms whose numbers of texts travel together.
 TERMS_PER_PART = 1024
 # Similarity that the share among all examples weighs in with.
@@ -149,6 +151,15 @@ def count_terms(documents: DataFrame, terms: Broadcast) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(handing_back(count), "doc_id long, terms array<int>, counts array<int>")
 
 
+def _rows_of(found: pa.Table) -> list[dict]:
+    """The rows of :func:`count_terms` by id; their arrays are views of the table's."""
+    rows = []
+    for batch in (b for b in found.to_batches() if b.num_rows):
+        lists = (np.split(np.asarray(batch[c].flatten()), np.cumsum(np.asarray(batch[c].value_lengths()))[:-1]) for c in ("terms", "counts"))
+        rows += [dict(zip(("doc_id", "terms", "counts"), row, strict=True)) for row in zip(batch["doc_id"].to_pylist(), *lists, strict=True)]
+    return sorted(rows, key=lambda row: row["doc_id"])
+
+
 def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The numbers of all ranges, one range after the other."""
     size = last - first
@@ -214,17 +225,20 @@ class Examples(NamedTuple):
 
 def build_examples(rows: list, toxic: dict[int, int], share: dict[int, float], term_weight: np.ndarray) -> Examples:
     """Index the examples; ``share`` is the part of each label's rows that became examples."""
-    none = [np.zeros(0, np.int64)]
-    terms, counts = (np.concatenate([*none, *(np.asarray(row[c], np.int64) for row in rows)]) for c in ("terms", "counts"))
-    row = np.repeat(np.arange(len(rows)), [len(r["terms"]) for r in rows])
-    part = (1 + np.log(counts)) * term_weight[terms]
-    length = np.sqrt(np.bincount(row, part ** 2, len(rows)))
+    # One text at a time: numbers of double width for all terms of all examples would take hundreds of megabytes.
+    length, parts = np.zeros(len(rows)), [np.zeros(0, np.float32)]
+    for i, r in enumerate(rows):
+        own = (1 + np.log(r["counts"])) * term_weight[np.asarray(r["terms"], np.int64)]
+        length[i] = np.sqrt(np.cumsum(own ** 2)[-1]) if len(own) else 0
+        parts.append((own / (length[i] or 1)).astype(np.float32))
+    terms = np.concatenate([np.zeros(0, np.int32), *(np.asarray(r["terms"], np.int32) for r in rows)])
+    row, part = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r["terms"]) for r in rows]), np.concatenate(parts)
+    del parts
     label = np.array([toxic[row["doc_id"]] for row in rows], float)
     weight = np.array([1 / share[int(y)] for y in label])
     weight /= weight.max(initial=1)
     empty = length == 0
     base = (weight[empty] @ label[empty] + weight @ label / max(1e-9, weight.sum())) / (weight[empty].sum() + 1) if len(rows) else 0.0
-    part = (part / np.where(empty, 1, length)[row]).astype(np.float32)
     holders = np.bincount(terms, minlength=len(term_weight))
     often = np.argsort(-holders, kind="stable")[:FREQUENT_TERMS]
     column = np.full(len(term_weight), -1, np.int32)
@@ -263,16 +277,18 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     terms = spark.sparkContext.broadcast(known)
     total, seen = texts_with_terms(documents, terms)
     weight = np.log1p(total / np.maximum(1, seen)) * strength ** 2 / (strength ** 2 + HALF_WEIGHT ** 2)
-    found = count_terms(texts, terms).toArrow().sort_by("doc_id")
-    lists = [np.split(np.asarray(column.flatten()), np.cumsum(np.asarray(column.value_lengths()))[:-1]) if len(column) else []
-             for column in (found[c].combine_chunks() for c in ("terms", "counts"))]
-    rows = [dict(zip(("doc_id", "terms", "counts"), row, strict=True)) for row in zip(found["doc_id"].to_pylist(), *lists, strict=True)]
+    rows = _rows_of(count_terms(texts, terms).toArrow())
     kept = {y: max(1, sum(v == y for v in toxic.values())) / max(1, totals.get(y, 0)) for y in (0, 1)}
-    examples = spark.sparkContext.broadcast(build_examples(rows, toxic, kept, weight))
+    *arrays, base = build_examples(rows, toxic, kept, weight)
+    del rows
+    examples = spark.sparkContext.broadcast(Folded(arrays))
+    del arrays
+    hand_back_memory()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_chunks(batches):
-            out = list(examples.value.scores(*_known_terms(data, offsets, terms.value)))
+        opened = Examples(*examples.value.open(), base)
+        for batch, data, offsets in text_chunks(batches, limit=SCORED_BYTES):
+            out = list(opened.scores(*_known_terms(data, offsets, terms.value)))
             yield record_batch(doc_id=batch.column("doc_id"), score=pa.array([s for s, _ in out], pa.float64()),
                                evidence=pa.array([e for _, e in out], pa.list_(pa.int64())))
 

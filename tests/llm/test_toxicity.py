@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 import numpy as np
 
+from recurra.llm.tables import Folded
 from recurra.llm.toxicity import NEIGHBOURS, build_examples, scored_documents, toxicity_scores, without_toxic_documents
 
 
@@ -27,6 +29,18 @@ def test_neighbours_equal_full_search():
             assert np.allclose(near, want)
 
 
+def test_examples_travel_folded():
+    """Workers keep a broadcast between tasks, so it must be far smaller than the arrays that a task opens."""
+    rng = np.random.default_rng(4)
+    rows = [{"doc_id": i, "terms": (t := np.flatnonzero(rng.random(3000) < 0.02)), "counts": rng.integers(1, 4, len(t))} for i in range(1000)]
+    *arrays, _ = build_examples(rows, {i: i % 2 for i in range(1000)}, {0: 1.0, 1: 1.0}, rng.random(3000) + 0.1)
+    folded = Folded(arrays)
+    assert len(pickle.dumps(folded)) < 0.5 * sum(a.nbytes for a in arrays)
+    for was, now in zip(arrays, folded.open(), strict=True):
+        assert was.dtype == now.dtype and np.array_equal(was, now)
+    assert [a.shape for a in Folded([np.zeros((0, 5)), np.zeros(0, np.int32)]).open()] == [(0, 5), (0,)]
+
+
 def test_odd_rows(spark):
     rng = random.Random(1)
     words = lambda: " ".join(rng.choice(["river", "stone", "cloud", "grass", "light"]) for _ in range(20))
