@@ -151,3 +151,11 @@ def test_snapshot_load_fails_on_mistyped_column(spark, tiny, tmp_path):
         df.write.parquet(str(src / f"{name}.parquet"))
     with pytest.raises(SchemaMismatch, match="sub_contracts: column renewal_transaction_id has type string"):
         accounting_snapshot_load(spark, str(src))
+
+
+def test_customer_bridge_traces_the_ledger_once(spark, tiny, monkeypatch):
+    """The monthly sums are kept, so the bridge does not read the ledger again for each of its joins."""
+    expected = sorted(map(tuple, mrr.customer_mrr_movements(spark, tiny).collect()), key=str)
+    monkeypatch.setattr(mrr, "cut_lineage", lambda df: df.checkpoint())
+    moves = mrr.customer_mrr_movements(spark, tiny)
+    assert "FileScan" not in _plan(moves) and sorted(map(tuple, moves.collect()), key=str) == expected
