@@ -159,3 +159,11 @@ def test_customer_bridge_traces_the_ledger_once(spark, tiny, monkeypatch):
     monkeypatch.setattr(mrr, "cut_lineage", lambda df: df.checkpoint())
     moves = mrr.customer_mrr_movements(spark, tiny)
     assert "FileScan" not in _plan(moves) and sorted(map(tuple, moves.collect()), key=str) == expected
+
+
+def test_cohorts_read_the_customer_bridge_once(spark, tiny, monkeypatch):
+    """The cohorts read the bridge several times, so it is kept as well."""
+    expected = sorted(map(tuple, mrr.revenue_retention_cohorts(spark, tiny).collect()))
+    monkeypatch.setattr(mrr, "cut_lineage", lambda df: df.checkpoint())
+    cohorts = mrr.revenue_retention_cohorts(spark, tiny)
+    assert "Window" not in _plan(cohorts) and sorted(map(tuple, cohorts.collect())) == expected
