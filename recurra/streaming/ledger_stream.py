@@ -28,9 +28,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recurra.operators.filters import filter_posted_income, filter_recurring_accounts
 from recurra.operators.joins import fits_broadcast
 from recurra.plans.detail import detail_columns, recurring_revenue_detail_frame
-from recurra.plans.ledger import revenue_totals, weighted_lines
+from recurra.plans.ledger import LEDGER_COLUMNS, revenue_totals, weighted_lines
 from recurra.sources.state import job_folder
 from recurra.sources.tables import AccountingTables, load_table
 from recurra.streaming.table_streams import finish, stream_table
@@ -52,11 +53,11 @@ def _overwrite_each_batch(path: str):
 def matching_batch(batch: DataFrame) -> Callable[..., DataFrame]:
     """A filter ``(table, document column, line column)`` that keeps the rows of the batch's documents or lines.
 
-    The batch's keys are broadcast while they are few, so a large table is
+    The batch's keys are broadcast while it has few rows, so a large table is
     filtered where it is read and only the rows that match are shuffled.
     """
     lines = batch.select(F.col("internal_id").alias("_document"), F.col("line_id").alias("_line")).distinct()
-    few = fits_broadcast(lines)
+    few = fits_broadcast(batch)
 
     def of_batch(table: DataFrame, document: str, line: str | None = None) -> DataFrame:
         same = F.col(document) == F.col("_document")
@@ -67,19 +68,20 @@ def matching_batch(batch: DataFrame) -> Callable[..., DataFrame]:
 
 
 def run_by_batch(spark: SparkSession, source: str, folder: str, rows_of: Callable[[DataFrame, Callable[..., DataFrame]], DataFrame]) -> DataFrame:
-    """Apply ``rows_of`` to every micro-batch of the ledger and its :func:`matching_batch`; returns the rows of all batches so far.
+    """Apply ``rows_of`` to every micro-batch of reportable lines and its :func:`matching_batch`; returns the rows of all batches so far.
 
     A batch is an ordinary query, with adaptive execution and copies as weights,
     and has a folder of its own: one replayed after a stop replaces its rows.
+    The stream is cut down to the lines and columns that reports read before it
+    is split into batches, for a batch always reads all that its stream holds.
     """
     table = f"{folder}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         rows_of(batch, matching_batch(batch)).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        batch.unpersist()
 
-    finish([read_ledger_stream(spark, source).writeStream.foreachBatch(write)
+    lines = filter_recurring_accounts(filter_posted_income(read_ledger_stream(spark, source))).select(*LEDGER_COLUMNS)
+    finish([lines.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()])
     return spark.read.parquet(table).drop("batch_id")
 

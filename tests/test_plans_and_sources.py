@@ -12,6 +12,7 @@ from recurra.plans.budget import actual_vs_budget
 from recurra.plans.churn import churn_summary
 from recurra.plans.sales import sales_year_over_year
 from recurra.sources.tables import AccountingTables, SchemaMismatch, accounting_snapshot_load, conform, snapshot_counts
+from recurra.streaming import ledger_stream
 
 
 def _plan(df) -> str:
@@ -167,3 +168,15 @@ def test_cohorts_read_the_customer_bridge_once(spark, tiny, monkeypatch):
     monkeypatch.setattr(mrr, "cut_lineage", lambda df: df.checkpoint())
     cohorts = mrr.revenue_retention_cohorts(spark, tiny)
     assert "Window" not in _plan(cohorts) and sorted(map(tuple, cohorts.collect())) == expected
+
+
+def test_micro_batches_hold_only_what_reports_read(spark, tiny, tmp_path):
+    """A micro-batch reads all that its stream holds, so the stream is cut down to reportable lines and their columns."""
+    seen = []
+
+    def rows_of(batch, of_batch):
+        seen.append((batch.columns, batch.where("account_type <> 'Income' OR NOT is_posting").count()))
+        return batch.select("internal_id")
+
+    ledger_stream.run_by_batch(spark, tiny, str(tmp_path), rows_of)
+    assert seen == [(list(ledger.LEDGER_COLUMNS), 0)]
