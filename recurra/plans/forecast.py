@@ -143,8 +143,9 @@ def contract_features(contracts: DataFrame, lines: DataFrame) -> DataFrame:
     asked = contracts.select(F.col("internal_id").alias("contract_id"), "contract_number", "customer_id", "status", label.alias("label"),
                              F.datediff("end_date", "start_date").alias("term_days"),
                              (F.year("start_date") * 12 + F.month("start_date")).alias("start_month"))
+    # Not salted: a customer's contracts are spread over their months, and the history has more rows than there are contracts.
     known = left_lookup(asked, customer_history(contracts, lines), [("customer_id", "customer"), ("start_month", "month")],
-                        hot_key_buckets=HOT_KEY_BUCKETS, row_hash=("contract_id",))
+                        row_hash=("contract_id",))
     return known.select("contract_id", "contract_number", "customer_id", "status", "label",
                         *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in FEATURES])
 

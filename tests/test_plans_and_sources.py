@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from recurra.plans import analytics, detail, history, ledger, mrr, reconciliation
+from recurra.plans import analytics, detail, forecast, history, ledger, mrr, reconciliation
 from recurra.plans.budget import actual_vs_budget
 from recurra.plans.churn import churn_summary
 from recurra.plans.sales import sales_year_over_year
@@ -180,3 +180,9 @@ def test_micro_batches_hold_only_what_reports_read(spark, tiny, tmp_path):
 
     ledger_stream.run_by_batch(spark, tiny, str(tmp_path), rows_of)
     assert seen == [(list(ledger.LEDGER_COLUMNS), 0)]
+
+
+def test_customer_history_is_not_replicated(spark, tiny):
+    """Contracts look up their customer's history, which is far larger, without copying it to many tasks."""
+    lines = ledger.weighted_lines(*[spark.read.parquet(f"{tiny}/{name}.parquet") for name in ("gl_lines", "book_lines")])
+    assert "explode" not in _plan(forecast.contract_features(spark.read.parquet(f"{tiny}/sub_contracts.parquet"), lines))
