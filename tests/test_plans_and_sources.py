@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from recurra.plans import analytics, detail, forecast, history, ledger, mrr, reconciliation
+from recurra.plans import analytics, detail, forecast, history, ledger, mrr, reconciliation, refresh
 from recurra.plans.budget import actual_vs_budget
 from recurra.plans.churn import churn_summary
 from recurra.plans.sales import sales_year_over_year
@@ -137,8 +137,9 @@ NARROW_BOOK_REPORTS = (
 
 
 @pytest.mark.parametrize("report", NARROW_BOOK_REPORTS, ids=lambda report: report.__name__)
-def test_book_rows_are_never_broadcast(spark, tiny, report):
+def test_book_rows_are_never_broadcast(spark, tiny, report, monkeypatch):
     """However small the stored book lines look, they are joined where the ledger lines are."""
+    monkeypatch.setattr(mrr, "cut_lineage", lambda df: df)  # a checkpoint would hide the joins before it
     joins = [line for line in _plan(report(spark, tiny)).splitlines() if "Join" in line and "book_internal_id" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
 
@@ -186,3 +187,8 @@ def test_customer_history_is_not_replicated(spark, tiny):
     """Contracts look up their customer's history, which is far larger, without copying it to many tasks."""
     lines = ledger.weighted_lines(*[spark.read.parquet(f"{tiny}/{name}.parquet") for name in ("gl_lines", "book_lines")])
     assert "explode" not in _plan(forecast.contract_features(spark.read.parquet(f"{tiny}/sub_contracts.parquet"), lines))
+
+
+def test_inputs_are_fingerprinted_without_joins(spark, tiny):
+    """Links and book rows find their line's period by one grouping with the ledger."""
+    assert "Join" not in _plan(refresh.input_fingerprints(AccountingTables.load(spark, tiny)))
